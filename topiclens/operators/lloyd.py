@@ -482,3 +482,33 @@ class FixedCentres:
         out = self.eng._save(self.eng.distances(self.C, self.norms), f"{self.eng.session_dir}/distances")
         self.eng.close()
         return out
+
+
+def label_nearest(features: DataFrame, documents: DataFrame, C: DataFrame, cn: Sequence[float], k: int,
+                  doc: str = "review_id", broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+                  c_rows: int | None = None) -> DataFrame:
+    """(doc, cluster_id, sq_dist) against a fixed centroid table ``C(term, c)``.
+
+    A lazy one-pass labeller for small inputs such as streaming micro-batches:
+    no tables are written.  ``cn`` holds |c_j|^2.  ``C`` is broadcast when its
+    row count times its row width is under ``broadcast_limit``.
+    """
+    side = C
+    if c_rows is not None and c_rows * (k * 8 + _ROW_OVERHEAD) <= broadcast_limit:
+        side = F.broadcast(C)
+    x = features.select(doc, "term", F.col("weight").cast("double").alias("w"))
+    dots = x.join(side, "term").groupBy(doc).agg(
+        *[F.sum(F.col("w") * F.col("c")[i]).alias(f"d{i}") for i in range(k)])
+    xn = x.groupBy(doc).agg(F.sum(F.col("w") * F.col("w")).alias("xn"))
+    base = documents.select(doc).join(xn, doc, "left").join(dots, doc, "left")
+    sq = [F.greatest(F.lit(0.0), F.coalesce(F.col("xn"), F.lit(0.0)) + F.lit(float(cn[i]))
+                     - 2 * F.coalesce(F.col(f"d{i}"), F.lit(0.0))) for i in range(k)]
+    best = F.array_min(F.array(*[F.struct(sq[i].alias("sq"), F.lit(i + 1).alias("cid")) for i in range(k)]))
+    return base.select(doc, best["cid"].cast("int").alias("cluster_id"), best["sq"].alias("sq_dist"))
+
+
+def centroid_norms(C: DataFrame, k: int) -> tuple[list[float], int]:
+    """(|c_j|^2 for each slot, row count) of a centroid table ``C(term, c)``."""
+    row = C.agg(F.count(F.lit(1)).alias("rows"),
+                *[F.sum(F.col("c")[j] * F.col("c")[j]).alias(f"n{j}") for j in range(k)]).first()
+    return [float(row[f"n{j}"] or 0.0) for j in range(k)], int(row["rows"] or 0)
