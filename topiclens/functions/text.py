@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EMPTY = F.array().cast("array<string>")
+
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def newline_to_space(text: Column | str) -> Column:
@@ -26,9 +29,9 @@ def tokens(text: Column | str, newlines_to_space: bool = True) -> Column:
     if newlines_to_space:
         t = newline_to_space(t)
     trimmed = F.rtrim(t)
-    return (F.when(t.isNull(), _EMPTY)
+    return (F.when(t.isNull(), _empty())
             .when(t == "", F.array(F.lit("")))
-            .when(trimmed == "", _EMPTY)
+            .when(trimmed == "", _empty())
             .otherwise(F.split(trimmed, " ")))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from topiclens.functions.hashing import DEFAULT_NUM_FEATURES
 from topiclens.operators import corpus, features, library, lloyd, metrics
+from topiclens.operators.corpus import ordered_ids
 from topiclens.plans.inputs import documents, with_tokens
 from topiclens.session import new_run_dir
 from topiclens.sources.report_io import report_document, write_report
@@ -32,19 +33,59 @@ ALGORITHMS = {"K": "K-Means", "B": "Bisecting K-Means"}
 class HashedCorpus:
     tokens: DataFrame       # (review_id, tokens)
     rows: DataFrame         # (review_id, term=bucket, weight)
-    vectors: DataFrame      # (review_id, features)
+    vectors: DataFrame      # (review_id, features) over the compact dimensions
+    dims: DataFrame         # (bucket, dim): buckets that occur, numbered 0..n_dims-1
+    n_dims: int
     num_features: int
 
 
+def compact_dimensions(rows: DataFrame, bucket: str = "bucket") -> tuple[DataFrame, int]:
+    """Number the buckets that occur in some document 0..n-1, in bucket order.
+
+    A dimension that is zero in every document changes no distance and no
+    mean, so K-Means over the compact space fits the same centres as over
+    all ``num_features`` buckets while its dense centres are n long, not
+    ``num_features`` long.  The table has at most ``num_features`` rows.
+    """
+    dims = ordered_ids(rows.select(bucket).distinct(), [bucket], "dim").select(
+        bucket, F.col("dim").cast("int")).persist(StorageLevel.MEMORY_AND_DISK)
+    return dims, dims.count()
+
+
 def hashed_corpus(spark: SparkSession, folder: str, num_features: int = DEFAULT_NUM_FEATURES,
                   extra: tuple[str, ...] = ()) -> HashedCorpus:
     docs = documents(spark, folder, *extra)
     tok = with_tokens(docs, *extra).persist(StorageLevel.MEMORY_AND_DISK)
     htf = features.hashed_tf(tok, num_features)
     x = features.hashed_tf_idf(htf, features.smoothed_idf(htf, tok.count()), num_features)
-    rows = x.select("review_id", F.col("bucket").alias("term"), "weight").persist(StorageLevel.MEMORY_AND_DISK)
-    vectors = library.sparse_vectors(x, tok, num_features).persist(StorageLevel.MEMORY_AND_DISK)
-    return HashedCorpus(tok, rows, vectors, num_features)
+    x = x.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = x.select("review_id", F.col("bucket").alias("term"), "weight")
+    return _vectorize(tok, rows, num_features)
+
+
+def _vectorize(tok: DataFrame, rows: DataFrame, num_features: int) -> HashedCorpus:
+    dims, n_dims = compact_dimensions(rows.select(F.col("term").alias("bucket")))
+    side = F.broadcast(dims) if num_features * 16 <= features.BROADCAST_BUCKET_BYTES else dims
+    compact = rows.join(side.withColumnRenamed("bucket", "term"), "term")
+    vectors = library.sparse_vectors(compact, tok, max(n_dims, 1), index="dim").persist(
+        StorageLevel.MEMORY_AND_DISK)
+    return HashedCorpus(tok, rows, vectors, dims, n_dims, num_features)
+
+
+def centres_by_bucket(hc: HashedCorpus, model, index: str = "term") -> tuple[DataFrame, int]:
+    """Fitted centres as (cluster_id, index=bucket, weight) rows, and their count."""
+    spark = hc.tokens.sparkSession
+    arrays = library.centre_arrays(model)
+    rows = library.centre_rows(spark, arrays, "dim")
+    side = F.broadcast(hc.dims) if hc.num_features * 16 <= features.BROADCAST_BUCKET_BYTES else hc.dims
+    return rows.join(side, "dim").select("cluster_id", F.col("bucket").alias(index), "weight"), len(arrays)
+
+
+def save_model(hc: HashedCorpus, model, path: str) -> None:
+    """Save a fitted model under ``path/model`` and its bucket numbering under ``path/dims``."""
+    if hasattr(model, "write"):
+        model.write().overwrite().save(f"{path}/model")
+    hc.dims.write.mode("overwrite").parquet(f"{path}/dims")
 
 
 def _check(mode: str, k: int, max_iter: int) -> None:
@@ -58,9 +99,8 @@ def fit_and_label(hc: HashedCorpus, mode: str, k: int, max_iter: int, seed: int)
     spark = hc.tokens.sparkSession
     model = (library.fit_kmeans(hc.vectors, k, max_iter, seed) if mode == "K"
              else library.fit_bisecting_kmeans(hc.vectors, k, max_iter, seed))
-    arrays = library.centre_arrays(model)
-    centres = library.centre_rows(spark, arrays, "term")
-    fixed = lloyd.FixedCentres(hc.rows, hc.tokens.select("review_id"), centres, len(arrays))
+    centres, n = centres_by_bucket(hc, model)
+    fixed = lloyd.FixedCentres(hc.rows, hc.tokens.select("review_id"), centres, n)
     if mode == "K" or not hasattr(model, "transform"):
         assign = fixed.nearest()
     else:
@@ -129,9 +169,8 @@ def fit_kmeans_job(spark: SparkSession, folder: str, k: int = K, max_iter: int =
     lloyd.check_arguments(k, max_iter)
     hc = hashed_corpus(spark, folder, num_features)
     model = library.fit_kmeans(hc.vectors, k, max_iter, seed)
-    if hasattr(model, "write"):
-        model.write().overwrite().save(model_path or new_run_dir(spark, "kmeans-model"))
-    return library.centre_rows(spark, library.centre_arrays(model), "bucket")
+    save_model(hc, model, model_path or new_run_dir(spark, "kmeans-model"))
+    return centres_by_bucket(hc, model, "bucket")[0]
 
 
 def fit_bisecting_kmeans_job(spark: SparkSession, folder: str, k: int = K, max_iter: int = MAX_ITER,
@@ -141,9 +180,8 @@ def fit_bisecting_kmeans_job(spark: SparkSession, folder: str, k: int = K, max_i
     lloyd.check_arguments(k, max_iter)
     hc = hashed_corpus(spark, folder, num_features)
     model = library.fit_bisecting_kmeans(hc.vectors, k, max_iter, seed)
-    if hasattr(model, "write"):
-        model.write().overwrite().save(model_path or new_run_dir(spark, "bisecting-model"))
-    return library.centre_rows(spark, library.centre_arrays(model), "bucket")
+    save_model(hc, model, model_path or new_run_dir(spark, "bisecting-model"))
+    return centres_by_bucket(hc, model, "bucket")[0]
 
 
 def bisecting_cluster_tree_job(spark: SparkSession, folder: str, k: int = K, max_iter: int = MAX_ITER,
@@ -178,17 +216,17 @@ def predict_new_reviews_job(spark: SparkSession, folder: str, k: int = K, max_it
     features.smoothed_idf(htf, n_train).write.mode("overwrite").parquet(f"{out}/idf")
     idf = spark.read.parquet(f"{out}/idf")
     x = features.hashed_tf_idf(htf, idf, num_features)
-    vectors = library.sparse_vectors(x, train, num_features)
-    model = library.fit_kmeans(vectors, k, max_iter, seed)
-    arrays = library.centre_arrays(model)
-    library.centre_rows(spark, arrays, "term").write.mode("overwrite").parquet(f"{out}/centres")
+    hc = _vectorize(train, x.select("review_id", F.col("bucket").alias("term"), "weight"), num_features)
+    model = library.fit_kmeans(hc.vectors, k, max_iter, seed)
+    centres_out, n_centres = centres_by_bucket(hc, model)
+    centres_out.write.mode("overwrite").parquet(f"{out}/centres")
     centres = spark.read.parquet(f"{out}/centres")
     later_htf = features.hashed_tf(later, num_features)
     unseen = F.log(F.lit(float(n_train + 1)))
     rows = (later_htf.join(idf.select("bucket", "idf"), "bucket", "left")
             .select("review_id", F.col("bucket").alias("term"),
                     (F.col("n") * F.coalesce(F.col("idf"), unseen)).alias("weight")))
-    return lloyd.FixedCentres(rows, later.select("review_id"), centres, len(arrays)).nearest()
+    return lloyd.FixedCentres(rows, later.select("review_id"), centres, n_centres).nearest()
 
 
 def sampled_kmeans_report_job(spark: SparkSession, folder: str, k: int = K, max_iter: int = MAX_ITER,
@@ -204,7 +242,6 @@ def sampled_kmeans_report_job(spark: SparkSession, folder: str, k: int = K, max_
     hc = hashed_corpus(spark, folder, num_features)
     sample = hc.vectors.sample(withReplacement=False, fraction=fraction, seed=seed)
     model = library.fit_kmeans(sample, k, max_iter, seed)
-    arrays = library.centre_arrays(model)
-    centres = library.centre_rows(spark, arrays, "term")
-    assign = lloyd.FixedCentres(hc.rows, hc.tokens.select("review_id"), centres, len(arrays)).nearest()
+    centres, n = centres_by_bucket(hc, model)
+    assign = lloyd.FixedCentres(hc.rows, hc.tokens.select("review_id"), centres, n).nearest()
     return library_report(hc, assign, k, "K", report_path)
