@@ -66,7 +66,7 @@ def count_vectors(tok: DataFrame, vocab: DataFrame, doc: str = "review_id") -> D
     """
     counts = term_counts(tok, doc=doc).join(vocab, "term")
     entries = (counts.groupBy(doc)
-               .agg(F.sort_array(F.collect_list(F.struct(F.col("term_id"), F.col("n").cast("double")))).alias("e")))
+               .agg(F.sort_array(F.collect_list(F.struct(F.col("term_id"), F.col("n").cast("double").alias("n")))).alias("e")))
     return (tok.select(doc).join(entries, doc, "left")
             .select(doc,
                     F.coalesce(F.col("e.term_id"), F.array().cast("array<int>")).alias("indices"),

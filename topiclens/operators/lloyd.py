@@ -101,14 +101,16 @@ class LloydKMeans:
     """One seeded K-Means run (or one per group) over sparse features.
 
     ``features``: (by..., doc, term, weight); ``documents``: (by..., doc) for
-    every document; ``seeds``: (by..., cluster_id, doc).  ``state_dir`` keeps
-    per-pass state; a later run with the same ``state_dir`` resumes.
+    every document; ``seeds``: (by..., cluster_id, doc), or ``initial``:
+    starting centroids as (by..., cluster_id, term, weight).  ``state_dir``
+    keeps per-pass state; a later run with the same ``state_dir`` resumes.
     """
 
     def __init__(self, features: DataFrame, documents: DataFrame, seeds: DataFrame, k: int,
                  max_iter: int, by: Sequence[str] = (), doc: str = "review_id",
                  k_col: Column | None = None, state_dir: str | None = None,
-                 buckets: int | None = None, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT):
+                 buckets: int | None = None, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+                 initial: DataFrame | None = None):
         check_arguments(k, max_iter)
         self.spark: SparkSession = features.sparkSession
         self.by = list(by)
@@ -125,6 +127,7 @@ class LloydKMeans:
         self._features = features
         self._documents = documents
         self._seeds = seeds
+        self._initial = initial
         self.X = self.D = None
 
     # ------------------------------------------------------------------ storage
@@ -159,6 +162,8 @@ class LloydKMeans:
         self.n_groups = self.D.select(*self.by).distinct().count() if self.by else 1
 
     def initial_centroids(self) -> DataFrame:
+        if self._initial is not None:
+            return centroid_table(self._initial, self.k, self.by)
         seeded = self.X.join(self._seeds.select(*self.by, self.doc, "cluster_id"), [*self.by, self.doc])
         sums = seeded.groupBy(*self.by, "term").agg(
             *[F.sum(F.when(F.col("cluster_id") == j + 1, F.col("w"))).alias(f"s{j}") for j in range(self.k)])
@@ -391,12 +396,13 @@ class LloydKMeans:
         return LloydResult(assignments, centroids, trace, runs, True, self.state_dir)
 
 
-def lloyd_kmeans(features: DataFrame, documents: DataFrame, seeds: DataFrame, k: int, max_iter: int,
+def lloyd_kmeans(features: DataFrame, documents: DataFrame, seeds: DataFrame | None, k: int, max_iter: int,
                  by: Sequence[str] = (), doc: str = "review_id", k_col: Column | None = None,
-                 state_dir: str | None = None, pass_budget: int | None = None) -> LloydResult:
+                 state_dir: str | None = None, pass_budget: int | None = None,
+                 initial: DataFrame | None = None, buckets: int | None = None) -> LloydResult:
     """Run seeded Lloyd K-Means; see :class:`LloydKMeans`."""
     return LloydKMeans(features, documents, seeds, k, max_iter, by=by, doc=doc, k_col=k_col,
-                       state_dir=state_dir).run(pass_budget)
+                       state_dir=state_dir, initial=initial, buckets=buckets).run(pass_budget)
 
 
 def single_pass(features: DataFrame, documents: DataFrame, seeds: DataFrame, k: int,
