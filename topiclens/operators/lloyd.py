@@ -256,18 +256,22 @@ class LloydKMeans:
     def pass_stats(self, A: DataFrame, pass_no: int) -> DataFrame:
         return A.groupBy(*self.by).agg(*self._stat_exprs(pass_no))
 
-    def _save_assignment(self, A: DataFrame, path: str, pass_no: int, stats_path: str):
-        """Write an assignment (bucketed) and its per-group statistics."""
+    _STATS_SCHEMA = "pass int, moved long, wssse double, sizes array<long>, n_slots int"
+
+    def _save_assignment(self, A: DataFrame, path: str, pass_no: int, stats_path: str | None):
+        """Write an assignment (bucketed) and its statistics.
+
+        For one group the statistics are observed during the write and
+        returned as a row (they are logged with the pass marker); for many
+        groups they are aggregated per group into ``stats_path``.
+        """
         if not self.by:
             obs = Observation(f"stats_{uuid.uuid4().hex[:8]}")
             table = self._save_bucketed(A.observe(obs, *self._stat_exprs(pass_no)[1:4]), path)
             m = obs.get
             sizes = [int(v) for v in (m.get("sizes") or [0] * self.k)]
-            row = [(pass_no, int(m.get("moved") or 0), float(m.get("wssse") or 0.0), sizes, self.k)]
-            stats = self.spark.createDataFrame(
-                row, "pass int, moved long, wssse double, sizes array<long>, n_slots int")
-            stats.write.mode("overwrite").parquet(stats_path)
-            return table, self.spark.read.parquet(stats_path), row[0]
+            row = (pass_no, int(m.get("moved") or 0), float(m.get("wssse") or 0.0), sizes, self.k)
+            return table, None, row
         table = self._save_bucketed(A, path)
         stats = self._save(self.pass_stats(table, pass_no), stats_path)
         return table, stats, None
@@ -312,8 +316,10 @@ class LloydKMeans:
             return 0
         return int(v or 0)
 
-    def _mark(self, p: int, done: bool) -> None:
-        (self.spark.createDataFrame([(p, done)], "pass int, converged boolean")
+    def _mark(self, p: int, done: bool, row=None) -> None:
+        """Log a completed pass (after its centroids are written); one group logs its statistics too."""
+        stats = row if row is not None else (p, None, None, None, None)
+        (self.spark.createDataFrame([(*stats, done)], self._STATS_SCHEMA + ", converged boolean")
          .write.mode("append").parquet(f"{self.state_dir}/progress"))
 
     # ---------------------------------------------------------------------- run
@@ -353,22 +359,32 @@ class LloydKMeans:
                 converged = local[1] == 0
             else:
                 converged = stats.where(F.col("moved") > 0).limit(1).count() == 0
-            self._mark(p, converged)
+            self._mark(p, converged, local)
             prev = A
-        self._save_assignment(self.assignment(C, norms, prev), f"{self.state_dir}/final/assign",
-                              p + 1, f"{self.state_dir}/final/stats")
+        _, _, row = self._save_assignment(self.assignment(C, norms, prev), f"{self.state_dir}/final/assign",
+                                          p + 1, f"{self.state_dir}/final/stats")
+        if row is not None:
+            self.spark.createDataFrame([row], self._STATS_SCHEMA).write.mode("overwrite").parquet(
+                f"{self.state_dir}/final/stats")
         return self._result(p, finished=True, C=C)
 
     def _result(self, last_pass: int, finished: bool, C: DataFrame | None = None) -> LloydResult:
         spark = self.spark
-        stats_paths = [self._pass_dir("stats", i) for i in range(1, last_pass + 1)]
-        if finished:
-            stats_paths.append(f"{self.state_dir}/final/stats")
         schema_cols = [*self.by, "pass", "moved", "wssse", "sizes", "n_slots"]
-        if stats_paths:
-            stats = spark.read.parquet(*stats_paths).select(*schema_cols)
+        if self.by:
+            paths = [self._pass_dir("stats", i) for i in range(1, last_pass + 1)]
         else:
-            stats = None
+            paths = []
+        if finished:
+            paths.append(f"{self.state_dir}/final/stats")
+        parts = [spark.read.parquet(*paths).select(*schema_cols)] if paths else []
+        if not self.by and last_pass:
+            logged = (spark.read.parquet(f"{self.state_dir}/progress").where(F.col("pass") <= last_pass)
+                      .select(*schema_cols))
+            parts.append(logged)
+        stats = parts[0] if parts else None
+        for extra in parts[1:]:
+            stats = stats.unionByName(extra)
         trace = (stats.select(*self.by, F.col("pass").cast("int"), F.col("moved").cast("long"), "wssse")
                  if stats is not None else spark.createDataFrame([], "pass int, moved long, wssse double"))
         if not finished:

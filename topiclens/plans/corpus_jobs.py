@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,17 +11,23 @@ from topiclens.functions.text import newline_to_space
 from topiclens.functions.time import utc_month
 from topiclens.operators import corpus
 from topiclens.plans.inputs import documents, review_tokens, reviews, with_tokens
-from topiclens.session import new_run_dir
-from topiclens.sources.edits import apply_review_edits, write_merged
+from topiclens.session import checkpoint_root
+from topiclens.sources.edits import apply_review_edits, read_merged, write_merged
 from topiclens.sources.exports import read_export_lines
 from topiclens.sources.reviews import load_reviews_corpus, write_corpus
 from topiclens.sources.run_requests import validate_run_requests
 from topiclens.sources.tables import read_table
 
 
+def output_dir(spark: SparkSession, folder: str, name: str) -> str:
+    """A stable output folder per input folder, so re-running a job replaces its table."""
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/topiclens/{name}-{key}"
+
+
 def load_reviews_corpus_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Collapse re-deliveries into one row per review, write the corpus table, return it."""
-    path = output or new_run_dir(spark, "reviews-corpus")
+    """Collapse re-deliveries into one row per review, write (replace) the corpus table, return it."""
+    path = output or output_dir(spark, folder, "reviews-corpus")
     write_corpus(load_reviews_corpus(reviews(spark, folder)), path)
     return spark.read.parquet(path)
 
@@ -40,11 +48,12 @@ def apply_review_edits_job(spark: SparkSession, folder: str, output: str | None
     The merged table is upserted under ``output``; invalid edits go to a
     ``quarantine`` table beside it with their reason.
     """
-    path = output or new_run_dir(spark, "merged-reviews")
-    merged, quarantine = apply_review_edits(reviews(spark, folder), read_table(spark, folder, "review_edits"))
+    path = output or output_dir(spark, folder, "merged-reviews")
+    merged, quarantine = apply_review_edits(reviews(spark, folder), read_table(spark, folder, "review_edits"),
+                                            keep_deleted=True)
     write_merged(merged, f"{path}/merged")
     quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
-    return spark.read.parquet(f"{path}/merged").drop("part")
+    return read_merged(spark, f"{path}/merged")
 
 
 def validate_run_requests_job(spark: SparkSession, folder: str) -> DataFrame:

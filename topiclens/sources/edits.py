@@ -48,45 +48,55 @@ def winning_edits(valid_edits: DataFrame) -> DataFrame:
                     F.col("w.edit_id").alias("edit_id"), "n_edits"))
 
 
-def merge_edits(docs: DataFrame, winners: DataFrame) -> DataFrame:
-    """Apply winners to ``docs(review_id, business_id, posted_at, text)``."""
+def merge_edits(docs: DataFrame, winners: DataFrame, keep_deleted: bool = False) -> DataFrame:
+    """Apply winners to ``docs(review_id, business_id, posted_at, text)``.
+
+    With ``keep_deleted`` deleted reviews stay as rows flagged ``deleted``
+    (tombstones), so a table part whose reviews were all deleted is still
+    rewritten by an upsert.
+    """
     j = docs.join(winners.withColumnRenamed("text", "new_text"), "review_id", "left")
-    return (j.where(F.col("action").isNull() | (F.col("action") != "delete"))
-            .select("review_id", "business_id", "posted_at",
-                    F.when(F.col("action") == "update", F.col("new_text")).otherwise(F.col("text")).alias("text"),
-                    F.col("edit_id").alias("last_edit_id"),
-                    F.coalesce(F.col("n_edits"), F.lit(0)).cast("long").alias("n_edits")))
+    deleted = F.coalesce(F.col("action") == "delete", F.lit(False))
+    out = j.select("review_id", "business_id", "posted_at",
+                   F.when(F.col("action") == "update", F.col("new_text")).otherwise(F.col("text")).alias("text"),
+                   F.col("edit_id").alias("last_edit_id"),
+                   F.coalesce(F.col("n_edits"), F.lit(0)).cast("long").alias("n_edits"),
+                   deleted.alias("deleted"))
+    return out if keep_deleted else out.where(~F.col("deleted")).drop("deleted")
 
 
-def apply_review_edits(reviews: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+def apply_review_edits(reviews: DataFrame, edits: DataFrame,
+                       keep_deleted: bool = False) -> tuple[DataFrame, DataFrame]:
     """Current text of every live review, and the quarantined edits.
 
     Returns ``(merged, quarantine)``; ``quarantine`` holds the invalid edits
-    with their ``reason``.
+    with their ``reason``.  ``keep_deleted`` keeps deleted reviews as
+    tombstone rows for upserts.
     """
     docs = review_documents(reviews, ("business_id", "posted_at", "text")).select(
         "review_id", "business_id", "posted_at", "text")
     classified = classify_edits(edits, docs)
     valid = classified.where(F.col("reason").isNull())
     quarantine = classified.where(F.col("reason").isNotNull())
-    return merge_edits(docs, winning_edits(valid)), quarantine
+    return merge_edits(docs, winning_edits(valid), keep_deleted), quarantine
 
 
 def upsert_partition(review_id: str = "review_id") -> F.Column:
     return F.pmod(F.hash(F.col(review_id)), F.lit(UPSERT_PARTS)).alias("part")
 
 
-def write_merged(merged: DataFrame, path: str) -> None:
-    """Upsert the merged table: only the hash parts holding these reviews are replaced.
+def write_merged(rows: DataFrame, path: str) -> None:
+    """Upsert merged rows (with tombstones): only the hash parts holding them are replaced.
 
     The table is partitioned by a hash of ``review_id``; with dynamic
-    partition overwrite, writing a subset of reviews rewrites only their
-    parts.  Writing the same rows again leaves the table unchanged.
+    partition overwrite, writing the complete rows of some parts rewrites
+    only those parts.  Writing the same rows again leaves the table unchanged.
     """
-    (merged.withColumn("part", upsert_partition())
+    (rows.withColumn("part", upsert_partition())
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("part").parquet(path))
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*MERGED_COLUMNS)
+    """Live reviews of a merged table (tombstones dropped)."""
+    return spark.read.parquet(path).where(~F.col("deleted")).select(*MERGED_COLUMNS)

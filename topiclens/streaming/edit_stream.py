@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiclens.sources.edits import classify_edits, merge_edits, upsert_partition, winning_edits
+from topiclens.sources.edits import classify_edits, merge_edits, read_merged, upsert_partition, winning_edits
 from topiclens.streaming.common import EDIT_SCHEMA, first_arrivals, read_epochs, read_feed, run_batches, write_epoch
 
 
@@ -29,7 +29,7 @@ def stream_apply_review_edits(spark: SparkSession, landing: str, reviews_docs: D
     merged_path = f"{out}/merged"
     initial = docs.select("review_id", "business_id", "posted_at", "text",
                           F.lit(None).cast("long").alias("last_edit_id"), F.lit(0).cast("long").alias("n_edits"),
-                          "part")
+                          F.lit(False).alias("deleted"), "part")
     initial.write.mode("ignore").partitionBy("part").parquet(merged_path)
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -43,10 +43,10 @@ def stream_apply_review_edits(spark: SparkSession, landing: str, reviews_docs: D
         valid = valid.where(F.col("epoch") <= epoch).drop("epoch")
         valid_t = valid.withColumn("part", upsert_partition()).join(F.broadcast(touched), "part").drop("part")
         docs_t = docs.join(F.broadcast(touched), "part").drop("part")
-        rows = merge_edits(docs_t, winning_edits(valid_t)).withColumn("part", upsert_partition())
+        rows = merge_edits(docs_t, winning_edits(valid_t), keep_deleted=True).withColumn("part", upsert_partition())
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("part").parquet(merged_path))
         new.unpersist()
 
     run_batches(read_feed(spark, landing, EDIT_SCHEMA), handle, checkpoint or f"{out}/_checkpoint", available_now)
-    return spark.read.parquet(merged_path).drop("part")
+    return read_merged(spark, merged_path)

@@ -7,6 +7,8 @@ result is the sum of all increments, which a reader can compute at any time.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,13 +105,11 @@ def stream_assign_reviews(spark: SparkSession, landing: str, out: str, centroids
     """
     C = centroids.select("term", "c").persist()
     cn, rows = lloyd.centroid_norms(C, k)
+    since_ts = dt.datetime.fromisoformat(since).replace(tzinfo=dt.timezone.utc) if since else None
 
     def handle(batch: DataFrame, epoch: int) -> None:
         new = first_arrivals(batch, epoch, f"{out}/seen", "review_id", "loaded_at")
-        if since:
-            new_since = new.where(F.col("posted_at") >= F.to_timestamp(F.lit(since + " 00:00:00")))
-        else:
-            new_since = new
+        new_since = new.where(F.col("posted_at") >= F.lit(since_ts)) if since_ts is not None else new
         tok = new_since.select("review_id", "posted_at", tokens("text").alias("tokens"))
         x = (tok.select("review_id", F.explode("tokens").alias("term"))
              .groupBy("review_id", "term").agg(F.count(F.lit(1)).cast("double").alias("weight")))
