@@ -33,6 +33,8 @@ CASES = [
     ("apply_review_edits", corpus_jobs.apply_review_edits_job, reference_sql.APPLY_REVIEW_EDITS_SQL,
      ["review_id"]),
     ("seed_centroids", seeded_jobs.seed_centroids_job, reference_sql.SEED_CENTROIDS_SQL, ["cluster_id"]),
+    ("tf_idf_after_edits", feature_jobs.tf_idf_after_edits_job, reference_sql.TF_IDF_AFTER_EDITS_SQL,
+     ["review_id", "term"]),
 ]
 
 

@@ -127,3 +127,16 @@ c AS (SELECT replace(replace(text, chr(13), ' '), chr(10), ' ') AS t, min(review
       FROM docs WHERE text IS NOT NULL GROUP BY 1),
 r AS (SELECT review_id, row_number() OVER (ORDER BY md5('20181031:' || t)) AS cluster_id FROM c)
 SELECT cluster_id::INTEGER AS cluster_id, review_id FROM r WHERE cluster_id <= 5"""
+
+TF_IDF_AFTER_EDITS_SQL = f"""WITH cur AS ({APPLY_REVIEW_EDITS_SQL}),
+norm AS (SELECT review_id, replace(replace(text, chr(13), ' '), chr(10), ' ') AS t FROM cur),
+tok AS (SELECT review_id,
+               CASE WHEN t IS NULL THEN []::VARCHAR[]
+                    WHEN t = '' THEN ['']
+                    WHEN rtrim(t, ' ') = '' THEN []::VARCHAR[]
+                    ELSE string_split(rtrim(t, ' '), ' ') END AS tokens FROM norm),
+occ AS (SELECT review_id, len(tokens) AS doc_len, unnest(tokens) AS term FROM tok),
+tc AS (SELECT review_id, term, count(*) AS n, max(doc_len) AS doc_len FROM occ GROUP BY review_id, term),
+dfreq AS (SELECT term, count(*) AS df FROM tc GROUP BY term),
+ndocs AS (SELECT count(*) AS n_docs FROM tok)
+SELECT review_id, term, (n / doc_len) * ln(n_docs / df) AS weight FROM tc JOIN dfreq USING (term), ndocs"""
