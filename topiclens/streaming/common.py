@@ -22,6 +22,17 @@ def read_feed(spark: SparkSession, landing: str, schema: str, files_per_trigger:
             .parquet(landing))
 
 
+def deduplicated_feed(spark: SparkSession, landing: str, schema: str, key: str,
+                      files_per_trigger: int = 1) -> DataFrame:
+    """A feed that emits each ``key`` once, from its first arrival.
+
+    Deduplication keeps the seen keys in the state store, checkpointed with
+    the query, so a restart neither repeats nor loses a key; configure the
+    RocksDB state store provider when the number of keys is large.
+    """
+    return read_feed(spark, landing, schema, files_per_trigger).dropDuplicates([key])
+
+
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                 available_now: bool = True, name: str | None = None):
     """Run ``handler(batch, epoch)`` for each micro-batch; drain and stop when ``available_now``."""
@@ -54,9 +65,10 @@ def read_epochs(spark: SparkSession, root: str, schema: str | None = None) -> Da
 def first_arrivals(batch: DataFrame, epoch: int, seen_root: str, key: str, order: str) -> DataFrame:
     """Rows of keys never seen in an earlier batch: the earliest copy (by ``order``) per key.
 
-    Keys are recorded under ``seen_root`` per batch; a replayed batch only
-    looks at earlier batches, so it selects the same rows again.  The result
-    is persisted; call ``unpersist`` when the batch is done.
+    Used where it matters which copy of a key is kept (the earliest within
+    a batch).  Keys are recorded under ``seen_root`` per batch; a replayed
+    batch only looks at earlier batches, so it selects the same rows again.
+    The result is persisted; call ``unpersist`` when the batch is done.
     """
     spark = batch.sparkSession
     cols = [c for c in batch.columns if c != key]

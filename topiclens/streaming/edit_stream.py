@@ -1,6 +1,6 @@
 """Applying the edit feed to the review table continuously.
 
-Each micro-batch deduplicates edits by ``edit_id`` against earlier batches,
+Edits are deduplicated by ``edit_id`` in the state store; each micro-batch
 quarantines invalid ones, logs the valid ones, and rewrites the hash parts of
 the merged table that hold the touched reviews, from the reviews and all
 valid edits logged so far.  The winner per review is a max over (edited_at,
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclens.sources.edits import classify_edits, merge_edits, read_merged, upsert_partition, winning_edits
-from topiclens.streaming.common import EDIT_SCHEMA, first_arrivals, read_epochs, read_feed, run_batches, write_epoch
+from topiclens.streaming.common import EDIT_SCHEMA, deduplicated_feed, read_epochs, run_batches, write_epoch
 
 
 def stream_apply_review_edits(spark: SparkSession, landing: str, reviews_docs: DataFrame, out: str,
@@ -33,7 +33,7 @@ def stream_apply_review_edits(spark: SparkSession, landing: str, reviews_docs: D
     initial.write.mode("ignore").partitionBy("part").parquet(merged_path)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        new = first_arrivals(batch, epoch, f"{out}/seen", "edit_id", "loaded_at")
+        new = batch.persist()
         classified = classify_edits(new, docs)
         write_epoch(classified.where(F.col("reason").isNotNull()), f"{out}/quarantine", epoch)
         write_epoch(classified.where(F.col("reason").isNull()).drop("reason"), f"{out}/valid", epoch)
@@ -48,5 +48,6 @@ def stream_apply_review_edits(spark: SparkSession, landing: str, reviews_docs: D
          .partitionBy("part").parquet(merged_path))
         new.unpersist()
 
-    run_batches(read_feed(spark, landing, EDIT_SCHEMA), handle, checkpoint or f"{out}/_checkpoint", available_now)
+    feed = deduplicated_feed(spark, landing, EDIT_SCHEMA, "edit_id")
+    run_batches(feed, handle, checkpoint or f"{out}/_checkpoint", available_now)
     return read_merged(spark, merged_path)

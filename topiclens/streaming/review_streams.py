@@ -1,7 +1,8 @@
 """Incremental corpus statistics and labelling over the review feed.
 
 Reviews may be delivered more than once; each review counts once, from its
-first arrival.  Per-batch increments are written under ``out``; the current
+first arrival (deduplicated in the state store; the daily counts, which
+need the earliest copy, keep a table of seen reviews instead).  Per-batch increments are written under ``out``; the current
 result is the sum of all increments, which a reader can compute at any time.
 """
 
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from topiclens.functions.text import tokens
 from topiclens.functions.time import utc_date
 from topiclens.operators import lloyd
-from topiclens.streaming.common import (REVIEW_SCHEMA, first_arrivals, read_epochs, read_feed, run_batches,
-                                        write_epoch)
+from topiclens.streaming.common import (REVIEW_SCHEMA, deduplicated_feed, first_arrivals, read_epochs, read_feed,
+                                        run_batches, write_epoch)
 
 LATE_AFTER_HOURS = 48
 
@@ -29,13 +30,12 @@ def stream_word_counts(spark: SparkSession, landing: str, out: str, checkpoint:
                        available_now: bool = True) -> DataFrame:
     """``(term, n)``: corpus-wide term counts kept current as reviews arrive."""
     def handle(batch: DataFrame, epoch: int) -> None:
-        new = first_arrivals(batch, epoch, f"{out}/seen", "review_id", "loaded_at")
-        inc = (new.select(F.explode(tokens("text")).alias("term"))
+        inc = (batch.select(F.explode(tokens("text")).alias("term"))
                .groupBy("term").agg(F.count(F.lit(1)).alias("n")))
         write_epoch(inc, f"{out}/increments", epoch)
-        new.unpersist()
 
-    run_batches(read_feed(spark, landing, REVIEW_SCHEMA), handle, _checkpoint(out, checkpoint), available_now)
+    feed = deduplicated_feed(spark, landing, REVIEW_SCHEMA, "review_id")
+    run_batches(feed, handle, _checkpoint(out, checkpoint), available_now)
     return current_word_counts(spark, out)
 
 
@@ -50,14 +50,15 @@ def stream_document_frequency(spark: SparkSession, landing: str, out: str, check
                               available_now: bool = True) -> DataFrame:
     """``(term, df, n_docs)``: document frequencies and the document count, kept current."""
     def handle(batch: DataFrame, epoch: int) -> None:
-        new = first_arrivals(batch, epoch, f"{out}/seen", "review_id", "loaded_at")
+        new = batch.persist()
         inc = (new.select(F.explode(F.array_distinct(tokens("text"))).alias("term"))
                .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
         write_epoch(inc, f"{out}/increments", epoch)
         write_epoch(new.agg(F.count(F.lit(1)).alias("docs")), f"{out}/documents", epoch)
         new.unpersist()
 
-    run_batches(read_feed(spark, landing, REVIEW_SCHEMA), handle, _checkpoint(out, checkpoint), available_now)
+    feed = deduplicated_feed(spark, landing, REVIEW_SCHEMA, "review_id")
+    run_batches(feed, handle, _checkpoint(out, checkpoint), available_now)
     inc = read_epochs(spark, f"{out}/increments", "term string, df long")
     docs = read_epochs(spark, f"{out}/documents", "docs long")
     n_docs = docs.agg(F.sum("docs")).first()[0] if docs is not None else 0
@@ -108,7 +109,7 @@ def stream_assign_reviews(spark: SparkSession, landing: str, out: str, centroids
     since_ts = dt.datetime.fromisoformat(since).replace(tzinfo=dt.timezone.utc) if since else None
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        new = first_arrivals(batch, epoch, f"{out}/seen", "review_id", "loaded_at")
+        new = batch.persist()
         new_since = new.where(F.col("posted_at") >= F.lit(since_ts)) if since_ts is not None else new
         tok = new_since.select("review_id", "posted_at", tokens("text").alias("tokens"))
         x = (tok.select("review_id", F.explode("tokens").alias("term"))
@@ -121,7 +122,8 @@ def stream_assign_reviews(spark: SparkSession, landing: str, out: str, centroids
         write_epoch(daily, f"{out}/daily", epoch)
         new.unpersist()
 
-    run_batches(read_feed(spark, landing, REVIEW_SCHEMA), handle, _checkpoint(out, checkpoint), available_now)
+    feed = deduplicated_feed(spark, landing, REVIEW_SCHEMA, "review_id")
+    run_batches(feed, handle, _checkpoint(out, checkpoint), available_now)
     C.unpersist()
     labels = read_epochs(spark, f"{out}/labels", "review_id long, cluster_id int, sq_dist double")
     if labels is None:
@@ -158,7 +160,7 @@ def streaming_kmeans(spark: SparkSession, landing: str, out: str, k: int = 5, de
         return None if last is None else prior.where(F.col("epoch") == last).drop("epoch")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        new = first_arrivals(batch, epoch, f"{out}/seen", "review_id", "loaded_at")
+        new = batch.persist()
         tok = new.select("review_id", "text", tokens("text").alias("tokens"))
         x = (tok.select("review_id", F.explode("tokens").alias("term"))
              .groupBy("review_id", "term").agg(F.count(F.lit(1)).cast("double").alias("weight")))
@@ -196,7 +198,8 @@ def streaming_kmeans(spark: SparkSession, landing: str, out: str, k: int = 5, de
         write_epoch(nxt.withColumn("n", F.array(*[F.lit(float(v)) for v in n_new])), f"{out}/centres", epoch)
         new.unpersist()
 
-    run_batches(read_feed(spark, landing, REVIEW_SCHEMA), handle, _checkpoint(out, checkpoint), available_now)
+    feed = deduplicated_feed(spark, landing, REVIEW_SCHEMA, "review_id")
+    run_batches(feed, handle, _checkpoint(out, checkpoint), available_now)
     final = latest_before(1 << 62)
     if final is None:
         return spark.createDataFrame([], "cluster_id int, term string, weight double")
