@@ -156,3 +156,29 @@ def test_arguments_are_checked(spark):
     with pytest.raises(ValueError):
         lloyd.require_seeds(lloyd.seed_documents(docs, 3), 3)
     assert tok.count() == 4
+
+
+def test_groups_run_like_separate_corpora(spark):
+    rng = np.random.default_rng(11)
+    groups = {}
+    rows, docs, seeds = [], [], []
+    for g, (n, k) in enumerate([(40, 3), (25, 2)]):
+        X = rng.poisson(0.8, size=(n, 8)).astype(float)
+        groups[g] = (X, k)
+        for i in range(n):
+            docs.append((g, i))
+            rows += [(g, i, f"t{j}", float(X[i, j])) for j in range(8) if X[i, j] != 0]
+        seeds += [(g, c + 1, c) for c in range(k)]
+    x = spark.createDataFrame(rows, "g int, review_id long, term string, weight double")
+    d = spark.createDataFrame(docs, "g int, review_id long")
+    s = spark.createDataFrame(seeds, "g int, cluster_id int, review_id long")
+    kcol = F.when(F.col("g") == 0, F.lit(3)).otherwise(F.lit(2))
+    r = lloyd.lloyd_kmeans(x, d, s, 3, 20, by=["g"], k_col=kcol)
+    got = {(row["g"], row["review_id"]): (row["cluster_id"], row["sq_dist"]) for row in r.assignments.collect()}
+    for g, (X, k) in groups.items():
+        lab, sq = numpy_lloyd(X, list(range(k)), 20)
+        for i in range(len(X)):
+            assert got[(g, i)][0] == lab[i] + 1
+            assert math.isclose(got[(g, i)][1], sq[i], rel_tol=1e-9, abs_tol=1e-9)
+    runs = {row["g"]: row["passes"] for row in r.runs.collect()}
+    assert set(runs) == {0, 1}

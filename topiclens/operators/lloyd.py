@@ -118,6 +118,8 @@ class LloydKMeans:
         self.k = k
         self.max_iter = max_iter
         self.k_col = k_col if k_col is not None else F.lit(k)
+        self.resumable = state_dir is not None
+        self._log: list[tuple] = []
         self.state_dir = (state_dir or new_run_dir(self.spark, "lloyd")).rstrip("/")
         self.session_dir = f"{self.state_dir}/session-{uuid.uuid4().hex[:8]}"
         self.prefix = f"topiclens_{uuid.uuid4().hex[:10]}"
@@ -184,14 +186,17 @@ class LloydKMeans:
             m = obs.get
             cn = F.array(*[F.lit(float(m.get(f"n{j}") or 0.0)) for j in range(self.k)])
             return self.spark.read.parquet(path), (cn, int(m.get("rows") or 0))
-        table = self._save(C, path)
-        return table, self._group_norms(table)
+        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        C.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        table = self.spark.read.parquet(path)
+        return table, self._group_norms(table, int(obs.get.get("rows") or 0))
 
-    def _group_norms(self, C: DataFrame):
+    def _group_norms(self, C: DataFrame, rows: int | None = None):
         norms = C.groupBy(*self.by).agg(*self._norm_exprs())
         arr = F.array(*[F.coalesce(F.col(f"n{j}"), F.lit(0.0)) for j in range(self.k)]).alias("cn")
         table = self._save(norms.select(*self.by, "rows", arr), f"{self.session_dir}/norms-{uuid.uuid4().hex[:8]}")
-        rows = table.agg(F.sum("rows")).first()[0] or 0
+        if rows is None:
+            rows = table.agg(F.sum("rows")).first()[0] or 0
         return table, rows
 
     def _norms(self, C: DataFrame):
@@ -276,7 +281,8 @@ class LloydKMeans:
         stats = self._save(self.pass_stats(table, pass_no), stats_path)
         return table, stats, None
 
-    def update(self, A: DataFrame, C_prev: DataFrame, stats: DataFrame, local=None) -> DataFrame:
+    def update(self, A: DataFrame, C_prev: DataFrame, stats: DataFrame, local=None,
+               any_empty: bool | None = None) -> DataFrame:
         """New centroids: members' mean per slot; an empty slot keeps its old weights."""
         keys = [*self.by, self.doc]
         member = self.X.join(A.select(*keys, "cluster_id"), keys)
@@ -284,7 +290,8 @@ class LloydKMeans:
             *[F.sum(F.when(F.col("cluster_id") == j + 1, F.col("w"))).alias(f"s{j}") for j in range(self.k)])
         valid_empty = F.exists(F.slice(F.col("sizes"), 1, F.col("n_slots")), lambda s: s == 0)
         if self.by:
-            any_empty = stats.where(valid_empty).limit(1).count() > 0
+            if any_empty is None:
+                any_empty = stats.where(valid_empty).limit(1).count() > 0
             st = stats.select(*self.by, "sizes")
             st = F.broadcast(st) if self.n_groups * self.k * 8 <= self.broadcast_limit else st
             sums = sums.join(st, self.by)
@@ -310,6 +317,8 @@ class LloydKMeans:
         return f"{self.state_dir}/{kind}/pass={p:04d}"
 
     def _last_saved_pass(self) -> int:
+        if not self.resumable:
+            return 0
         try:
             v = self.spark.read.parquet(f"{self.state_dir}/progress").agg(F.max("pass")).first()[0]
         except AnalysisException:
@@ -317,7 +326,15 @@ class LloydKMeans:
         return int(v or 0)
 
     def _mark(self, p: int, done: bool, row=None) -> None:
-        """Log a completed pass (after its centroids are written); one group logs its statistics too."""
+        """Log a completed pass (after its centroids are written); one group logs its statistics too.
+
+        Only resumable runs write the log; others keep one group's
+        statistics in memory (at most ``max_iter`` + 1 rows).
+        """
+        if not self.resumable:
+            if row is not None:
+                self._log.append(tuple(row))
+            return
         stats = row if row is not None else (p, None, None, None, None)
         (self.spark.createDataFrame([(*stats, done)], self._STATS_SCHEMA + ", converged boolean")
          .write.mode("append").parquet(f"{self.state_dir}/progress"))
@@ -354,18 +371,25 @@ class LloydKMeans:
             budget -= 1
             A, stats, local = self._save_assignment(self.assignment(C, norms, prev), self._pass_dir("assign", p),
                                                     p, self._pass_dir("stats", p))
-            C, norms = self._save_centroids(self.update(A, C, stats, local), self._pass_dir("centroids", p))
+            any_empty = None
             if local is not None:
                 converged = local[1] == 0
             else:
-                converged = stats.where(F.col("moved") > 0).limit(1).count() == 0
+                valid_empty = F.exists(F.slice(F.col("sizes"), 1, F.col("n_slots")), lambda v: v == 0)
+                flags = stats.agg(F.max((F.col("moved") > 0).cast("int")).alias("m"),
+                                  F.max(valid_empty.cast("int")).alias("e")).first()
+                converged = not flags["m"]
+                any_empty = bool(flags["e"])
+            C, norms = self._save_centroids(self.update(A, C, stats, local, any_empty), self._pass_dir("centroids", p))
             self._mark(p, converged, local)
             prev = A
         _, _, row = self._save_assignment(self.assignment(C, norms, prev), f"{self.state_dir}/final/assign",
                                           p + 1, f"{self.state_dir}/final/stats")
-        if row is not None:
+        if row is not None and self.resumable:
             self.spark.createDataFrame([row], self._STATS_SCHEMA).write.mode("overwrite").parquet(
                 f"{self.state_dir}/final/stats")
+        elif row is not None:
+            self._log.append(tuple(row))
         return self._result(p, finished=True, C=C)
 
     def _result(self, last_pass: int, finished: bool, C: DataFrame | None = None) -> LloydResult:
@@ -375,10 +399,12 @@ class LloydKMeans:
             paths = [self._pass_dir("stats", i) for i in range(1, last_pass + 1)]
         else:
             paths = []
-        if finished:
+        if finished and (self.by or self.resumable):
             paths.append(f"{self.state_dir}/final/stats")
         parts = [spark.read.parquet(*paths).select(*schema_cols)] if paths else []
-        if not self.by and last_pass:
+        if not self.by and not self.resumable:
+            parts = [spark.createDataFrame(self._log, self._STATS_SCHEMA)] if self._log else []
+        elif not self.by and last_pass:
             logged = (spark.read.parquet(f"{self.state_dir}/progress").where(F.col("pass") <= last_pass)
                       .select(*schema_cols))
             parts.append(logged)
