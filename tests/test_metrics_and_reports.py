@@ -44,6 +44,7 @@ def test_apply_edits_latest_valid_edit_wins(spark):
          (3, 11, t, t, "old three")],
         "review_id long, business_id long, posted_at timestamp, loaded_at timestamp, text string")
     reviews = reviews.selectExpr("*", "cast(null as long) as user_id", "cast(null as int) as stars")
+    # Made-up edit feed for the test: duplicates, an orphan, an update without text and a tie.
     e = [
         (100, 1, "update", "first", t + dt.timedelta(days=2), t),
         (101, 1, "update", "second", t + dt.timedelta(days=3), t),   # latest for review 1

@@ -7,15 +7,15 @@ import math
 import numpy as np
 import pytest
 
-from topiclens.plans import reference_sql, seeded_jobs
+from topiclens.plans import sql_statements, seeded_jobs
 from tests.helpers import duck
 
 
 def dense_inputs(folder):
     con = duck(folder)
-    w = con.sql(reference_sql.TF_IDF_SQL).df()
-    ids = sorted(int(i) for i in con.sql(reference_sql.TOKENIZE_REVIEWS_SQL).df()["review_id"])
-    seeds = con.sql(reference_sql.SEED_CENTROIDS_SQL).df().sort_values("cluster_id")["review_id"].tolist()
+    w = con.sql(sql_statements.TF_IDF_SQL).df()
+    ids = sorted(int(i) for i in con.sql(sql_statements.TOKENIZE_REVIEWS_SQL).df()["review_id"])
+    seeds = con.sql(sql_statements.SEED_CENTROIDS_SQL).df().sort_values("cluster_id")["review_id"].tolist()
     terms = sorted(set(w["term"]))
     row = {d: i for i, d in enumerate(ids)}
     col = {t: j for j, t in enumerate(terms)}

@@ -1,4 +1,4 @@
-"""DuckDB SQL stating what the corpus and feature jobs return.
+"""DuckDB SQL stating what the corpus and feature jobs return (used by the tests).
 
 Each constant is a complete query over views named like the tables
 (``reviews``, ``review_exports``, ...).  The tests run them with DuckDB and
