@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topiclens.operators import features as feat
 from topiclens.operators import lloyd, metrics
