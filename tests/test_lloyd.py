@@ -182,3 +182,23 @@ def test_groups_run_like_separate_corpora(spark):
             assert math.isclose(got[(g, i)][1], sq[i], rel_tol=1e-9, abs_tol=1e-9)
     runs = {row["g"]: row["passes"] for row in r.runs.collect()}
     assert set(runs) == {0, 1}
+
+
+def test_sweep_matches_separate_runs(spark):
+    rng = np.random.default_rng(5)
+    n = 50
+    X = rng.poisson(0.9, size=(n, 10)).astype(float)
+    rows = [(i, f"t{j}", float(X[i, j])) for i in range(n) for j in range(10) if X[i, j] != 0]
+    x = spark.createDataFrame(rows, "review_id long, term string, weight double")
+    docs = spark.createDataFrame([(i,) for i in range(n)], "review_id long")
+    ks = [2, 3, 4]
+    seeds = spark.createDataFrame([(r, c + 1, c) for r, k in enumerate(ks) for c in range(k)],
+                                  "run int, cluster_id int, review_id long")
+    got = {r["k"]: r for r in lloyd.SweepKMeans(x, docs, seeds, ks, 20).run_sweep().collect()}
+    for k in ks:
+        lab, sq = numpy_lloyd(X, list(range(k)), 20)
+        assert math.isclose(got[k]["wssse"], sq.sum(), rel_tol=1e-9)
+        assert got[k]["empty"] == k - len(set(lab))
+        one = lloyd.lloyd_kmeans(x, docs, spark.createDataFrame([(c + 1, c) for c in range(k)],
+                                                                "cluster_id int, review_id long"), k, 20)
+        assert got[k]["passes"] == one.runs.first()["passes"]

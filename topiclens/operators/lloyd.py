@@ -560,3 +560,100 @@ def centroid_norms(C: DataFrame, k: int) -> tuple[list[float], int]:
     row = C.agg(F.count(F.lit(1)).alias("rows"),
                 *[F.sum(F.col("c")[j] * F.col("c")[j]).alias(f"n{j}") for j in range(k)]).first()
     return [float(row[f"n{j}"] or 0.0) for j in range(k)], int(row["rows"] or 0)
+
+
+class SweepKMeans(LloydKMeans):
+    """Seeded K-Means for several k at once over one shared feature table.
+
+    Run r owns centroid slots ``offsets[r] .. offsets[r] + ks[r] - 1`` of one
+    centroid array, so each document meets each of its terms once per pass
+    for all k together.  An assignment holds one label and one squared
+    distance per run.  Every run follows the rules of :class:`LloydKMeans`;
+    a run whose labels stopped changing keeps iterating harmlessly until
+    all runs have, and its pass count is taken at its own convergence.
+    ``seeds``: (run, cluster_id, doc) with run indexing ``ks``.
+    """
+
+    def __init__(self, features: DataFrame, documents: DataFrame, seeds: DataFrame, ks: Sequence[int],
+                 max_iter: int, doc: str = "review_id", buckets: int | None = None):
+        for k in ks:
+            check_arguments(k, max_iter)
+        self.ks = list(ks)
+        self.offsets = [sum(self.ks[:r]) for r in range(len(self.ks))]
+        self.slot_run = [r for r, k in enumerate(self.ks) for _ in range(k)]
+        self.slot_local = [c + 1 for k in self.ks for c in range(k)]
+        super().__init__(features, documents, seeds, sum(self.ks), max_iter, doc=doc, buckets=buckets)
+
+    def initial_centroids(self) -> DataFrame:
+        seeded = self.X.join(self._seeds.select("run", "cluster_id", self.doc), self.doc)
+        slot = F.element_at(F.array(*[F.lit(o) for o in self.offsets]), F.col("run") + 1) + F.col("cluster_id") - 1
+        sums = seeded.withColumn("_slot", slot).groupBy("term").agg(
+            *[F.sum(F.when(F.col("_slot") == j, F.col("w"))).alias(f"s{j}") for j in range(self.k)])
+        return sums.select("term", F.array(*[F.coalesce(F.col(f"s{j}"), F.lit(0.0)) for j in range(self.k)]).alias("c"))
+
+    def assignment(self, C: DataFrame, norms, prev: DataFrame | None) -> DataFrame:
+        s = self._sq_columns(C, norms)
+        labels, dists = [], []
+        for r, (o, k) in enumerate(zip(self.offsets, self.ks)):
+            best = F.array_min(F.array(*[F.struct(F.col("sq")[o + c].alias("sq"), F.lit(c + 1).alias("cid"))
+                                         for c in range(k)]))
+            labels.append(best["cid"])
+            dists.append(best["sq"])
+        a = s.select(self.doc, F.array(*labels).alias("cl"), F.array(*dists).alias("sqs"))
+        if prev is None:
+            return a.withColumn("moved", F.array(*[F.lit(True)] * len(self.ks)))
+        p = prev.select(self.doc, F.col("cl").alias("_prev"))
+        moved = F.array(*[F.col("_prev").isNull() | (F.col("_prev")[r] != F.col("cl")[r])
+                          for r in range(len(self.ks))])
+        return a.join(p, self.doc, "left").select(self.doc, "cl", "sqs", moved.alias("moved"))
+
+    def _save_assignment(self, A: DataFrame, path: str, pass_no: int, stats_path: str | None):
+        R = len(self.ks)
+        exprs = ([F.sum(F.col("moved")[r].cast("long")).alias(f"m{r}") for r in range(R)]
+                 + [F.sum(F.col("sqs")[r]).alias(f"w{r}") for r in range(R)]
+                 + [F.sum((F.col("cl")[self.slot_run[j]] == self.slot_local[j]).cast("long")).alias(f"z{j}")
+                    for j in range(self.k)])
+        obs = Observation(f"sweep_{uuid.uuid4().hex[:8]}")
+        table = self._save_bucketed(A.observe(obs, *exprs), path)
+        m = obs.get
+        row = (pass_no, [int(m.get(f"m{r}") or 0) for r in range(R)], [float(m.get(f"w{r}") or 0.0) for r in range(R)],
+               [int(m.get(f"z{j}") or 0) for j in range(self.k)])
+        return table, None, row
+
+    def update(self, A: DataFrame, C_prev: DataFrame, stats, local=None, any_empty=None) -> DataFrame:
+        sizes = local[3]
+        member = self.X.join(A.select(self.doc, "cl"), self.doc)
+        sums = member.groupBy("term").agg(
+            *[F.sum(F.when(F.col("cl")[self.slot_run[j]] == self.slot_local[j], F.col("w"))).alias(f"s{j}")
+              for j in range(self.k)])
+        if any(z == 0 for z in sizes):
+            sums = sums.join(C_prev.select("term", F.col("c").alias("_old")), "term", "full")
+            old = [F.coalesce(F.col("_old")[j], F.lit(0.0)) for j in range(self.k)]
+        else:
+            old = [F.lit(0.0)] * self.k
+        c = F.array(*[F.coalesce(F.col(f"s{j}"), F.lit(0.0)) / F.lit(sizes[j]) if sizes[j] > 0 else old[j]
+                      for j in range(self.k)])
+        return sums.select("term", c.alias("c")).where(F.exists(F.col("c"), lambda v: v != 0))
+
+    def run_sweep(self) -> DataFrame:
+        """(k, wssse, passes, empty) for every k."""
+        try:
+            self.prepare()
+            C, norms = self._save_centroids(self.initial_centroids(), self._pass_dir("centroids", 0))
+            prev, conv, p = None, [None] * len(self.ks), 0
+            while p < self.max_iter and any(c is None for c in conv):
+                p += 1
+                A, _, row = self._save_assignment(self.assignment(C, norms, prev), self._pass_dir("assign", p), p, None)
+                C, norms = self._save_centroids(self.update(A, C, None, row), self._pass_dir("centroids", p))
+                conv = [c if c is not None else (p if row[1][r] == 0 else None) for r, c in enumerate(conv)]
+                prev = A
+            _, _, final = self._save_assignment(self.assignment(C, norms, prev), f"{self.state_dir}/final/assign",
+                                                p + 1, None)
+            out = []
+            for r, (o, k) in enumerate(zip(self.offsets, self.ks)):
+                empty = sum(1 for j in range(o, o + k) if final[3][j] == 0)
+                passes = conv[r] + 1 if conv[r] is not None else p + 1
+                out.append((k, final[2][r], passes, empty))
+            return self.spark.createDataFrame(out, "k int, wssse double, passes int, empty int")
+        finally:
+            self.close()
