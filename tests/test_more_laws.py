@@ -32,3 +32,21 @@ def test_business_clusters_cover_each_business(spark, data_dir):
             .groupBy("business_id").count().where("count >= 100").collect())
     assert sizes and all(sizes[r["business_id"]] == r["count"] for r in docs if r["business_id"] in sizes)
     assert all(n == 3 for n in got.groupBy("business_id").count().select("count").toPandas()["count"])
+
+
+def test_export_file_report_and_categories(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.001"
+    rep = grouped_jobs.kmeans_export_files_report_job(spark, folder, report_path=str(tmp_path / "r")).collect()
+    lines = grouped_jobs.read_export_lines(spark.read.parquet(f"{folder}/review_exports.parquet")).count()
+    assert sum(r["size"] for r in rep) == lines and sum(r["error_share"] for r in rep) == 1000
+    cats = grouped_jobs.kmeans_per_category_job(spark, folder).collect()
+    per_cat = {}
+    for r in cats:
+        per_cat.setdefault(r["category"], []).append(r)
+    assert all(sorted(x["cluster_id"] for x in v) == [1, 2, 3, 4, 5] for v in per_cat.values())
+    biz = spark.read.parquet(f"{folder}/businesses.parquet").where("category is not null")
+    docs = (spark.read.parquet(f"{folder}/reviews.parquet").select("review_id", "business_id").distinct()
+            .join(biz, "business_id").groupBy("category").count().collect())
+    for r in docs:
+        if r["category"] in per_cat:
+            assert sum(x["size"] for x in per_cat[r["category"]]) == r["count"]
