@@ -50,3 +50,17 @@ def test_export_file_report_and_categories(spark, data_dir, tmp_path):
     for r in docs:
         if r["category"] in per_cat:
             assert sum(x["size"] for x in per_cat[r["category"]]) == r["count"]
+
+
+def test_resume_job_stops_and_finishes_like_one_run(spark, data_dir, tmp_path):
+    from topiclens.plans import seeded_jobs
+    folder = f"{data_dir}/sf0.001"
+    state = str(tmp_path / "state")
+    assert seeded_jobs.lloyd_kmeans_resume_job(spark, folder, state_dir=state, pass_budget=2) is None
+    resumed = {r["review_id"]: (r["cluster_id"], r["sq_dist"]) for r in
+               seeded_jobs.lloyd_kmeans_resume_job(spark, folder, state_dir=state).collect()}
+    again = {r["review_id"]: r["cluster_id"] for r in
+             seeded_jobs.lloyd_kmeans_resume_job(spark, folder, state_dir=state).collect()}
+    whole = {r["review_id"]: r["cluster_id"] for r in
+             seeded_jobs.lloyd_kmeans_assignments_job(spark, folder).collect()}
+    assert {k: v[0] for k, v in resumed.items()} == whole == again
