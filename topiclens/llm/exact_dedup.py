@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topiclens.llm.tables import broadcast_if_few
 from topiclens.session import checkpoint_root
 
 #: The characters U+0020 and U+0009 to U+000D, which equality of texts ignores.
@@ -81,4 +82,4 @@ def duplicate_groups(docs: DataFrame, least: int = 1024, most: int = 16384) -> D
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that ``duplicate_groups`` drops; columns are unchanged."""
     dropped = duplicate_groups(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    return docs.join(broadcast_if_few(dropped.checkpoint()), F.col("doc_id") == F.col("_dropped"), "left_anti")

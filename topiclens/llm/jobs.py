@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topiclens.llm import exact_dedup, language_id, mixing, packing
+from topiclens.llm import exact_dedup, jaccard_join, language_id, mixing, neighbours, packing
 from topiclens.sources.tables import read_table
 
 
@@ -37,3 +37,14 @@ def tokenizer_file() -> str:
 def packed_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file(), capacity=2048).drop("ids")
+
+
+def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word shingles."""
+    return jaccard_join.similar_groups(read_table(spark, folder, "documents"), width=4, percent=85)
+
+
+def nearest_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)

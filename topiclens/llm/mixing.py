@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topiclens.llm.tables import broadcast_if_few
 from topiclens.session import checkpoint_root
 
 #: A word is a run of characters other than U+0020 and U+0009 to U+000D.
@@ -145,9 +146,9 @@ def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     that is not taken none.  Rows of ``docs`` that repeat a ``doc_id`` are one document here.
     """
     taken = (mix.where("taken > 0").groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.max("size").alias("_size"), F.max("taken").alias("_taken")))
+             .agg(F.max("size").alias("_size"), F.max("taken").alias("_taken")).checkpoint())
     copies = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")))
     words = F.least(F.col("_size"), F.col("_taken") - (F.col("_copy") - 1) * F.col("_size"))
     text = F.when(words == F.col("_size"), F.col("text")).otherwise(first_words(F.col("text"), words.cast("int")))
-    return (docs.join(taken, docs["doc_id"] == taken["_id"]).withColumn("_copy", F.explode(copies))
+    return (docs.join(broadcast_if_few(taken), F.col("doc_id") == F.col("_id")).withColumn("_copy", F.explode(copies))
             .select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns]))

@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -35,15 +36,20 @@ _WHOLE = re.compile("[^\x00-\u024f]|<\\|")
 _ENCODERS: dict[int, WordEncoder] = {}
 
 
+def _byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if visible, else one from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: b for b in visible} | {b: 0x100 + i for i, b in enumerate(hidden)}
+
+
 class WordEncoder:
-    """Encodes texts word by word with a BPE tokenizer that marks word ends, remembering the words it has seen."""
+    """Encodes texts word by word with a byte-level BPE tokenizer, remembering the words it has seen."""
 
     def __init__(self, definition: str, most_words: int = 500_000):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.letters = _byte_letters()
         self.most_words = most_words
         self.forget()
 
@@ -56,11 +62,12 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
 
     def learn(self, words: list[str]) -> None:
-        """Encode new words, a few at a time."""
-        found = np.concatenate([self.whole(" ".join(words[i:i + 50])) for i in range(0, len(words), 50)])
+        """Encode new words with the vocabulary's merges alone; they need no more normalising or splitting."""
+        merge = self.tokenizer.model.tokenize
+        found = [[token.id for token in merge(w.encode().decode("latin-1").translate(self.letters))] for w in words]
         self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
-        self.ends = np.concatenate([self.ends, len(self.ids) + 1 + np.flatnonzero(self.ends_word[found])])
-        self.ids = np.concatenate([self.ids, found])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found])])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32)])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
