@@ -54,11 +54,16 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(hashes, counts)``: 64-bit hashes of all words, A to Z lower-cased, and the words per text.
+def segment_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of stretches of ``codes``: polynomials taken from running sums, whatever their lengths."""
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _powers(_BASE, len(codes)), out=sums[1:])
+    back = _powers(pow(_BASE, -1, 1 << 64), len(codes) + 1)
+    return mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
 
-    A word's hash is a polynomial in its bytes, taken from running sums over the whole buffer.
-    """
+
+def words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(hashes, starts, ends, counts)``: all words with A to Z lower-cased, their bytes, and the words per text."""
     word = _IS_WORD[raw]
     first = word.copy()
     first[1:] &= ~word[:-1]
@@ -68,11 +73,7 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     first[edges] = word[edges]
     last[edges - 1] = word[edges - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[raw] * _powers(_BASE, len(raw)), out=sums[1:])
-    back = _powers(pow(_BASE, -1, 1 << 64), len(raw) + 1)
-    hashes = mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
-    return hashes, np.diff(np.searchsorted(starts, offsets))
+    return segment_hashes(_BYTE_CODES[raw], starts, ends), starts, ends, np.diff(np.searchsorted(starts, offsets))
 
 
 def shingles(raw: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +81,7 @@ def shingles(raw: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarr
 
     A text with fewer words has its whole word sequence as one shingle; one without words has none.
     """
-    words, n_words = word_hashes(raw, offsets)
+    hashes, _, _, n_words = words(raw, offsets)
     begins = np.concatenate([[0], np.cumsum(n_words)])
     n = np.where(n_words > 0, np.maximum(n_words - width + 1, 1), 0)
     text = np.repeat(np.arange(len(n)), n)
@@ -88,8 +89,8 @@ def shingles(raw: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarr
     codes = np.zeros(len(at), np.uint64)
     for k in range(width):
         inside = at + k < begins[text + 1]
-        codes = mixed(codes + np.where(inside, words[np.minimum(at + k, max(len(words) - 1, 0))], np.uint64(0))
-                      + np.uint64(k + 1)) if len(words) else codes
+        codes = mixed(codes + np.where(inside, hashes[np.minimum(at + k, max(len(hashes) - 1, 0))], np.uint64(0))
+                      + np.uint64(k + 1)) if len(hashes) else codes
     order = np.lexsort((codes, text))
     codes, text = codes[order], text[order]
     new = np.ones(len(codes), bool)

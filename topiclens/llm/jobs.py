@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topiclens.llm import exact_dedup, jaccard_join, language_id, mixing, neighbours, packing
+from topiclens.llm import (exact_dedup, jaccard_join, language_id, license_scan, mixing, neighbours, packing, span_dedup,
+                           toxicity, warc)
 from topiclens.sources.tables import read_table
 
 
@@ -48,3 +49,23 @@ def nearest_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, by inner product."""
     vectors = read_table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def archived_pages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its record in a web archive states it, after writing and reading the archives."""
+    return warc.archive_round_trip(read_table(spark, folder, "pages")).drop("url", "payload")
+
+
+def predicted_toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic every document is, learned from the labelled documents that are not held out."""
+    return toxicity.predicted_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def license_notices_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices that each document holds."""
+    return license_scan.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def repeated_spans_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the sentences that an earlier document already holds."""
+    return span_dedup.remove_repeated_spans(read_table(spark, folder, "documents"))
