@@ -74,10 +74,8 @@ def _starts(shingles: Column, step: int) -> Column:
     return F.when(F.size(shingles) > 0, F.sequence(F.lit(1), F.size(shingles), F.lit(step)))
 
 
-def min_hash(window: str, size: int, seed: int) -> Column:
-    """The least hash of the up to ``size`` shingles in a window; written out, since inner functions are slow."""
-    shingles = [F.get(window, F.lit(i)) for i in range(size)]
-    return F.least(*[F.when(h.isNotNull(), F.xxhash64(h, F.lit(seed))) for h in shingles])
+def min_hash(window: str, seed: int) -> Column:
+    return F.array_min(F.transform(window, lambda h: F.xxhash64(h, F.lit(seed))))
 
 
 def window_bands(texts: DataFrame, key: str, step: int) -> DataFrame:
@@ -86,7 +84,7 @@ def window_bands(texts: DataFrame, key: str, step: int) -> DataFrame:
     windows = (texts
                .select(key, F.explode(F.transform(F.array("shingles"), lambda s: F.transform(
                    _starts(s, step), lambda i: F.slice(s, i, F.lit(size))))[0]).alias("window")))
-    return windows.select(key, F.explode(F.array(*[min_hash("window", size, i) for i in range(BANDS)])).alias("band"))
+    return windows.select(key, F.explode(F.array(*[min_hash("window", i) for i in range(BANDS)])).alias("band"))
 
 
 def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, least_share: float = 0.8) -> DataFrame:
