@@ -79,4 +79,5 @@ def test_validate_run_requests(spark):
     assert got[6] == (True, 42, 1048576, None)
     assert got[9] == (True, 42, 16384, None)
     for i in (2, 3, 4, 5, 7, 8):
-        assert got[i][0] is False and got[i][1] is None and got[i][3]
+        assert got[i][0] is False and got[i][2] is None and got[i][3]
+    assert [got[i][1] for i in (2, 3, 4, 5, 7, 8)] == [None, None, None, 42, 7, 20181031]

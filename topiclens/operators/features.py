@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from topiclens.functions.hashing import DEFAULT_NUM_FEATURES, bucket
 from topiclens.operators.corpus import corpus_size, document_frequency, term_counts
+from topiclens.session import checkpoint_root
 
 # A bucket table row is two ints and a double; broadcast it below this size.
 BROADCAST_BUCKET_BYTES = 64 << 20
@@ -43,9 +44,14 @@ def _n_docs_column(tok: DataFrame, by: Sequence[str], doc: str):
 
 
 def tf_idf(tok: DataFrame, by: Sequence[str] = (), doc: str = "review_id") -> DataFrame:
-    """``(by..., doc, term, weight)``: unsmoothed TF-IDF; every term occurrence kept."""
-    counts = term_counts(tok, by, doc, with_length=True)
-    df = document_frequency(counts, by)
+    """``(by..., doc, term, weight)``: unsmoothed TF-IDF; every term occurrence kept.
+
+    Counts and document frequencies are stored first.  The corpus is then read
+    once, and the join can split a term that most documents hold.
+    """
+    checkpoint_root(tok.sparkSession)
+    counts = term_counts(tok, by, doc, with_length=True).checkpoint()
+    df = document_frequency(counts, by).checkpoint()
     n_col, sizes = _n_docs_column(tok, by, doc)
     j = counts.join(df, [*by, "term"])
     if sizes is not None:

@@ -219,8 +219,8 @@ class LloydKMeans:
         base = self.D.join(dots, keys, "left")
         if isinstance(cn, DataFrame):
             side = F.broadcast(cn) if self.n_groups * self.k * 8 <= self.broadcast_limit else cn
-            base = base.join(side.select(*self.by, "cn"), self.by)
-            cn_col = F.col("cn")
+            base = base.join(side.select(*self.by, "cn"), self.by, "left")  # all-zero centroids have no rows
+            cn_col = F.coalesce(F.col("cn"), F.array(*[F.lit(0.0)] * self.k))
         else:
             cn_col = cn
         sq = F.array(*[F.greatest(F.lit(0.0), F.col("xn") + cn_col[i] - 2 * F.coalesce(F.col(f"d{i}"), F.lit(0.0)))
@@ -416,7 +416,9 @@ class LloydKMeans:
         if not finished:
             return LloydResult(None, None, trace, None, False, self.state_dir)
         keys = [*self.by, self.doc]
-        assignments = (spark.read.parquet(f"{self.state_dir}/final/assign")
+        kinds = ", ".join(f"`{c}` {self.D.schema[c].dataType.simpleString()}" for c in keys)
+        assignments = (spark.read.schema(f"{kinds}, cluster_id int, sq_dist double")
+                       .parquet(f"{self.state_dir}/final/assign")
                        .select(*keys, "cluster_id", "sq_dist"))
         centroids = (C.select(*self.by, "term", F.posexplode("c").alias("pos", "weight"))
                      .where(F.col("weight") != 0)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -45,15 +47,17 @@ def read_export_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 def apply_review_edits_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Current text of every live review after the edit feed is merged.
 
-    The merged table is upserted under ``output``; invalid edits go to a
+    Each call writes the whole merged table to a new folder under ``output``, so
+    nothing of an earlier state remains in it; invalid edits go to a
     ``quarantine`` table beside it with their reason.
     """
     path = output or output_dir(spark, folder, "merged-reviews")
     merged, quarantine = apply_review_edits(reviews(spark, folder), read_table(spark, folder, "review_edits"),
                                             keep_deleted=True)
-    write_merged(merged, f"{path}/merged")
+    table = f"{path}/merged-{uuid.uuid4().hex[:12]}"
+    write_merged(merged, table)
     quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
-    return read_merged(spark, f"{path}/merged")
+    return read_merged(spark, table)
 
 
 def validate_run_requests_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,18 +94,26 @@ def _check(mode: str, k: int, max_iter: int) -> None:
     lloyd.check_arguments(k, max_iter)
 
 
+def member_means(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """(cluster_id, term, weight): the mean of each cluster's members; later splits move some away from a leaf's centre."""
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (rows.join(labels, "review_id").groupBy("cluster_id", "term").agg(F.sum("weight").alias("_s"))
+            .join(F.broadcast(sizes), "cluster_id").select("cluster_id", "term", (F.col("_s") / F.col("_n")).alias("weight")))
+
+
 def fit_and_label(hc: HashedCorpus, mode: str, k: int, max_iter: int, seed: int):
     """Fit the model and label every document: (model, centres, assignment)."""
     spark = hc.tokens.sparkSession
     model = (library.fit_kmeans(hc.vectors, k, max_iter, seed) if mode == "K"
              else library.fit_bisecting_kmeans(hc.vectors, k, max_iter, seed))
     centres, n = centres_by_bucket(hc, model)
-    fixed = lloyd.FixedCentres(hc.rows, hc.tokens.select("review_id"), centres, n)
+    docs = hc.tokens.select("review_id")
     if mode == "K" or not hasattr(model, "transform"):
-        assign = fixed.nearest()
+        assign = lloyd.FixedCentres(hc.rows, docs, centres, n).nearest()
     else:
         labels = model.transform(hc.vectors).select("review_id", (F.col("prediction") + 1).alias("cluster_id"))
-        assign = fixed.distance_to(labels)
+        centres = member_means(hc.rows, labels)
+        assign = lloyd.FixedCentres(hc.rows, docs, centres, n).distance_to(labels)
     return model, centres, assign
 
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topiclens.operators import features as feat
 from topiclens.operators import lloyd, metrics
@@ -96,23 +97,32 @@ def kmeans_convergence_trace_job(spark: SparkSession, folder: str, **kw) -> Data
 
 
 def resume_state_dir(spark: SparkSession, folder: str, k: int, max_iter: int, seed: int, weighting: str) -> str:
-    """A stable state folder for one corpus and parameter set, so reruns resume."""
+    """A stable state folder for one parameter set, so reruns resume."""
     import hashlib
     key = hashlib.sha1(f"{folder}|{k}|{max_iter}|{seed}|{weighting}".encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/topiclens/lloyd-state-{key}"
 
 
+def corpus_fingerprint(docs: DataFrame) -> str:
+    """A short name for the ids and texts of a corpus, whatever their order."""
+    h = F.xxhash64("review_id", "text")
+    row = docs.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(h).alias("x"),
+                   F.sum(h.cast("decimal(38,0)")).alias("s")).first()
+    return f"{row['n']}-{(row['x'] or 0) & (2**64 - 1):x}-{int(row['s'] or 0) & (2**64 - 1):x}"
+
+
 def lloyd_kmeans_resume_job(spark: SparkSession, folder: str, k: int = K, max_iter: int = MAX_ITER,
                             seed: int = SEED, state_dir: str | None = None,
                             pass_budget: int | None = None) -> DataFrame | None:
     """Seeded TF-IDF K-Means that saves every pass and resumes from the last one.
 
     Centroids, assignment and pass number are written after each pass under
-    ``state_dir``; a later call with the same folder continues from there,
-    never repeating an update.  With ``pass_budget`` the call stops after
+    ``state_dir``, in a folder of its own for each state of the reviews; a later
+    call with the same reviews continues from there, never repeating an update.  With ``pass_budget`` the call stops after
     that many passes and returns None.
     """
     state = state_dir or resume_state_dir(spark, folder, k, max_iter, seed, "tf_idf")
+    state = f"{state}/{corpus_fingerprint(documents(spark, folder))}"
     run = seeded_kmeans(spark, folder, k, max_iter, seed, state_dir=state, pass_budget=pass_budget)
     return run.result.assignments if run.result.finished else None
 

@@ -92,9 +92,7 @@ VALIDATE_RUN_REQUESTS_SQL = """
 SELECT request_id, mode,
   coalesce(mode IN ('W', 'T', 'K', 'B') AND k IS NOT NULL AND k >= 1 AND max_iter IS NOT NULL
            AND max_iter >= 1 AND (num_features IS NULL OR num_features >= 1), false) AS valid,
-  CASE WHEN (mode IN ('W', 'T', 'K', 'B') AND k >= 1 AND max_iter >= 1
-             AND (num_features IS NULL OR num_features >= 1))
-       THEN coalesce(seed, CASE WHEN mode IN ('W', 'T') THEN 20181031 ELSE 42 END) END::BIGINT AS effective_seed,
+  CASE WHEN mode IN ('W', 'T', 'K', 'B') THEN coalesce(seed, CASE WHEN mode IN ('W', 'T') THEN 20181031 ELSE 42 END) END::BIGINT AS effective_seed,
   CASE WHEN (mode IN ('K', 'B') AND k >= 1 AND max_iter >= 1 AND (num_features IS NULL OR num_features >= 1))
        THEN coalesce(num_features, 1048576) END::INTEGER AS effective_num_features
 FROM run_requests"""

@@ -38,7 +38,7 @@ def validate_run_requests(requests: DataFrame) -> DataFrame:
     default_seed = F.when(seeded, F.lit(SEEDED_DEFAULT_SEED)).when(library, F.lit(LIBRARY_DEFAULT_SEED))
     return requests.select(
         "request_id", "mode", valid.alias("valid"),
-        F.when(valid, F.coalesce(F.col("seed").cast("long"), default_seed.cast("long"))).alias("effective_seed"),
+        F.when(seeded | library, F.coalesce(F.col("seed").cast("long"), default_seed.cast("long"))).alias("effective_seed"),
         F.when(valid & library, F.coalesce(F.col("num_features").cast("int"), F.lit(DEFAULT_NUM_FEATURES)))
         .alias("effective_num_features"),
         F.when(valid, F.lit(None).cast("string")).otherwise(problem).alias("problem"))

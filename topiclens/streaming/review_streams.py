@@ -144,8 +144,8 @@ def streaming_kmeans(spark: SparkSession, landing: str, out: str, k: int = 5, de
                      available_now: bool = True) -> DataFrame:
     """Word-count K-Means whose centres follow the stream, older batches fading by ``decay``.
 
-    Centres start from the first batch with k distinct texts (seeded MD5
-    order).  For each later batch, with m_j new members summing to s_j:
+    Reviews are kept under ``out/early`` until they hold k distinct texts, which
+    seed the centres (MD5 order); then all of them count as one batch.  For each batch, with m_j new members summing to s_j:
     n_j <- decay * n_j + m_j and c_j <- (decay * n_j_old * c_j + s_j) / n_j;
     a cluster without new members keeps its centre.  Centres and weights are
     written per batch under ``out/centres``; returns the latest centres
@@ -166,6 +166,12 @@ def streaming_kmeans(spark: SparkSession, landing: str, out: str, k: int = 5, de
              .groupBy("review_id", "term").agg(F.count(F.lit(1)).cast("double").alias("weight")))
         state = latest_before(epoch)
         if state is None:
+            write_epoch(new.select("review_id", "text"), f"{out}/early", epoch)
+            early = read_epochs(spark, f"{out}/early", "review_id long, text string")
+            early = early.where(F.col("epoch") <= epoch).drop("epoch")
+            tok = early.select("review_id", "text", tokens("text").alias("tokens"))
+            x = (tok.select("review_id", F.explode("tokens").alias("term"))
+                 .groupBy("review_id", "term").agg(F.count(F.lit(1)).cast("double").alias("weight")))
             seeds = lloyd.seed_documents(tok, k, seed)
             if seeds.count() < k:
                 new.unpersist()
@@ -173,10 +179,7 @@ def streaming_kmeans(spark: SparkSession, landing: str, out: str, k: int = 5, de
             init = (x.join(seeds, "review_id").groupBy("term").agg(
                 *[F.sum(F.when(F.col("cluster_id") == j + 1, F.col("weight"))).alias(f"s{j}") for j in range(k)]))
             c = F.array(*[F.coalesce(F.col(f"s{j}"), F.lit(0.0)) for j in range(k)])
-            write_epoch(init.select("term", c.alias("c"), F.array(*[F.lit(1.0)] * k).alias("n")),
-                        f"{out}/centres", epoch)
-            new.unpersist()
-            return
+            state = init.select("term", c.alias("c"), F.array(*[F.lit(0.0)] * k).alias("n"))
         C = state.select("term", "c")
         n_old = state.select("n").first()["n"]
         cn, rows = lloyd.centroid_norms(C, k)
