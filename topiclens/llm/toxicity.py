@@ -25,6 +25,9 @@ from topiclens.session import checkpoint_root
 
 #: Letters of the shortest and longest word beginnings used as terms.
 SHORTEST, LONGEST = 3, 7
+#: Weight of each term that the vocabulary doesn't hold; theirs add up to one weight per text, so that one
+#: telling word in a long text counts for less than in a short one.
+OTHER_TERMS = 0.03
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -93,12 +96,21 @@ class Vocabulary:
         return cls(SortedHashes.of(keys[order]), idf[order])
 
     def vectors(self, column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-        """``(terms, weights)`` of each text: TF-IDF brought to length 1."""
+        """``(terms, weights)`` of each text: TF-IDF brought to length 1, the last for all terms not in use.
+
+        A text without any term in use has an empty vector.
+        """
         terms, text = terms_of(column)
+        text = text.astype(np.int64)
         place = self.index.find(terms)
-        size = len(self.idf)
-        pairs, n = np.unique(text[place >= 0].astype(np.int64) * size + place[place >= 0], return_counts=True)
-        weights = (1 + np.log(n)) * self.idf[pairs % size]
+        size = len(self.idf) + 1
+        pairs, n = np.unique(text[place >= 0] * size + place[place >= 0], return_counts=True)
+        used = np.bincount(text[place >= 0], minlength=len(column))
+        others = np.bincount(text, minlength=len(column)) - used
+        weights = np.concatenate([n * self.idf[pairs % size], OTHER_TERMS * others[used > 0]])
+        pairs = np.concatenate([pairs, np.flatnonzero(used) * size + size - 1])
+        order = np.argsort(pairs, kind="stable")
+        pairs, weights = pairs[order], weights[order]
         bounds = np.searchsorted(pairs, np.arange(len(column) + 1) * size)
         return [(pairs[a:b] % size, weights[a:b] / np.linalg.norm(weights[a:b]) if b > a else weights[a:b])
                 for a, b in zip(bounds[:-1], bounds[1:])]
@@ -109,8 +121,8 @@ class Examples:
 
     def __init__(self, ids: list, toxic: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], size: int,
                  block: int = 64):
-        strongest = np.array([t[w.argmax()] for t, w in vectors], int)
-        order = np.argsort(strongest, kind="stable")
+        strongest = np.array([t[w[:-1].argmax()] for t, w in vectors], int)
+        order = np.lexsort(([w[-1] for _, w in vectors], strongest))
         self.ids, self.toxic, self.block = [ids[i] for i in order], toxic[order], block
         self.weights = np.zeros((size, -(-len(order) // block) * block), np.float64)
         for column, i in enumerate(order):
@@ -195,7 +207,7 @@ def fit(labelled: DataFrame, k: int = 15, most_terms: int = 512, most_examples:
     vectors = [(np.asarray(t, int), np.asarray(w)) for t, w in zip(rows["t"][~blank], rows["w"][~blank])]
     if not vectors:
         return None
-    examples = Examples(rows["doc_id"][~blank].tolist(), toxic[~blank], vectors, len(vocabulary.idf))
+    examples = Examples(rows["doc_id"][~blank].tolist(), toxic[~blank], vectors, len(vocabulary.idf) + 1)
     model = ToxicityModel(vocabulary, examples, k, float(without), np.linspace(0, 1, 11))
     place_of = {doc: p for p, doc in enumerate(examples.ids)}
     hits, total = np.full(11, 0.0), np.full(11, 0.0)
