@@ -1,13 +1,11 @@
 """Approximate corpus statistics with bounded memory.
 
-* distinct counts use HyperLogLog++ (``approx_count_distinct``), merged
-  map-side, so a business with a tenth of all reviews costs one sketch per
-  partition;
+* distinct counts use HyperLogLog sketches merged map-side, so a business
+  with a tenth of all reviews costs one sketch per partition; those per group
+  grow with their content, so the many small groups shuffle little;
 * length quantiles use Greenwald-Khanna summaries (``percentile_approx``);
-* heavy terms: a term holding a share phi of all tokens holds at least
-  phi of some partition's tokens, so each partition nominates its local
-  heavy terms (counted with pandas inside the task) and only the nominees
-  are counted exactly;
+* heavy terms are counted exactly: partial counts per partition keep the
+  shuffle small, so nominating candidates first would cost more;
 * document frequency uses a count-min sketch built from SQL: each distinct
   (document, term) pair adds one to ``depth`` hashed cells; a term's estimate
   is the minimum over its cells and never falls below its true df.
@@ -15,7 +13,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +26,10 @@ def approx_vocabulary_size(tok: DataFrame, rsd: float = 0.005) -> DataFrame:
             .agg(F.approx_count_distinct("term", rsd).cast("long").alias("n_terms_est")))
 
 
-def approx_distinct_terms(tok: DataFrame, by: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_terms(tok: DataFrame, by: str, log2_slots: int = 14) -> DataFrame:
     """``(by, n_terms_est)`` per group; groups whose documents have no tokens get 0."""
     return (tok.select(by, F.explode_outer("tokens").alias("term"))
-            .groupBy(by).agg(F.approx_count_distinct("term", rsd).cast("long").alias("n_terms_est")))
+            .groupBy(by).agg(F.hll_sketch_estimate(F.hll_sketch_agg("term", log2_slots)).alias("n_terms_est")))
 
 
 def approx_length_quantiles(tok: DataFrame, qs=(0.5, 0.9, 0.99, 0.999), accuracy: int = 10000) -> DataFrame:
@@ -44,34 +41,11 @@ def approx_length_quantiles(tok: DataFrame, qs=(0.5, 0.9, 0.99, 0.999), accuracy
         F.col("tokens_est").cast("int"))
 
 
-def _local_heavy(phi: float):
-    def nominate(batches):
-        counts: dict = {}
-        total = 0
-        for pdf in batches:
-            for toks in pdf["tokens"]:
-                if toks is None:
-                    continue
-                total += len(toks)
-                for t, c in pd.Series(list(toks), dtype=object).value_counts().items():
-                    counts[t] = counts.get(t, 0) + int(c)
-        floor = phi * total
-        yield pd.DataFrame({"term": [t for t, c in counts.items() if c >= floor and c > 0]}, dtype=object)
-    return nominate
-
-
 def heavy_terms(tok: DataFrame, phi: float = 0.001) -> DataFrame:
-    """``(term, n_est)`` for every term holding at least ``phi`` of all tokens.
-
-    Nominees are the per-partition heavy terms (at most 1/phi per partition);
-    their counts are then exact.
-    """
+    """``(term, n_est)`` for every term holding at least ``phi`` of all tokens; the counts are exact."""
     total = tok.agg(F.sum(F.size("tokens"))).first()[0] or 0
-    nominees = tok.select("tokens").mapInPandas(_local_heavy(phi), "term string").distinct()
-    counts = (tok.select(F.explode("tokens").alias("term"))
-              .join(F.broadcast(nominees), "term", "left_semi")
-              .groupBy("term").agg(F.count(F.lit(1)).alias("n_est")))
-    return counts.where(F.col("n_est") >= F.lit(phi * total))
+    return (tok.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_est"))
+            .where(F.col("n_est") >= F.lit(phi * total)))
 
 
 def _cells(term: F.Column, width: int, depth: int) -> F.Column:

@@ -12,9 +12,14 @@ def reviews(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "reviews")
 
 
-def documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """One row per distinct review with ``text`` and the requested columns."""
+def documents(spark: SparkSession, folder: str | DataFrame, *columns: str) -> DataFrame:
+    """One row per distinct review with ``text`` and the requested columns.
+
+    In place of a folder, jobs take any table of texts with a unique ``review_id``.
+    """
     cols = tuple(dict.fromkeys(("text",) + columns))
+    if isinstance(folder, DataFrame):
+        return folder.select("review_id", *cols)
     return review_documents(reviews(spark, folder), cols)
 
 

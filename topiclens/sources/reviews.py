@@ -24,7 +24,8 @@ def review_documents(reviews: DataFrame, columns: tuple[str, ...] = _REVIEW_COLS
     Adds ``first_loaded_at`` and ``copies``.
     """
     first = F.min(F.struct(F.col("loaded_at"), *[F.col(c) for c in columns])).alias("_first")
-    agg = reviews.groupBy("review_id").agg(
+    # Partitioned first, the copies are sorted once, not before and after a shuffle.
+    agg = reviews.repartition("review_id").groupBy("review_id").agg(
         first,
         F.min("loaded_at").alias("first_loaded_at"),
         F.count(F.lit(1)).alias("copies"))

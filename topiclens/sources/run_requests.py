@@ -42,8 +42,3 @@ def validate_run_requests(requests: DataFrame) -> DataFrame:
         F.when(valid & library, F.coalesce(F.col("num_features").cast("int"), F.lit(DEFAULT_NUM_FEATURES)))
         .alias("effective_num_features"),
         F.when(valid, F.lit(None).cast("string")).otherwise(problem).alias("problem"))
-
-
-def valid_requests(requests: DataFrame) -> DataFrame:
-    """Only the requests that may start a clustering run."""
-    return validate_run_requests(requests).where("valid")
