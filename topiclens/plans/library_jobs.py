@@ -37,6 +37,8 @@ class HashedCorpus:
     dims: DataFrame         # (bucket, dim): buckets that occur, numbered 0..n_dims-1
     n_dims: int
     num_features: int
+    idf: DataFrame          # (bucket, idf)
+    n_docs: int
 
 
 def compact_dimensions(rows: DataFrame, bucket: str = "bucket") -> tuple[DataFrame, int]:
@@ -52,24 +54,21 @@ def compact_dimensions(rows: DataFrame, bucket: str = "bucket") -> tuple[DataFra
     return dims, dims.count()
 
 
-def hashed_corpus(spark: SparkSession, folder: str, num_features: int = DEFAULT_NUM_FEATURES,
+def hashed_corpus(spark: SparkSession, folder: str | DataFrame, num_features: int = DEFAULT_NUM_FEATURES,
                   extra: tuple[str, ...] = ()) -> HashedCorpus:
     docs = documents(spark, folder, *extra)
     tok = with_tokens(docs, *extra).persist(StorageLevel.MEMORY_AND_DISK)
     htf = features.hashed_tf(tok, num_features)
-    x = features.hashed_tf_idf(htf, features.smoothed_idf(htf, tok.count()), num_features)
-    x = x.persist(StorageLevel.MEMORY_AND_DISK)
+    n_docs = tok.count()
+    idf = features.smoothed_idf(htf, n_docs).select("bucket", "idf")
+    x = features.hashed_tf_idf(htf, idf, num_features).persist(StorageLevel.MEMORY_AND_DISK)
     rows = x.select("review_id", F.col("bucket").alias("term"), "weight")
-    return _vectorize(tok, rows, num_features)
-
-
-def _vectorize(tok: DataFrame, rows: DataFrame, num_features: int) -> HashedCorpus:
     dims, n_dims = compact_dimensions(rows.select(F.col("term").alias("bucket")))
     side = F.broadcast(dims) if num_features * 16 <= features.BROADCAST_BUCKET_BYTES else dims
     compact = rows.join(side.withColumnRenamed("bucket", "term"), "term")
     vectors = library.sparse_vectors(compact, tok, max(n_dims, 1), index="dim").persist(
         StorageLevel.MEMORY_AND_DISK)
-    return HashedCorpus(tok, rows, vectors, dims, n_dims, num_features)
+    return HashedCorpus(tok, rows, vectors, dims, n_dims, num_features, idf, n_docs)
 
 
 def centres_by_bucket(hc: HashedCorpus, model, index: str = "term") -> tuple[DataFrame, int]:
@@ -82,10 +81,36 @@ def centres_by_bucket(hc: HashedCorpus, model, index: str = "term") -> tuple[Dat
 
 
 def save_model(hc: HashedCorpus, model, path: str) -> None:
-    """Save a fitted model under ``path/model`` and its bucket numbering under ``path/dims``."""
+    """Save all that ``label_reviews`` needs to a new folder ``path``, and Spark ML's own form under ``path/model``.
+
+    The settings are written last, so a folder that has them is complete.
+    """
     if hasattr(model, "write"):
-        model.write().overwrite().save(f"{path}/model")
-    hc.dims.write.mode("overwrite").parquet(f"{path}/dims")
+        model.write().save(f"{path}/model")
+    centres, n_centres = centres_by_bucket(hc, model, "bucket")
+    centres.write.parquet(f"{path}/centres")
+    hc.idf.write.parquet(f"{path}/idf")
+    settings = hc.tokens.sparkSession.createDataFrame([(hc.n_docs, n_centres, hc.num_features)],
+                                                      "n_docs long, n_centres int, num_features int")
+    settings.coalesce(1).write.parquet(f"{path}/settings")
+
+
+def label_reviews(docs: DataFrame, path: str) -> DataFrame:
+    """``(review_id, cluster_id, sq_dist)``: the nearest centre of the model saved in ``path``, ties to the lower id.
+
+    ``docs`` has a unique ``review_id`` and ``text``.  Terms get the saved IDF,
+    and a bucket unseen in training ln(N + 1).
+    """
+    spark = docs.sparkSession
+    saved = spark.read.parquet(f"{path}/settings").first()
+    idf = spark.read.schema("bucket int, idf double").parquet(f"{path}/idf")
+    centres = (spark.read.schema("cluster_id int, bucket int, weight double").parquet(f"{path}/centres")
+               .withColumnRenamed("bucket", "term"))
+    tok = with_tokens(docs)
+    idf_or_unseen = F.coalesce("idf", F.log(F.lit(saved["n_docs"] + 1.0)))
+    rows = (features.hashed_tf(tok, saved["num_features"]).join(idf, "bucket", "left")
+            .select("review_id", F.col("bucket").alias("term"), (F.col("n") * idf_or_unseen).alias("weight")))
+    return lloyd.FixedCentres(rows, tok.select("review_id"), centres, saved["n_centres"]).nearest()
 
 
 def _check(mode: str, k: int, max_iter: int) -> None:
@@ -184,22 +209,33 @@ def fit_kmeans_job(spark: SparkSession, folder: str, k: int = K, max_iter: int =
 def fit_bisecting_kmeans_job(spark: SparkSession, folder: str, k: int = K, max_iter: int = MAX_ITER,
                              seed: int = SEED, num_features: int = DEFAULT_NUM_FEATURES,
                              model_path: str | None = None) -> DataFrame:
-    """Fit hashed TF-IDF Bisecting K-Means, save the model, return leaf centres (cluster_id, bucket, weight)."""
+    """Fit hashed TF-IDF Bisecting K-Means, save the model, return the centres of its whole tree.
+
+    ``(node_id, parent_id, cluster_id, bucket, weight)``, one row per node and
+    bucket with a weight; ``cluster_id`` is null for inner nodes.
+    """
     lloyd.check_arguments(k, max_iter)
     hc = hashed_corpus(spark, folder, num_features)
     model = library.fit_bisecting_kmeans(hc.vectors, k, max_iter, seed)
-    save_model(hc, model, model_path or new_run_dir(spark, "bisecting-model"))
-    return centres_by_bucket(hc, model, "bucket")[0]
+    path = model_path or new_run_dir(spark, "bisecting-model")
+    save_model(hc, model, path)
+    if k == 1:
+        root = [F.lit(0).alias("node_id"), F.lit(None).cast("int").alias("parent_id")]
+        return centres_by_bucket(hc, model, "bucket")[0].select(*root, "cluster_id", "bucket", "weight")
+    tree = library.bisecting_tree(spark, f"{path}/model", hc.dims)
+    return tree.select("node_id", "parent_id", "cluster_id", F.inline("centre"))
 
 
 def bisecting_cluster_tree_job(spark: SparkSession, folder: str, k: int = K, max_iter: int = MAX_ITER,
                                seed: int = SEED, num_features: int = DEFAULT_NUM_FEATURES,
                                model_path: str | None = None) -> DataFrame:
-    """Split tree of Bisecting K-Means: parent, children, size, cost and centre size of every node."""
+    """Split tree of Bisecting K-Means: parent, children, size, cost and centre of every node."""
     lloyd.check_arguments(max(k, 2), max_iter)
     hc = hashed_corpus(spark, folder, num_features)
     model = library.fit_bisecting_kmeans(hc.vectors, max(k, 2), max_iter, seed)
-    return library.bisecting_tree(spark, model, model_path or new_run_dir(spark, "bisecting-tree"))
+    path = model_path or new_run_dir(spark, "bisecting-tree")
+    save_model(hc, model, path)
+    return library.bisecting_tree(spark, f"{path}/model", hc.dims)
 
 
 def predict_new_reviews_job(spark: SparkSession, folder: str, k: int = K, max_iter: int = MAX_ITER,
@@ -207,34 +243,16 @@ def predict_new_reviews_job(spark: SparkSession, folder: str, k: int = K, max_it
                             cutoff: str = "2025-01-01", model_dir: str | None = None) -> DataFrame:
     """Train on reviews posted before ``cutoff``, then label the later ones without refitting.
 
-    The IDF and the centres are fitted on the older reviews only and written
-    under ``model_dir``; later reviews are vectorised with that IDF (a
-    bucket unseen in training gets ln(N + 1)) and labelled from the saved
-    centres.
+    The IDF and the centres are fitted on the older reviews only and saved in
+    the new folder ``model_dir``, from which the later reviews are labelled.
     """
     lloyd.check_arguments(k, max_iter)
-    out = model_dir or new_run_dir(spark, "predict-model")
-    cut = dt.datetime.fromisoformat(cutoff).replace(tzinfo=dt.timezone.utc)
+    path = model_dir or new_run_dir(spark, "predict-model")
+    cut = F.lit(dt.datetime.fromisoformat(cutoff).replace(tzinfo=dt.timezone.utc))
     docs = documents(spark, folder, "posted_at")
-    tok = with_tokens(docs, "posted_at").persist(StorageLevel.MEMORY_AND_DISK)
-    train = tok.where(F.col("posted_at") < F.lit(cut))
-    later = tok.where(F.col("posted_at") >= F.lit(cut))
-    n_train = train.count()
-    htf = features.hashed_tf(train, num_features)
-    features.smoothed_idf(htf, n_train).write.mode("overwrite").parquet(f"{out}/idf")
-    idf = spark.read.parquet(f"{out}/idf")
-    x = features.hashed_tf_idf(htf, idf, num_features)
-    hc = _vectorize(train, x.select("review_id", F.col("bucket").alias("term"), "weight"), num_features)
-    model = library.fit_kmeans(hc.vectors, k, max_iter, seed)
-    centres_out, n_centres = centres_by_bucket(hc, model)
-    centres_out.write.mode("overwrite").parquet(f"{out}/centres")
-    centres = spark.read.parquet(f"{out}/centres")
-    later_htf = features.hashed_tf(later, num_features)
-    unseen = F.log(F.lit(float(n_train + 1)))
-    rows = (later_htf.join(idf.select("bucket", "idf"), "bucket", "left")
-            .select("review_id", F.col("bucket").alias("term"),
-                    (F.col("n") * F.coalesce(F.col("idf"), unseen)).alias("weight")))
-    return lloyd.FixedCentres(rows, later.select("review_id"), centres, n_centres).nearest()
+    hc = hashed_corpus(spark, docs.where(F.col("posted_at") < cut), num_features)
+    save_model(hc, library.fit_kmeans(hc.vectors, k, max_iter, seed), path)
+    return label_reviews(docs.where(F.col("posted_at") >= cut), path)
 
 
 def sampled_kmeans_report_job(spark: SparkSession, folder: str, k: int = K, max_iter: int = MAX_ITER,

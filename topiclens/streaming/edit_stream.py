@@ -18,7 +18,7 @@ from topiclens.streaming.common import EDIT_SCHEMA, deduplicated_feed, read_epoc
 
 
 def stream_apply_review_edits(spark: SparkSession, landing: str, reviews_docs: DataFrame, out: str,
-                              checkpoint: str | None = None, available_now: bool = True) -> DataFrame:
+                              checkpoint: str | None = None, available_now: bool = True, files_per_trigger: int = 1) -> DataFrame:
     """Merged table ``(review_id, business_id, posted_at, text, last_edit_id, n_edits)`` under ``out/merged``.
 
     ``reviews_docs`` holds one row per review (review_id, business_id,
@@ -48,6 +48,6 @@ def stream_apply_review_edits(spark: SparkSession, landing: str, reviews_docs: D
          .partitionBy("part").parquet(merged_path))
         new.unpersist()
 
-    feed = deduplicated_feed(spark, landing, EDIT_SCHEMA, "edit_id")
+    feed = deduplicated_feed(spark, landing, EDIT_SCHEMA, "edit_id", files_per_trigger)
     run_batches(feed, handle, checkpoint or f"{out}/_checkpoint", available_now)
     return read_merged(spark, merged_path)

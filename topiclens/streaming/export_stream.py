@@ -9,9 +9,9 @@ from topiclens.streaming.common import EXPORT_SCHEMA, read_feed
 
 
 def stream_export_lines(spark: SparkSession, landing: str, out: str, checkpoint: str | None = None,
-                        available_now: bool = True) -> DataFrame:
+                        available_now: bool = True, files_per_trigger: int = 1) -> DataFrame:
     """Lines ``(export_id, business_id, line_no, text)`` written by the exactly-once file sink."""
-    lines = read_export_lines(read_feed(spark, landing, EXPORT_SCHEMA))
+    lines = read_export_lines(read_feed(spark, landing, EXPORT_SCHEMA, files_per_trigger))
     w = (lines.writeStream.format("parquet").option("path", f"{out}/lines")
          .option("checkpointLocation", checkpoint or f"{out}/_checkpoint"))
     q = (w.trigger(availableNow=True) if available_now else w).start()

@@ -4,18 +4,24 @@ Reviews may be delivered more than once; each review counts once, from its
 first arrival (deduplicated in the state store; the daily counts, which
 need the earliest copy, keep a table of seen reviews instead).  Per-batch increments are written under ``out``; the current
 result is the sum of all increments, which a reader can compute at any time.
+A batch takes ``files_per_trigger`` files of the landing folder; raise it for
+feeds of many small files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from topiclens.functions.text import tokens
 from topiclens.functions.time import utc_date
 from topiclens.operators import lloyd
+from topiclens.operators.features import count_features
 from topiclens.streaming.common import (REVIEW_SCHEMA, deduplicated_feed, first_arrivals, read_epochs, read_feed,
                                         run_batches, write_epoch)
 
@@ -27,14 +33,14 @@ def _checkpoint(out: str, checkpoint: str | None) -> str:
 
 
 def stream_word_counts(spark: SparkSession, landing: str, out: str, checkpoint: str | None = None,
-                       available_now: bool = True) -> DataFrame:
+                       available_now: bool = True, files_per_trigger: int = 1) -> DataFrame:
     """``(term, n)``: corpus-wide term counts kept current as reviews arrive."""
     def handle(batch: DataFrame, epoch: int) -> None:
         inc = (batch.select(F.explode(tokens("text")).alias("term"))
                .groupBy("term").agg(F.count(F.lit(1)).alias("n")))
         write_epoch(inc, f"{out}/increments", epoch)
 
-    feed = deduplicated_feed(spark, landing, REVIEW_SCHEMA, "review_id")
+    feed = deduplicated_feed(spark, landing, REVIEW_SCHEMA, "review_id", files_per_trigger)
     run_batches(feed, handle, _checkpoint(out, checkpoint), available_now)
     return current_word_counts(spark, out)
 
@@ -47,7 +53,7 @@ def current_word_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_document_frequency(spark: SparkSession, landing: str, out: str, checkpoint: str | None = None,
-                              available_now: bool = True) -> DataFrame:
+                              available_now: bool = True, files_per_trigger: int = 1) -> DataFrame:
     """``(term, df, n_docs)``: document frequencies and the document count, kept current."""
     def handle(batch: DataFrame, epoch: int) -> None:
         new = batch.persist()
@@ -57,7 +63,7 @@ def stream_document_frequency(spark: SparkSession, landing: str, out: str, check
         write_epoch(new.agg(F.count(F.lit(1)).alias("docs")), f"{out}/documents", epoch)
         new.unpersist()
 
-    feed = deduplicated_feed(spark, landing, REVIEW_SCHEMA, "review_id")
+    feed = deduplicated_feed(spark, landing, REVIEW_SCHEMA, "review_id", files_per_trigger)
     run_batches(feed, handle, _checkpoint(out, checkpoint), available_now)
     inc = read_epochs(spark, f"{out}/increments", "term string, df long")
     docs = read_epochs(spark, f"{out}/documents", "docs long")
@@ -69,7 +75,8 @@ def stream_document_frequency(spark: SparkSession, landing: str, out: str, check
 
 
 def stream_daily_term_counts(spark: SparkSession, landing: str, out: str, checkpoint: str | None = None,
-                             available_now: bool = True, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
+                             available_now: bool = True, late_after_hours: int = LATE_AFTER_HOURS,
+                             files_per_trigger: int = 1) -> DataFrame:
     """``(day, term, n)`` by UTC posting day; reviews first loaded too late go to ``out/late``.
 
     Copies arrive in load order, so a review's first copy is its earliest;
@@ -88,19 +95,45 @@ def stream_daily_term_counts(spark: SparkSession, landing: str, out: str, checkp
         write_epoch(inc, f"{out}/increments", epoch)
         new.unpersist()
 
-    run_batches(read_feed(spark, landing, REVIEW_SCHEMA), handle, _checkpoint(out, checkpoint), available_now)
+    run_batches(read_feed(spark, landing, REVIEW_SCHEMA, files_per_trigger), handle, _checkpoint(out, checkpoint), available_now)
     inc = read_epochs(spark, f"{out}/increments", "day date, term string, n long")
     if inc is None:
         return spark.createDataFrame([], "day date, term string, n long")
     return inc.groupBy("day", "term").agg(F.sum("n").cast("long").alias("n"))
 
 
+def trained_centroids(docs: DataFrame, k: int = 5, max_iter: int = 20, seed: int = lloyd.DEFAULT_SEED) -> DataFrame:
+    """``(term, c)``: word-count centroids of seeded K-Means on ``docs(review_id, text)``."""
+    tok = docs.select("review_id", tokens("text").alias("tokens"))
+    seeds = lloyd.seed_documents(docs, k, seed)
+    lloyd.require_seeds(seeds, k)
+    run = lloyd.lloyd_kmeans(count_features(tok), tok.select("review_id"), seeds, k, max_iter)
+    return lloyd.centroid_table(run.centroids, k)
+
+
+def kept_centroids(spark: SparkSession, out: str, train: Callable[[], DataFrame]) -> DataFrame:
+    """The centroids of the labeller that writes to ``out``: trained on its first start, read back on later ones.
+
+    Their folder is named under ``out/trained`` only once it is complete.
+    """
+    try:
+        saved = spark.read.schema("name string").parquet(f"{out}/trained").first()
+    except AnalysisException:
+        saved = None
+    name = saved["name"] if saved else uuid.uuid4().hex
+    if not saved:
+        train().select("term", "c").write.parquet(f"{out}/centroids/{name}")
+        spark.createDataFrame([(name,)], "name string").coalesce(1).write.mode("append").parquet(f"{out}/trained")
+    return spark.read.schema("term string, c array<double>").parquet(f"{out}/centroids/{name}")
+
+
 def stream_assign_reviews(spark: SparkSession, landing: str, out: str, centroids: DataFrame, k: int,
                           since: str | None = None, checkpoint: str | None = None,
-                          available_now: bool = True) -> DataFrame:
+                          available_now: bool = True, files_per_trigger: int = 1) -> DataFrame:
     """Label arriving reviews with the nearest of fixed word-count centroids.
 
-    ``centroids`` is ``(term, c)`` with k slots, trained once in batch.
+    ``centroids`` is ``(term, c)`` with k slots; take them from
+    ``kept_centroids``, so that a restart labels by the same ones.
     Reviews posted before ``since`` (ISO date, UTC) are not labelled.  Labels
     go to ``out/labels``; per (posting day, cluster) counts to ``out/daily``.
     """
@@ -122,7 +155,7 @@ def stream_assign_reviews(spark: SparkSession, landing: str, out: str, centroids
         write_epoch(daily, f"{out}/daily", epoch)
         new.unpersist()
 
-    feed = deduplicated_feed(spark, landing, REVIEW_SCHEMA, "review_id")
+    feed = deduplicated_feed(spark, landing, REVIEW_SCHEMA, "review_id", files_per_trigger)
     run_batches(feed, handle, _checkpoint(out, checkpoint), available_now)
     C.unpersist()
     labels = read_epochs(spark, f"{out}/labels", "review_id long, cluster_id int, sq_dist double")
@@ -141,7 +174,7 @@ def daily_cluster_counts(spark: SparkSession, out: str) -> DataFrame:
 
 def streaming_kmeans(spark: SparkSession, landing: str, out: str, k: int = 5, decay: float = 0.9,
                      seed: int = lloyd.DEFAULT_SEED, checkpoint: str | None = None,
-                     available_now: bool = True) -> DataFrame:
+                     available_now: bool = True, files_per_trigger: int = 1) -> DataFrame:
     """Word-count K-Means whose centres follow the stream, older batches fading by ``decay``.
 
     Reviews are kept under ``out/early`` until they hold k distinct texts, which
@@ -201,7 +234,7 @@ def streaming_kmeans(spark: SparkSession, landing: str, out: str, k: int = 5, de
         write_epoch(nxt.withColumn("n", F.array(*[F.lit(float(v)) for v in n_new])), f"{out}/centres", epoch)
         new.unpersist()
 
-    feed = deduplicated_feed(spark, landing, REVIEW_SCHEMA, "review_id")
+    feed = deduplicated_feed(spark, landing, REVIEW_SCHEMA, "review_id", files_per_trigger)
     run_batches(feed, handle, _checkpoint(out, checkpoint), available_now)
     final = latest_before(1 << 62)
     if final is None:
