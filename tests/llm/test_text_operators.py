@@ -113,6 +113,24 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert language_id.predicted_languages(docs.limit(0)).count() == 0
 
 
+def test_rare_words_of_a_large_corpus_stay_known(spark):
+    rng = np.random.default_rng(8)
+    rare = random_words(rng, 60, "klmnopqr").split()
+    rows = [(i, random_words(rng, 500) * 80, "xx") for i in range(12)] + [(12, " ".join(rare), "xx")]
+    new = [(13, " ".join(rng.permutation(rare)), None)]
+    docs = spark.createDataFrame(rows + new, "doc_id long, text string, lang string")
+    assert language_id.keep_identified(docs).count() == 14
+
+
+def test_texts_as_unusual_as_labelled_ones_are_kept(spark):
+    rng = np.random.default_rng(9)
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 400)]
+    rows = [(i, "ab " * (200 + i), "xx") for i in range(300)]
+    rows += [(i, random_words(rng, 30, letters), "xx" if i < 400 else None) for i in range(300, 410)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language_id.keep_identified(docs).count() == 410
+
+
 def test_packing_places_every_token_once(docs):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from topiclens.llm.arrow_text import mixed, slices, utf8
-from topiclens.session import checkpoint_root
 
 UNKNOWN = "und"
 #: Symbols per n-gram; four 16-bit symbols fill one 64-bit number.
 ORDER = 4
+#: Bits per symbol that a text may cost above the dearest labelled texts left out of training.
+ROOM = 4.0
+#: One in so many labelled texts is left out to see what new texts of its language cost.
+LEFT_OUT = 16
 _SYMBOLS: list[np.ndarray] = []
 
 
@@ -115,6 +118,7 @@ class LanguageModels:
     unseen: np.ndarray
     entropy: np.ndarray
     spread: np.ndarray
+    limit: np.ndarray
 
     def log2(self, grams: np.ndarray) -> np.ndarray:
         """Each language's log2 probability of the last symbol of each n-gram, given those before."""
@@ -137,8 +141,10 @@ class LanguageModels:
                 out[left] += self.unseen
         return out
 
-    def predict(self, column: pa.Array) -> pd.DataFrame:
-        """``(lang_pred, score, cross_entropy)`` of each text."""
+    def costs(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """``(entropy, excess, n, letters)``: each text's bits per symbol in every language, what they exceed that
+        language's own texts by, its number of symbols, and whether it has letters.
+        """
         grams, text = grams_of(column)
         n = np.bincount(text, minlength=len(column)).astype(float)
         sums = np.zeros((len(column), len(self.languages)))
@@ -147,34 +153,42 @@ class LanguageModels:
             begins = np.flatnonzero(np.diff(text[i:i + step], prepend=-1))
             np.add.at(sums, text[i:i + step][begins],
                       np.add.reduceat(self.log2(grams[i:i + step]), begins, axis=0, dtype=float))
+        letters = np.zeros(len(column), bool)
+        letters[text[last(grams, 1) > 0]] = True
         entropy = -sums / np.maximum(n, 1)[:, None]
+        excess = entropy - self.entropy - 3 * self.spread / np.sqrt(np.maximum(n, 1))[:, None]
+        return entropy, excess, n, letters
+
+    def predict(self, column: pa.Array) -> pd.DataFrame:
+        """``(lang_pred, score, cross_entropy)`` of each text."""
+        entropy, excess, n, letters = self.costs(column)
         best = entropy.argmin(axis=1)
         lowest = entropy[np.arange(len(best)), best]
         lead = np.clip((entropy - lowest[:, None]) * n[:, None], 0, 500)
         posterior = 1 / np.exp2(-lead).sum(axis=1)
-        excess = lowest - self.entropy[best] - 3 * self.spread[best] / np.sqrt(np.maximum(n, 1))
-        typical = 1 / (1 + np.exp2(np.clip(4 * (excess - 4), -60, 60)))
-        letters = np.zeros(len(column), bool)
-        letters[text[last(grams, 1) > 0]] = True
+        over = excess[np.arange(len(best)), best] - self.limit[best]
+        typical = 1 / (1 + np.exp2(np.clip(4 * over, -60, 60)))
         return pd.DataFrame({"lang_pred": np.where(letters, np.array(self.languages, object)[best], UNKNOWN),
                              "score": np.where(letters, posterior * typical, 0.0),
                              "cross_entropy": np.where(letters, lowest, np.nan)})
 
 
 def gram_counts(labelled: DataFrame) -> DataFrame:
-    """``(lang, gram, n)``: how often each packed n-gram occurs in the texts of a language."""
+    """``(lang, left_out, gram, n)``: how often each packed n-gram occurs in a language's texts, left out or not."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, most=8_000_000):
-                langs, names = pd.factorize(pd.Series(part.column("lang").to_pylist()))
-                for i, name in enumerate(names):
-                    grams, _ = grams_of(part.column("text").filter(pa.array(langs == i)))
+                kinds = list(zip(part.column("lang").to_pylist(), part.column("left_out").to_pylist()))
+                for kind in set(kinds):
+                    grams, _ = grams_of(part.column("text").filter(pa.array([k == kind for k in kinds])))
                     grams, n = np.unique(grams, return_counts=True)
-                    yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(n), pa.string()),
+                    yield pa.RecordBatch.from_pydict({"lang": pa.array([kind[0]] * len(n), pa.string()),
+                                                      "left_out": pa.array([kind[1]] * len(n), pa.bool_()),
                                                       "gram": pa.array(grams.view(np.int64)), "n": pa.array(n)})
 
-    return (labelled.select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
-            .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    return (labelled.select("lang", "left_out", "text")
+            .mapInArrow(count, "lang string, left_out boolean, gram long, n long")
+            .groupBy("lang", "left_out", "gram").agg(F.sum("n").alias("n")))
 
 
 def build_models(counts: pd.DataFrame) -> LanguageModels | None:
@@ -215,22 +229,45 @@ def build_models(counts: pd.DataFrame) -> LanguageModels | None:
     weight = np.bincount(lang, n, size)
     entropy = np.bincount(lang, n * bits, size) / weight
     spread = np.sqrt(np.bincount(lang, n * (bits - entropy[lang]) ** 2, size) / weight)
-    return LanguageModels(languages, index, contexts, unseen, entropy, spread)
+    return LanguageModels(languages, index, contexts, unseen, entropy, spread, np.full(size, ROOM))
+
+
+def dearest(texts: DataFrame, models: LanguageModels) -> dict[str, float]:
+    """By language, the excess in bits per symbol that 99 in 100 labelled texts stay under; the last may be mislabelled."""
+    shared = texts.sparkSession.sparkContext.broadcast(models)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = {name: i for i, name in enumerate(shared.value.languages)}
+        for batch in batches:
+            for part in slices(batch):
+                _, excess, _, letters = shared.value.costs(part.column("text"))
+                langs = part.column("lang").to_pylist()
+                rows = [i for i, lang in enumerate(langs) if letters[i] and lang in place]
+                yield pa.RecordBatch.from_pydict({
+                    "lang": pa.array([langs[i] for i in rows], pa.string()),
+                    "excess": pa.array([excess[i, place[langs[i]]] for i in rows], pa.float64())})
+
+    found = texts.select("lang", "text").mapInArrow(read, "lang string, excess double")
+    return {r["lang"]: r["most"] for r in found.groupBy("lang").agg(F.percentile_approx("excess", 0.99).alias("most")).collect()}
 
 
-def train(labelled: DataFrame, least_share: float = 2e-6) -> LanguageModels | None:
+def train(labelled: DataFrame) -> LanguageModels | None:
     """Train on every row of ``labelled`` that has a ``lang`` and letters in its ``text``; None if no row has.
 
-    N-grams rarer than ``least_share`` of their language's symbols are left to
-    the lower orders, so a language has at most ``1 / least_share`` n-grams
-    however large the corpus is; that bounds what reaches the driver and each task.
+    Every n-gram counts and is kept, so the models grow with the different
+    sequences of ``ORDER`` letters that the texts hold; these reach the driver
+    and each task.  How much a text may cost follows from labelled texts scored
+    by models that were trained without them.
     """
-    checkpoint_root(labelled.sparkSession)
-    counts = gram_counts(labelled.where("lang is not null and text is not null")).checkpoint()
-    totals = counts.groupBy(F.col("lang").alias("_lang")).agg(F.sum("n").alias("total"))
-    frequent = (counts.join(F.broadcast(totals), F.col("lang") == F.col("_lang"))
-                .where(F.col("n") >= F.col("total") * least_share).select("lang", "gram", "n").toPandas())
-    return build_models(frequent)
+    labelled = (labelled.where("lang is not null and text is not null")
+                .select("lang", "text", (F.pmod(F.xxhash64("text"), F.lit(LEFT_OUT)) == 0).alias("left_out")))
+    counts = gram_counts(labelled).toArrow().to_pandas()
+    models = build_models(counts.groupby(["lang", "gram"], as_index=False)["n"].sum())
+    others = build_models(counts[~counts["left_out"].astype(bool)])
+    if others:
+        most = dearest(labelled.where("left_out"), others)
+        models.limit = ROOM + np.array([max(0.0, most.get(lang, 0.0)) for lang in models.languages])
+    return models
 
 
 def identify(docs: DataFrame, models: LanguageModels | None, prefix: str = "") -> DataFrame:
