@@ -222,6 +222,27 @@ def test_repeated_passages_are_removed_from_later_texts(spark):
     assert got == {**dict(rows), 2: own[2] + own[3]}
 
 
+def test_whole_copies_and_passages_with_a_short_end_are_removed(spark):
+    rng = np.random.default_rng(10)
+    text = " ".join(random_words(rng, n) + "." for n in (20, 18, 3, 2))
+    own = [random_words(rng, 20) + ". " for _ in range(2)]
+    rows = [(1, text), (2, text), (3, own[0] + text + " " + own[1])]
+    got = {r["doc_id"]: r["text"] for r in
+           span_dedup.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: text, 2: "", 3: own[0] + own[1]}
+
+
+@pytest.mark.parametrize("first,stop", [(0x4E00, "。"), (0x0E01, " ")])
+def test_repeated_passages_are_removed_in_scripts_without_spaces(spark, first, stop):
+    rng = np.random.default_rng(11)
+    line = lambda n: "".join(chr(first + c) for c in rng.integers(0, 40, n)) + stop
+    passage, own = line(30) + line(12) + line(5), [line(20) for _ in range(4)]
+    rows = [(1, own[0] + passage + own[1]), (2, own[2] + passage + own[3])]
+    got = {r["doc_id"]: r["text"] for r in
+           span_dedup.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: own[2] + own[3]}
+
+
 def test_license_notices_are_found_wherever_they_stand(spark):
     rng = np.random.default_rng(7)
     rows = [(i, random_words(rng, i) + " released under the MIT license! " + random_words(rng, 9)) for i in range(12)]

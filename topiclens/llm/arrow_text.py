@@ -62,8 +62,22 @@ def segment_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     return mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
 
 
-def words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``(hashes, starts, ends, counts)``: all words with A to Z lower-cased, their bytes, and the words per text."""
+def unspaced(raw: np.ndarray) -> np.ndarray:
+    """The first bytes of characters of scripts written without spaces: Chinese, Japanese, Thai, Lao, Tibetan, Burmese, Khmer."""
+    at = np.flatnonzero(raw >= 0xE0)
+    lead, second = raw[at], raw[np.minimum(at + 1, len(raw) - 1)]
+    return at[(lead >= 0xE3) & (lead <= 0xE9) | (lead == 0xE0) & (second >= 0xB8)
+              | (lead == 0xE1) & np.isin(second, (0x80, 0x81, 0x9E, 0x9F))
+              | (lead == 0xEF) & ((second >= 0xA4) & (second <= 0xAB) | (second >= 0xBC) & (second <= 0xBE))
+              | (lead == 0xF0) & (second >= 0xA0)]
+
+
+def words(raw: np.ndarray, offsets: np.ndarray,
+          alone: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(hashes, starts, ends, counts)``: all words with A to Z lower-cased, their bytes, and the words per text.
+
+    Characters that begin at the bytes ``alone`` are words of their own.
+    """
     word = _IS_WORD[raw]
     first = word.copy()
     first[1:] &= ~word[:-1]
@@ -72,6 +86,11 @@ def words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     edges = offsets[(offsets > 0) & (offsets < len(raw))]
     first[edges] = word[edges]
     last[edges - 1] = word[edges - 1]
+    if alone is not None and len(alone):
+        after = alone + np.where(raw[alone] >= 0xF0, 4, 3)
+        first[alone] = last[after - 1] = True
+        before, after = alone[alone > 0] - 1, after[after < len(raw)]
+        last[before], first[after] = word[before], word[after]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     return segment_hashes(_BYTE_CODES[raw], starts, ends), starts, ends, np.diff(np.searchsorted(starts, offsets))
 

@@ -1,7 +1,8 @@
 """Removing passages that other documents already hold, by sliding spans of sentences.
 
-From every sentence starts a span, the shortest run of several consecutive
-sentences with enough words.  Equal spans are found with one join over the whole
+At every sentence starts a span and ends another, each the shortest run of
+several consecutive sentences with enough words, so the spans within a repeated
+passage cover it from its first to its last sentence.  Equal spans are found with one join over the whole
 corpus; each but the first marks its sentences, and marked sentences are removed.
 """
 
@@ -14,12 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topiclens.llm.arrow_text import segment_hashes, slices, utf8, words
+from topiclens.llm.arrow_text import segment_hashes, slices, unspaced, utf8, words
 from topiclens.llm.tables import broadcast_if_few
 from topiclens.session import checkpoint_root
 
 #: Bytes that end a sentence at the end of a word.
 _STOPS = np.isin(np.arange(256), list(b".!?"))
+#: The last three bytes of the wide marks that end a sentence.
+_WIDE_STOPS = [int.from_bytes(mark.encode(), "big") for mark in "。！？｡"]
 
 
 def sentences(raw: np.ndarray, offsets: np.ndarray, most_words: int) -> tuple[np.ndarray, ...]:
@@ -27,13 +30,21 @@ def sentences(raw: np.ndarray, offsets: np.ndarray, most_words: int) -> tuple[np
 
     A sentence ends at a full stop, question or exclamation mark before a space,
     at a line break, or after ``most_words``, so that long ones have parts to compare.
+    In scripts written without spaces every character is a word, and a sentence
+    ends at a wide mark or a space.
     """
-    hashes, starts, stops, counts = words(raw, offsets)
+    alone = unspaced(raw)
+    hashes, starts, stops, counts = words(raw, offsets, alone)
     owner = np.repeat(np.arange(len(counts)), counts)
     breaks = np.concatenate([[0], np.cumsum(raw == 10)])
     last = np.ones(len(starts), bool)
     last[:-1] = ((owner[1:] != owner[:-1]) | _STOPS[raw[stops[:-1] - 1]]
                  | (breaks[starts[1:]] > breaks[stops[:-1]]))
+    if len(alone):
+        single = np.searchsorted(starts, alone)
+        code = (raw[alone].astype(int) << 16) + (raw[alone + 1].astype(int) << 8) + raw[alone + 2]
+        spaced = starts[np.minimum(single + 1, len(starts) - 1)] > stops[single]
+        last[single[np.isin(code, _WIDE_STOPS) | spaced]] = True
     first = np.ones(len(starts), bool)
     first[1:] = last[:-1]
     begun = np.flatnonzero(first)
@@ -43,20 +54,24 @@ def sentences(raw: np.ndarray, offsets: np.ndarray, most_words: int) -> tuple[np
 
 
 def spans(docs: DataFrame, least_sentences: int, least_words: int, most_words: int) -> DataFrame:
-    """``(doc_id, first, last, span)``: the sentence numbers and hash of the span from each sentence on."""
+    """``(doc_id, first, last, span)``: the sentence numbers and hash of the spans that start or end at each sentence."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 hashes, _, begins, ends, text = sentences(*utf8(part.column("text")), most_words)
                 number = np.arange(len(begins))
                 last = np.maximum(np.searchsorted(ends, begins + least_words), number + least_sentences - 1)
+                first = np.minimum(np.searchsorted(begins, ends - least_words, side="right"), number - least_sentences + 2) - 1
+                new = (first >= 0) & (last[first] != number)
+                number, last = np.concatenate([number, first[new]]), np.concatenate([last, number[new]])
                 fits = last < len(begins)
-                fits[fits] = text[last[fits]] == text[fits]
+                fits[fits] = text[last[fits]] == text[number[fits]]
                 number, last = number[fits], last[fits]
-                before = np.searchsorted(text, text[fits])
+                owner = text[number]
+                before = np.searchsorted(text, owner)
                 found = segment_hashes(hashes, begins[number], ends[last])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(text[fits])), pa.array((number - before).astype(np.int32)),
+                    [part.column("doc_id").take(pa.array(owner)), pa.array((number - before).astype(np.int32)),
                      pa.array((last - before).astype(np.int32)), pa.array(found.view(np.int64))],
                     names=["doc_id", "first", "last", "span"])
 
