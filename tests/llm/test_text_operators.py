@@ -249,3 +249,27 @@ def test_license_notices_are_found_wherever_they_stand(spark):
     rows += [(20, None), (21, "MIT"), (22, random_words(rng, 50)), (23, "released under the moon")]
     got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"], r["license"]) for r in got) == [(i, "MIT") for i in range(12)]
+
+
+def test_licenses_and_versions_are_told_apart(spark):
+    gnu = "you can redistribute it under the terms of the GNU {} as published by the Free Software Foundation, either " \
+          "version {} of the License, or (at your option) any later version."
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the " \
+          "following conditions are met: 1. in the documentation and/or other materials provided with the distribution. "
+    notices = [
+        ("GPL-2.0-or-later", gnu.format("General Public License", 2)),
+        ("GPL-3.0-or-later", gnu.format("General Public License", 3)),
+        ("LGPL-2.1-or-later", gnu.format("Lesser General Public License", 2.1)),
+        ("AGPL-3.0-or-later", gnu.format("Affero General Public License", 3)),
+        ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
+        ("GPL-3.0-or-later", "Licensed under the GNU General Public License v3.0 or later."),
+        ("BSD-2-Clause", bsd + "THIS SOFTWARE IS PROVIDED BY THE AUTHORS"),
+        ("BSD-3-Clause", bsd + "Names may not be used to endorse or promote products derived from this software without "
+                               "specific prior written permission. THIS SOFTWARE IS PROVIDED BY THE AUTHORS"),
+        ("ISC", license_scan.NOTICES["ISC"][0]),
+        ("CC-BY-SA-4.0", "under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("CC-BY-SA-3.0", "Licensed under CC BY-SA 3.0."),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(notices)], "doc_id long, text string")
+    got = license_scan.scan_licenses(docs).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in got) == [(i, name) for i, (name, _) in enumerate(notices)]
