@@ -9,9 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from topiclens.llm import (exact_dedup, jaccard_join, language_id, license_scan, mixing, neighbours, packing, span_dedup,
-                           toxicity, warc)
+from topiclens.llm import (exact_dedup, exact_search, jaccard_join, language_id, license_scan, mixing, neighbours,
+                           packing, span_dedup, toxicity, warc)
 from topiclens.sources.tables import read_table
 
 
@@ -69,3 +70,10 @@ def license_notices_job(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_spans_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the sentences that an earlier document already holds."""
     return span_dedup.remove_repeated_spans(read_table(spark, folder, "documents"))
+
+
+def highest_products_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth vector, in whole steps of 1/64."""
+    vectors = read_table(spark, folder, "embeddings").where(exact_search.finite(F.col("embedding")))
+    vectors = vectors.select("vec_id", exact_search.whole_steps(F.col("embedding")).alias("embedding"))
+    return exact_search.highest_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
