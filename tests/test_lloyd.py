@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -202,3 +203,64 @@ def test_sweep_matches_separate_runs(spark):
         one = lloyd.lloyd_kmeans(x, docs, spark.createDataFrame([(c + 1, c) for c in range(k)],
                                                                 "cluster_id int, review_id long"), k, 20)
         assert got[k]["passes"] == one.runs.first()["passes"]
+
+
+def test_settled_documents_are_skipped_without_changing_labels(spark):
+    rng = np.random.default_rng(8)
+    middle = rng.random((5, 9)) * 4
+    X = (middle[rng.integers(0, 5, 300)] + rng.random((300, 9)) * 1.5).round(3)
+    x = spark.createDataFrame([(i, f"t{j}", float(v)) for i, row in enumerate(X) for j, v in enumerate(row)],
+                              "review_id long, term string, weight double")
+    docs = spark.createDataFrame([(i,) for i in range(300)], "review_id long")
+    seeds = spark.createDataFrame([(j + 1, j) for j in range(5)], "cluster_id int, review_id long")
+    eng = lloyd.LloydKMeans(x, docs, seeds, 5, 20)
+    compared = []
+    bounds = eng._bounds
+
+    def counted(*args):
+        out = bounds(*args)
+        compared.append(out.where("far").count())
+        return out
+    eng._bounds = counted
+    got = sorted(map(tuple, eng.run().assignments.collect()))
+    labels, sq = numpy_lloyd(X, range(5), 20)
+    assert [r[1] - 1 for r in got] == labels.tolist()
+    assert all(math.isclose(r[2], want, rel_tol=1e-9) for r, want in zip(got, sq))
+    assert len(compared) > 2 and compared[-1] < 150
+
+
+def test_centroids_from_moved_documents_equal_a_full_count(spark):
+    rng = np.random.default_rng(12)
+    X = rng.poisson(1.0, (90, 8)) * rng.random((90, 8))
+    x = spark.createDataFrame([(i, j, float(v)) for i, row in enumerate(X) for j, v in enumerate(row) if v],
+                              "review_id long, term int, weight double")
+    docs = spark.createDataFrame([(i,) for i in range(90)], "review_id long")
+    seeds = spark.createDataFrame([(j + 1, j) for j in range(4)], "cluster_id int, review_id long")
+    eng = lloyd.LloydKMeans(x, docs, seeds, 4, 20)
+    eng.prepare()
+    C, rows, figures = eng._start(eng.initial_centroids())
+    prev = eng.D
+    for p in (1, 2, 3):
+        prev, counts = eng._save_assignment(eng.assignment(prev, C, rows, figures))
+        both = [{r["term"]: r["c"] for r in eng.update(prev, C, rows, counts, figures, full or p == 1).collect()}
+                for full in (True, False)]
+        assert all(np.allclose(both[0].get(t, [0] * 4), c, atol=1e-12) for t, c in both[1].items())
+        C, rows, cn, step = eng._save_centroids(eng.update(prev, C, rows, counts, figures, p == 1), None)
+        figures, _ = eng._figures(counts, cn, step, p)
+    eng.close()
+
+
+def test_earlier_results_survive_a_resumed_call(spark, tmp_path):
+    tok = two_topics(spark)
+    x, seeds = features.tf_idf(tok), spark.createDataFrame([(1, 0), (2, 2)], "cluster_id int, review_id long")
+    calls = [lloyd.lloyd_kmeans(x, tok.select("review_id"), seeds, 2, 20, state_dir=str(tmp_path)) for _ in range(2)]
+    first, second = (sorted(map(tuple, r.assignments.collect())) for r in calls)
+    assert [r[:2] for r in first] == [r[:2] for r in second] and len(first) == 4
+
+
+def test_only_results_stay_on_storage(spark, tmp_path):
+    tok = two_topics(spark)
+    seeds = spark.createDataFrame([(1, 0), (2, 2)], "cluster_id int, review_id long")
+    r = lloyd.lloyd_kmeans(features.tf_idf(tok), tok.select("review_id"), seeds, 2, 20)
+    left = {p.name for p in next(Path(r.state_dir).glob("session-*")).iterdir()}
+    assert left == {"assignment", "centroids"}

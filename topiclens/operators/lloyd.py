@@ -4,21 +4,26 @@ Data layout
 -----------
 * features ``X``: rows ``(by..., doc, term, w)`` with non-zero weights,
   written once as a table bucketed by ``(by..., doc)``;
-* documents ``D``: ``(by..., doc, xn)`` with xn = |x|^2, every document
-  including those without terms (the zero vector), bucketed the same way;
+* an assignment: ``(by..., doc, xn, cl, was, up, lo)`` with xn = |x|^2, the
+  cluster now and before, and bounds on the distances to the document's own
+  centroid and to all others.  It holds every document, those without terms
+  (the zero vector) included, and is bucketed like ``X``;
 * centroids ``C``: one row per ``(by..., term)`` holding an array of k
   weights, one slot per cluster, so a document meets each of its terms once
   rather than once per cluster.
 
-A pass joins ``X`` with ``C`` on the term and sums ``w * c[j]`` per document.
-``C`` is broadcast only when its measured size is under a limit; otherwise
-the join shuffles on the term and adaptive execution splits hot terms.
-Because ``X`` and ``D`` are bucketed on the document key, the per-document
-sums, the join with ``D`` and the join with the previous assignment need no
-shuffle; the only exchange per pass is the partially aggregated centroid
-update.  Every pass writes its assignment and centroids under the run
-folder, which cuts lineage, survives executor loss and lets a stopped run
-resume where it left off.
+A pass first widens each document's bounds by as much as the centroids moved.
+Only documents that could be nearer to another centroid now are joined with
+``C`` on the term, which gives their ``w * c[j]`` sums.  ``C`` is broadcast only
+when its measured size is under a limit; otherwise the join shuffles on the term
+and adaptive execution splits hot terms.  Then the weights of documents that
+changed their cluster are added to one centroid and taken from another.  Late
+passes so read few documents, and a run or group that has settled reads none.
+
+``X`` and the assignments are bucketed on the document key, so they are joined and
+summed without a shuffle; the only exchange per pass is the partially aggregated
+centroid update.  Every pass is written, which cuts lineage and survives
+executor loss; a run with a state folder resumes where it left off.
 
 Squared distance is |x|^2 + |c_j|^2 - 2 x.c_j, clamped at 0; the nearest
 centroid wins and equal distances go to the lower cluster id.  An empty
@@ -30,7 +35,7 @@ use its own k (``k_col``) within the same number of slots.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -44,6 +49,11 @@ DEFAULT_SEED = 20181031
 # Estimated bytes per centroid row beyond its k doubles (term and overhead).
 _ROW_OVERHEAD = 64
 DEFAULT_BROADCAST_LIMIT = 128 << 20
+#: Distances may be off by this share of the vectors' lengths; closer calls are computed.
+ROUNDING = 1e-6
+#: Centroids are counted from all documents if at least one in so many moved.
+RECOUNT_SHARE = 3
+_LOG_SCHEMA = "pass int, moved long, wssse double, sizes array<long>"
 
 
 @dataclass
@@ -97,247 +107,322 @@ def check_arguments(k: int, max_iter: int) -> None:
         raise ValueError("max_iter must be at least 1")
 
 
+def _array(items: Iterable) -> str:
+    """An SQL array of expressions or numbers.
+
+    Expressions over many slots are written as SQL: as Column objects they take longer to build than to run.
+    """
+    return f"array({', '.join(f'{v!r}D' if isinstance(v, float) else str(v) for v in items)})"
+
+
+def _farthest_other(shift: list[float], runs: list[range]) -> list[float]:
+    """For each slot, how far the farthest-moving other centroid of its run moved."""
+    return [max([shift[i] for i in run if i != j], default=0.0) for run in runs for j in run]
+
+
 class LloydKMeans:
-    """One seeded K-Means run (or one per group) over sparse features.
+    """One seeded K-Means run, one per group, or several with their own k over the same documents.
 
     ``features``: (by..., doc, term, weight); ``documents``: (by..., doc) for
     every document; ``seeds``: (by..., cluster_id, doc), or ``initial``:
-    starting centroids as (by..., cluster_id, term, weight).  ``state_dir``
-    keeps per-pass state; a later run with the same ``state_dir`` resumes.
+    starting centroids as (by..., cluster_id, term, weight).  With a list of
+    ``k`` each run owns as many slots of the centroid array, and ``seeds`` has a column
+    ``run`` that indexes the list.  ``state_dir`` keeps per-pass state of a single
+    run; a later run with the same ``state_dir`` resumes.
     """
 
-    def __init__(self, features: DataFrame, documents: DataFrame, seeds: DataFrame, k: int,
+    def __init__(self, features: DataFrame, documents: DataFrame, seeds: DataFrame | None, k: int | Sequence[int],
                  max_iter: int, by: Sequence[str] = (), doc: str = "review_id",
                  k_col: Column | None = None, state_dir: str | None = None,
                  buckets: int | None = None, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
                  initial: DataFrame | None = None):
-        check_arguments(k, max_iter)
+        self.ks = [k] if isinstance(k, int) or k is None else list(k)
+        for each in self.ks:
+            check_arguments(each, max_iter)
+        if state_dir and (by or len(self.ks) > 1):
+            raise ValueError("only a single run keeps resumable state")
         self.spark: SparkSession = features.sparkSession
-        self.by = list(by)
-        self.doc = doc
-        self.k = k
-        self.max_iter = max_iter
-        self.k_col = k_col if k_col is not None else F.lit(k)
+        self.by, self.doc = list(by), doc
+        self.keys = [*self.by, doc]
+        self.k, self.max_iter = sum(self.ks), max_iter
+        self.runs = [range(sum(self.ks[:r]), sum(self.ks[:r + 1])) for r in range(len(self.ks))]
+        self.k_col = k_col if k_col is not None else F.lit(self.k)
         self.resumable = state_dir is not None
-        self._log: list[tuple] = []
         self.state_dir = (state_dir or new_run_dir(self.spark, "lloyd")).rstrip("/")
         self.session_dir = f"{self.state_dir}/session-{uuid.uuid4().hex[:8]}"
-        self.prefix = f"topiclens_{uuid.uuid4().hex[:10]}"
+        self.database: str | None = None
         self.nb = buckets or shuffle_partitions(self.spark)
         self.broadcast_limit = broadcast_limit
-        self._tables: list[str] = []
-        self._features = features
-        self._documents = documents
-        self._seeds = seeds
-        self._initial = initial
+        self._features, self._documents, self._seeds, self._initial = features, documents, seeds, initial
+        self._log: list[tuple] = []  # (pass, moved, wssse, sizes) of a single run
         self.X = self.D = None
 
     # ------------------------------------------------------------------ storage
-    def _save_bucketed(self, df: DataFrame, path: str) -> DataFrame:
-        keys = [*self.by, self.doc]
-        table = f"{self.prefix}_{len(self._tables)}"
-        (df.repartition(self.nb, *keys).write.mode("overwrite").bucketBy(self.nb, *keys)
-         .option("path", path).saveAsTable(table))
-        self._tables.append(table)
+    def _store(self, df: DataFrame, path: str | None = None, bucketed: bool = True) -> DataFrame:
+        """Write a table, bucketed by document; one without a ``path`` is removed by ``close``."""
+        if self.database is None:
+            self.database = f"topiclens_{uuid.uuid4().hex[:12]}"
+            self.spark.sql(f"CREATE DATABASE {self.database} LOCATION '{self.session_dir}/tables'")
+        table = f"{self.database}.t{uuid.uuid4().hex[:12]}"
+        writer = df.repartition(self.nb, *self.keys).write if bucketed else df.write
+        writer = writer.format("parquet").mode("overwrite")
+        writer = writer.bucketBy(self.nb, *self.keys) if bucketed else writer
+        (writer.option("path", path) if path else writer).saveAsTable(table)
         return self.spark.table(table)
 
     def _save(self, df: DataFrame, path: str) -> DataFrame:
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def close(self) -> None:
-        """Forget the catalog entries of the bucketed tables (their files stay)."""
-        for t in self._tables:
-            self.spark.sql(f"DROP TABLE IF EXISTS {t}")
-        self._tables = []
+        """Remove the tables that only this run needed; results and resumable state stay."""
+        if self.database:
+            self.spark.sql(f"DROP DATABASE IF EXISTS {self.database} CASCADE")
+            self.database = None
 
     # ---------------------------------------------------------------- preparing
     def prepare(self) -> None:
-        keys = [*self.by, self.doc]
-        x = (self._features.select(*keys, "term", F.col("weight").cast("double").alias("w"))
+        x = (self._features.select(*self.keys, "term", F.col("weight").cast("double").alias("w"))
              .where(F.col("w") != 0))
-        self.X = self._save_bucketed(x, f"{self.session_dir}/features")
-        xn = self.X.groupBy(*keys).agg(F.sum(F.col("w") * F.col("w")).alias("xn"))
-        d = (self._documents.select(*keys).join(xn, keys, "left")
-             .select(*keys, F.coalesce(F.col("xn"), F.lit(0.0)).alias("xn")))
-        self.D = self._save_bucketed(d, f"{self.session_dir}/documents")
-        self.n_groups = self.D.select(*self.by).distinct().count() if self.by else 1
+        self.X = self._store(x)
+        xn = self.X.groupBy(*self.keys).agg(F.sum(F.col("w") * F.col("w")).alias("xn"))
+        none = len(self.ks)
+        self.D = self._store(
+            self._documents.select(*self.keys).join(xn, self.keys, "left")
+            .select(*self.keys, F.coalesce("xn", F.lit(0.0)).alias("xn"), F.lit([0] * none).alias("cl"),
+                    F.lit([0] * none).alias("was"), F.lit([float("inf")] * none).alias("up"),
+                    F.lit([0.0] * none).alias("lo")))
+        totals = self.D.groupBy(*self.by).agg(F.count(F.lit(1)).alias("docs"),
+                                              F.coalesce(F.sum("xn"), F.lit(0.0)).alias("total"))
+        if self.by:
+            self.groups = self._store(totals, bucketed=False)
+            self.n_groups, self.n_docs = self.groups.agg(F.count(F.lit(1)), F.coalesce(F.sum("docs"), F.lit(0))).first()
+        else:
+            self.n_groups, (self.n_docs, self.total) = 1, totals.first()
 
     def initial_centroids(self) -> DataFrame:
+        """``(by..., term, c)`` with one weight per slot."""
         if self._initial is not None:
             return centroid_table(self._initial, self.k, self.by)
-        seeded = self.X.join(self._seeds.select(*self.by, self.doc, "cluster_id"), [*self.by, self.doc])
-        sums = seeded.groupBy(*self.by, "term").agg(
-            *[F.sum(F.when(F.col("cluster_id") == j + 1, F.col("w"))).alias(f"s{j}") for j in range(self.k)])
-        c = F.array(*[F.coalesce(F.col(f"s{j}"), F.lit(0.0)) for j in range(self.k)])
-        return sums.select(*self.by, "term", c.alias("c"))
-
-    # ------------------------------------------------------------------ a pass
-    def _norm_exprs(self):
-        return [F.count(F.lit(1)).alias("rows")] + [
-            F.sum(F.col("c")[j] * F.col("c")[j]).alias(f"n{j}") for j in range(self.k)]
-
-    def _save_centroids(self, C: DataFrame, path: str):
-        """Write centroids; return (table, norms).  For one group the norms are
-        observed while writing, so no separate job reads the table again."""
+        first = F.lit([run.start for run in self.runs])[F.col("run")] if len(self.runs) > 1 else F.lit(0)
+        seeds = self._seeds.select(*self.keys, (first + F.col("cluster_id")).alias("cluster_id"))
+        return centroid_table(self.X.withColumnRenamed("w", "weight").join(seeds, self.keys), self.k, self.by)
+
+    # --------------------------------------------------- figures of every slot
+    def _attach(self, df: DataFrame, figures: dict | DataFrame) -> DataFrame:
+        """Add per-slot figures as arrays: constants for one corpus, a joined table for groups."""
+        if isinstance(figures, dict):
+            return df.withColumns({name: F.expr(_array(values)) for name, values in figures.items()})
+        width = 8 * (len(figures.columns) * self.k + len(self.by))
+        return df.join(F.broadcast(figures) if self.n_groups * width <= self.broadcast_limit else figures, self.by)
+
+    def _save_centroids(self, C: DataFrame, path: str | None):
+        """Write ``(by..., term, c, step)`` and return ``(table, rows, cn, step)``.
+
+        ``cn`` is |c_j|^2 and ``step`` the squared distance to the previous centroid, per slot: lists
+        for one corpus, observed while writing, and ``(by..., cn, step)`` rows for groups.
+        """
+        if "step" not in C.columns:
+            C = C.withColumn("step", F.expr(_array([0.0] * self.k)))
+        sums = [F.expr(_array(f"coalesce(sum({value.format(j)}), 0D)" for j in range(self.k))).alias(name)
+                for name, value in (("cn", "c[{0}] * c[{0}]"), ("step", "step[{0}]"))]
+        seen = Observation(f"centroids_{uuid.uuid4().hex[:8]}")
+        C = C.observe(seen, F.count(F.lit(1)).alias("rows"), *([] if self.by else sums))
+        C = C if self.by else C.drop("step")
+        table = self._save(C, path) if path else self._store(C, bucketed=False)
+        rows = int(seen.get.get("rows") or 0)
         if not self.by:
-            obs = Observation(f"norms_{uuid.uuid4().hex[:8]}")
-            C.observe(obs, *self._norm_exprs()).write.mode("overwrite").parquet(path)
-            m = obs.get
-            cn = F.array(*[F.lit(float(m.get(f"n{j}") or 0.0)) for j in range(self.k)])
-            return self.spark.read.parquet(path), (cn, int(m.get("rows") or 0))
-        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        C.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        table = self.spark.read.parquet(path)
-        return table, self._group_norms(table, int(obs.get.get("rows") or 0))
-
-    def _group_norms(self, C: DataFrame, rows: int | None = None):
-        norms = C.groupBy(*self.by).agg(*self._norm_exprs())
-        arr = F.array(*[F.coalesce(F.col(f"n{j}"), F.lit(0.0)) for j in range(self.k)]).alias("cn")
-        table = self._save(norms.select(*self.by, "rows", arr), f"{self.session_dir}/norms-{uuid.uuid4().hex[:8]}")
-        if rows is None:
-            rows = table.agg(F.sum("rows")).first()[0] or 0
-        return table, rows
-
-    def _norms(self, C: DataFrame):
+            zeros = [0.0] * self.k
+            return table, rows, list(seen.get.get("cn") or zeros), list(seen.get.get("step") or zeros)
+        return table, rows, table.groupBy(*self.by).agg(*sums), None
+
+    def _start(self, C: DataFrame, path: str | None = None):
+        """Write the first centroids; all documents have to be compared with them."""
+        table, rows, cn, _ = self._save_centroids(C, path)
         if not self.by:
-            row = C.agg(*self._norm_exprs()).first()
-            cn = F.array(*[F.lit(float(row[f"n{j}"] or 0.0)) for j in range(self.k)])
-            return cn, int(row["rows"] or 0)
-        return self._group_norms(C)
-
-    def _side(self, df: DataFrame, rows: int, width: int) -> DataFrame:
-        return F.broadcast(df) if rows * (width * 8 + _ROW_OVERHEAD) <= self.broadcast_limit else df
-
-    def _sq_columns(self, C: DataFrame, norms) -> DataFrame:
-        """(by..., doc, sq) where sq is the array of squared distances to each slot."""
-        cn, rows = norms
-        keys = [*self.by, self.doc]
-        j = self.X.join(self._side(C, rows, self.k), [*self.by, "term"])
-        dots = j.groupBy(*keys).agg(
-            *[F.sum(F.col("w") * F.col("c")[i]).alias(f"d{i}") for i in range(self.k)])
-        base = self.D.join(dots, keys, "left")
-        if isinstance(cn, DataFrame):
-            side = F.broadcast(cn) if self.n_groups * self.k * 8 <= self.broadcast_limit else cn
-            base = base.join(side.select(*self.by, "cn"), self.by, "left")  # all-zero centroids have no rows
-            cn_col = F.coalesce(F.col("cn"), F.array(*[F.lit(0.0)] * self.k))
-        else:
-            cn_col = cn
-        sq = F.array(*[F.greatest(F.lit(0.0), F.col("xn") + cn_col[i] - 2 * F.coalesce(F.col(f"d{i}"), F.lit(0.0)))
-                       for i in range(self.k)])
-        return base.select(*keys, self.k_col.alias("_k"), sq.alias("sq"))
+            return table, rows, {"cn": cn, "sizes": [0] * self.k}
+        zeros = F.lit([0.0] * self.k)
+        figures = self.groups.join(cn.drop("step"), self.by, "left").select(
+            *self.by, F.coalesce("cn", zeros).alias("cn"), F.lit([0] * self.k).cast("array<long>").alias("sizes"))
+        return table, rows, self._store(figures, bucketed=False)
 
-    def distances(self, C: DataFrame, norms) -> DataFrame:
+    # ------------------------------------------------------------------ a pass
+    def _dots(self, C: DataFrame, rows: int, docs: DataFrame | None = None, slots: Sequence[int] | None = None) -> DataFrame:
+        """(by..., doc, d): products with the centroid of every slot, for some documents or all."""
+        x = self.X if docs is None else self.X.join(docs.select(*self.keys).hint("shuffle_hash"), self.keys, "left_semi")
+        small = rows * (self.k * 8 + _ROW_OVERHEAD) <= self.broadcast_limit
+        side = C.select(*self.by, "term", "c")
+        j = x.join(F.broadcast(side) if small else side, [*self.by, "term"])
+        slots = range(self.k) if slots is None else slots
+        return j.groupBy(*self.keys).agg(
+            F.expr(_array(f"sum(w * c[{i}])" if i in slots else "0D" for i in range(self.k))).alias("d"))
+
+    @staticmethod
+    def _squared(slot: int) -> str:
+        return f"greatest(0D, xn + cn[{slot}] - 2 * coalesce(d[{slot}], 0D))"
+
+    def _by_distance(self, r: int) -> Column:
+        """The centroids of one run as (sq, cid), nearest first and equal ones by id."""
+        return F.expr("sort_array(" + _array(
+            f"struct(if({i} <= _k, {self._squared(j)}, double('Infinity')) AS sq, {i} AS cid)"
+            for i, j in enumerate(self.runs[r], 1)) + ")")
+
+    def _sq_columns(self, C: DataFrame, rows: int, figures) -> DataFrame:
+        """(by..., doc, _k, xn, sq) where sq is the array of squared distances to each slot."""
+        base = self._attach(self.D, figures).join(self._dots(C, rows), self.keys, "left")
+        return base.select(*self.keys, self.k_col.alias("_k"), "xn",
+                           F.expr(_array(self._squared(j) for j in range(self.k))).alias("sq"))
+
+    def distances(self, C: DataFrame, rows: int, figures) -> DataFrame:
         """(by..., doc, cluster_id, sq_dist, dist) for every document and valid cluster."""
-        s = self._sq_columns(C, norms)
-        e = s.select(*self.by, self.doc, "_k", F.posexplode("sq").alias("pos", "sq_dist"))
+        e = self._sq_columns(C, rows, figures).select(*self.keys, "_k", F.posexplode("sq").alias("pos", "sq_dist"))
         return (e.where(F.col("pos") < F.col("_k"))
-                .select(*self.by, self.doc, (F.col("pos") + 1).cast("int").alias("cluster_id"),
+                .select(*self.keys, (F.col("pos") + 1).cast("int").alias("cluster_id"),
                         "sq_dist", F.sqrt("sq_dist").alias("dist")))
 
-    def assignment(self, C: DataFrame, norms, prev: DataFrame | None) -> DataFrame:
-        """(by..., doc, cluster_id, sq_dist, moved) against centroids ``C``."""
-        keys = [*self.by, self.doc]
-        s = self._sq_columns(C, norms)
-        cands = F.transform(F.col("sq"), lambda v, i: F.struct(v.alias("sq"), (i + 1).alias("cid")))
-        best = F.array_min(F.filter(cands, lambda x: x["cid"] <= F.col("_k")))
-        a = s.select(*keys, best["cid"].cast("int").alias("cluster_id"), best["sq"].alias("sq_dist"))
-        if prev is None:
-            return a.withColumn("moved", F.lit(True))
-        p = prev.select(*keys, F.col("cluster_id").alias("_prev"))
-        return (a.join(p, keys, "left")
-                .withColumn("moved", F.col("_prev").isNull() | (F.col("_prev") != F.col("cluster_id")))
-                .drop("_prev"))
-
-    def _stat_exprs(self, pass_no: int):
-        sizes = F.array(*[F.sum(F.when(F.col("cluster_id") == j + 1, 1).otherwise(0)).cast("long")
-                          for j in range(self.k)])
-        return [F.lit(pass_no).alias("pass"),
-                F.sum(F.col("moved").cast("long")).alias("moved"),
-                F.sum("sq_dist").alias("wssse"),
-                sizes.alias("sizes"),
-                F.first(self.k_col).alias("n_slots")]
-
-    def pass_stats(self, A: DataFrame, pass_no: int) -> DataFrame:
-        return A.groupBy(*self.by).agg(*self._stat_exprs(pass_no))
-
-    _STATS_SCHEMA = "pass int, moved long, wssse double, sizes array<long>, n_slots int"
-
-    def _save_assignment(self, A: DataFrame, path: str, pass_no: int, stats_path: str | None):
-        """Write an assignment (bucketed) and its statistics.
-
-        For one group the statistics are observed during the write and
-        returned as a row (they are logged with the pass marker); for many
-        groups they are aggregated per group into ``stats_path``.
+    def _bounds(self, prev: DataFrame, figures, live: Sequence[int]) -> DataFrame:
+        """``prev`` with its bounds after the last update, and ``far``: whether a document could change its cluster.
+
+        ``up`` is at least the distance to the document's own centroid and ``lo`` at most that to any other.
+        Each grows or shrinks by as much as those centroids moved.
         """
-        if not self.by:
-            obs = Observation(f"stats_{uuid.uuid4().hex[:8]}")
-            table = self._save_bucketed(A.observe(obs, *self._stat_exprs(pass_no)[1:4]), path)
-            m = obs.get
-            sizes = [int(v) for v in (m.get("sizes") or [0] * self.k)]
-            row = (pass_no, int(m.get("moved") or 0), float(m.get("wssse") or 0.0), sizes, self.k)
-            return table, None, row
-        table = self._save_bucketed(A, path)
-        stats = self._save(self.pass_stats(table, pass_no), stats_path)
-        return table, stats, None
-
-    def update(self, A: DataFrame, C_prev: DataFrame, stats: DataFrame, local=None,
-               any_empty: bool | None = None) -> DataFrame:
-        """New centroids: members' mean per slot; an empty slot keeps its old weights."""
-        keys = [*self.by, self.doc]
-        member = self.X.join(A.select(*keys, "cluster_id"), keys)
-        sums = member.groupBy(*self.by, "term").agg(
-            *[F.sum(F.when(F.col("cluster_id") == j + 1, F.col("w"))).alias(f"s{j}") for j in range(self.k)])
-        valid_empty = F.exists(F.slice(F.col("sizes"), 1, F.col("n_slots")), lambda s: s == 0)
+        at = [f"cl[{r}] + {run.start - 1}" for r, run in enumerate(self.runs)]
+        a = self._attach(prev, figures).select(
+            *self.keys, "xn", "cl", "cn", "shift",
+            F.expr(_array(f"up[{r}] + shift[{slot}]" for r, slot in enumerate(at))).alias("up"),
+            F.expr(_array(f"lo[{r}] - others[{slot}]" for r, slot in enumerate(at))).alias("lo"),
+            F.expr(f"{ROUNDING} * (sqrt(xn) + sqrt(array_max(cn)))").alias("slack"))
+        far = " OR ".join(f"up[{r}] + slack >= lo[{r}]" for r in live)
+        return a.withColumn("far", F.expr(f"array_max(shift) > 0 AND ({far})")).drop("shift", "slack")
+
+    def assignment(self, prev: DataFrame, C: DataFrame, rows: int, figures, live: Sequence[int] | None = None) -> DataFrame:
+        """(by..., doc, xn, cl, was, up, lo): each document's nearest centroid in every run.
+
+        ``was`` is the cluster before.  Only documents whose bounds leave a choice are compared with
+        the centroids; before the first update that is every document.
+        """
+        live = range(len(self.runs)) if live is None else live
+        slots = [j for r in live for j in self.runs[r]]
+        if "shift" in (figures if isinstance(figures, dict) else figures.columns):
+            a = self._bounds(prev, figures, live)
+            dots = self._dots(C, rows, a.where("far"), slots)
+        else:
+            a = self._attach(prev, figures).withColumn("far", F.lit(True))
+            dots = self._dots(C, rows, slots=slots)
+        a = a.join(dots, self.keys, "left").withColumn("_k", self.k_col)
+        a = a.select(*self.keys, "xn", "cl", "up", "lo", "far", *[self._by_distance(r).alias(f"near{r}") for r in live])
+        cl, up, lo = ([f"{name}[{r}]" for r in range(len(self.runs))] for name in ("cl", "up", "lo"))
+        for r in live:
+            second = f"sqrt(near{r}[1].sq)" if self.ks[r] > 1 else "double('Infinity')"
+            cl[r] = f"if(far, near{r}[0].cid, {cl[r]})"
+            up[r] = f"if(far, sqrt(near{r}[0].sq), {up[r]})"
+            lo[r] = f"if(far, {second}, {lo[r]})"
+        return a.select(*self.keys, "xn", F.expr(_array(cl)).alias("cl"), F.col("cl").alias("was"),
+                        F.expr(_array(up)).alias("up"), F.expr(_array(lo)).alias("lo"))
+
+    def _counts(self) -> list[Column]:
+        """Documents that moved in each run and in any, and each slot's members and changes."""
+        runs = range(len(self.runs))
+        slots = [(r, i) for r in runs for i, _ in enumerate(self.runs[r], 1)]
+        return [F.expr(_array(f"count_if(cl[{r}] != was[{r}])" for r in runs)).alias("moved"),
+                F.expr("count_if(cl != was)").alias("any"),
+                F.expr(_array(f"count_if(cl[{r}] = {i})" for r, i in slots)).alias("sizes"),
+                F.expr(_array(f"count_if((cl[{r}] = {i}) != (was[{r}] = {i}))" for r, i in slots)).alias("changed")]
+
+    def _save_assignment(self, A: DataFrame, path: str | None = None):
+        """Write an assignment; return it with its counts, a dict for one corpus and a table for groups."""
         if self.by:
-            if any_empty is None:
-                any_empty = stats.where(valid_empty).limit(1).count() > 0
-            st = stats.select(*self.by, "sizes")
-            st = F.broadcast(st) if self.n_groups * self.k * 8 <= self.broadcast_limit else st
-            sums = sums.join(st, self.by)
-            size = [F.col("sizes")[j] for j in range(self.k)]
+            table = self._store(A, path)
+            return table, self._store(table.groupBy(*self.by).agg(*self._counts()), bucketed=False)
+        seen = Observation(f"moves_{uuid.uuid4().hex[:8]}")
+        table = self._store(A.observe(seen, *self._counts()), path)
+        return table, dict(seen.get)
+
+    def update(self, A: DataFrame, C_prev: DataFrame, rows: int, counts, before, recount: bool,
+               live: Sequence[int] | None = None) -> DataFrame:
+        """New centroids (by..., term, c, step): members' mean per slot; an empty slot keeps its weights.
+
+        Without ``recount`` only documents that moved are read: their weights are added
+        to the sums of their new cluster and taken from those of the old one.
+        """
+        docs = A.select(*self.keys, "cl", "was")
+        member = self.X.join((docs if recount else docs.where("cl != was")).hint("shuffle_hash"), self.keys)
+        share = "sum(if(cl[{0}] = {1}, w, 0D))" if recount else "sum(if(cl[{0}] = {1}, w, 0D) - if(was[{0}] = {1}, w, 0D))"
+        settled = set() if recount or live is None else set(range(len(self.runs))) - set(live)
+        sums = member.groupBy(*self.by, "term").agg(F.expr(_array(
+            "0D" if r in settled else share.format(r, i) for r, run in enumerate(self.runs) for i, _ in enumerate(run, 1)))
+            .alias("s"))
+        old = C_prev.select(*self.by, "term", F.col("c").alias("old"))
+        if recount:
+            both, mean, kept = old.join(sums, [*self.by, "term"], "full"), "d", "sizes[j] = 0"
         else:
-            row = local if local is not None else stats.first()
-            sizes = list(row[3] if local is not None else row["sizes"]) if row else [0] * self.k
-            any_empty = any(s == 0 for s in sizes[: self.k])
-            size = [F.lit(sizes[j]) for j in range(self.k)]
-        if any_empty:
-            old = C_prev.select(*self.by, "term", F.col("c").alias("_old"))
-            sums = sums.join(old, [*self.by, "term"], "full")
-            old_w = [F.coalesce(F.col("_old")[j], F.lit(0.0)) for j in range(self.k)]
+            # Every document has been counted before, so its terms have their rows.
+            few = rows * (self.k * 8 + _ROW_OVERHEAD) <= self.broadcast_limit
+            both = old.join(F.broadcast(sums) if few else sums, [*self.by, "term"], "left")
+            mean, kept = "(d + old[j] * before[j])", "sizes[j] = 0 OR changed[j] = 0"
+        if self.by:
+            figures = counts.select(*self.by, "sizes", "changed").join(
+                before.select(*self.by, F.col("sizes").alias("before")), self.by)
         else:
-            old_w = [F.lit(0.0)] * self.k
-        c = F.array(*[F.when(size[j] > 0, F.coalesce(F.col(f"s{j}"), F.lit(0.0)) / size[j]).otherwise(old_w[j])
-                      for j in range(self.k)])
-        return (sums.select(*self.by, "term", c.alias("c"))
-                .where(F.exists(F.col("c"), lambda v: v != 0)))
+            figures = {"sizes": counts["sizes"], "changed": counts["changed"], "before": before["sizes"]}
+        zeros = F.expr(f"array_repeat(0D, {self.k})")
+        return (self._attach(both.withColumns({"s": F.coalesce("s", zeros), "old": F.coalesce("old", zeros)}), figures)
+                .withColumn("c", F.expr(f"transform(s, (d, j) -> if({kept}, old[j], {mean} / sizes[j]))"))
+                .select(*self.by, "term", "c", F.expr("zip_with(c, old, (a, b) -> (a - b) * (a - b))").alias("step")))
+
+    def _figures(self, counts, cn, step, pass_no: int):
+        """What the next pass needs to know of each slot, and the pass's squared error per run.
+
+        The members' squared distance to the centroid before the update is that
+        to their mean plus the step between the two, once per member.
+        """
+        if not self.by:
+            shift = [s ** 0.5 for s in step]
+            wssse = [max(0.0, self.total - sum(counts["sizes"][j] * (cn[j] - step[j]) for j in run)) for run in self.runs]
+            return {"cn": cn, "sizes": counts["sizes"], "shift": shift, "others": _farthest_other(shift, self.runs)}, wssse
+        zeros = F.lit([0.0] * self.k)
+        joined = (counts.join(self.groups, self.by).join(cn, self.by, "left")
+                  .withColumns({"cn": F.coalesce("cn", zeros), "step": F.coalesce("step", zeros)})
+                  .withColumn("shift", F.transform("step", F.sqrt)))
+        parts = F.zip_with("sizes", F.zip_with("cn", "step", lambda a, b: a - b), lambda n, v: n * v)
+        others = F.transform("shift", lambda v, i: F.coalesce(
+            F.array_max(F.filter("shift", lambda w, j: j != i)), F.lit(0.0)))
+        table = self._save(joined.select(
+            *self.by, F.lit(pass_no).alias("pass"), F.col("moved")[0].alias("moved"),
+            F.greatest(F.lit(0.0), F.col("total") - F.aggregate(parts, F.lit(0.0), lambda a, b: a + b)).alias("wssse"),
+            "sizes", "cn", "shift", others.alias("others")), f"{self.session_dir}/figures/pass={pass_no:04d}")
+        return table.select(*self.by, "cn", "sizes", "shift", "others"), None
+
+    def final_assignment(self, prev: DataFrame, C: DataFrame, rows: int, figures) -> DataFrame:
+        """(by..., doc, cluster_id, sq_dist, moved) of a single run, all distances computed."""
+        a = (self._attach(prev, figures).join(self._dots(C, rows), self.keys, "left").withColumn("_k", self.k_col)
+             .select(*self.keys, "cl", self._by_distance(0)[0].alias("near")))
+        return a.select(*self.keys, F.col("near.cid").alias("cluster_id"), F.col("near.sq").alias("sq_dist"),
+                        (F.col("cl")[0] != F.col("near.cid")).alias("moved"))
 
     # -------------------------------------------------------------------- state
-    def _pass_dir(self, kind: str, p: int) -> str:
-        return f"{self.state_dir}/{kind}/pass={p:04d}"
+    def _pass_dir(self, kind: str, p: int) -> str | None:
+        """Where a resumable run keeps a pass; others keep it in a table of their own."""
+        return f"{self.state_dir}/{kind}/pass={p:04d}" if self.resumable else None
 
-    def _last_saved_pass(self) -> int:
+    def _saved_passes(self) -> bool:
+        """Load the log of a resumable run; True if no document moved in its last pass."""
         if not self.resumable:
-            return 0
+            return False
         try:
-            v = self.spark.read.parquet(f"{self.state_dir}/progress").agg(F.max("pass")).first()[0]
+            log = self.spark.read.schema(_LOG_SCHEMA + ", converged boolean").parquet(f"{self.state_dir}/progress")
+            rows = log.orderBy("pass").collect()  # at most max_iter rows
         except AnalysisException:
-            return 0
-        return int(v or 0)
-
-    def _mark(self, p: int, done: bool, row=None) -> None:
-        """Log a completed pass (after its centroids are written); one group logs its statistics too.
+            return False
+        self._log = [tuple(row)[:-1] for row in rows]
+        return bool(rows) and rows[-1]["converged"]
 
-        Only resumable runs write the log; others keep one group's
-        statistics in memory (at most ``max_iter`` + 1 rows).
-        """
-        if not self.resumable:
-            if row is not None:
-                self._log.append(tuple(row))
-            return
-        stats = row if row is not None else (p, None, None, None, None)
-        (self.spark.createDataFrame([(*stats, done)], self._STATS_SCHEMA + ", converged boolean")
-         .write.mode("append").parquet(f"{self.state_dir}/progress"))
+    def _mark(self, row: tuple, converged: bool) -> None:
+        """Log a completed pass, after its centroids are written."""
+        self._log.append(row)
+        if self.resumable:
+            (self.spark.createDataFrame([(*row, converged)], _LOG_SCHEMA + ", converged boolean")
+             .write.mode("append").parquet(f"{self.state_dir}/progress"))
 
     # ---------------------------------------------------------------------- run
     def run(self, pass_budget: int | None = None) -> LloydResult:
@@ -347,97 +432,80 @@ class LloydKMeans:
         finally:
             self.close()
 
+    def _moved(self, counts) -> int:
+        return counts["any"] if isinstance(counts, dict) else counts.agg(F.coalesce(F.sum("any"), F.lit(0))).first()[0]
+
     def _run(self, pass_budget: int | None) -> LloydResult:
         if self.X is None:
             self.prepare()
-        last = self._last_saved_pass()
-        converged = False
-        if last:
-            C = self.spark.read.parquet(self._pass_dir("centroids", last))
-            norms = self._norms(C)
-            prev = self._save_bucketed(self.spark.read.parquet(self._pass_dir("assign", last)),
-                                       f"{self.session_dir}/resumed-assign")
-            converged = bool(self.spark.read.parquet(f"{self.state_dir}/progress")
-                             .where(F.col("pass") == last).agg(F.max("converged")).first()[0])
+        converged = self._saved_passes()
+        p = self._log[-1][0] if self._log else 0
+        if p:
+            C = self.spark.read.parquet(self._pass_dir("centroids", p))
+            cn, rows = centroid_norms(C, self.k)
+            figures = {"cn": cn, "sizes": self._log[-1][3]}
+            prev = self._store(self.spark.read.parquet(self._pass_dir("assign", p)))
         else:
-            C, norms = self._save_centroids(self.initial_centroids(), self._pass_dir("centroids", 0))
-            prev = None
-        p = last
-        budget = pass_budget if pass_budget is not None else self.max_iter + 1
+            C, rows, figures = self._start(self.initial_centroids())
+            prev = self.D
+        budget = pass_budget if pass_budget is not None else self.max_iter
         while not converged and p < self.max_iter:
             if budget <= 0:
-                return self._result(p, finished=False)
-            p += 1
-            budget -= 1
-            A, stats, local = self._save_assignment(self.assignment(C, norms, prev), self._pass_dir("assign", p),
-                                                    p, self._pass_dir("stats", p))
-            any_empty = None
-            if local is not None:
-                converged = local[1] == 0
-            else:
-                valid_empty = F.exists(F.slice(F.col("sizes"), 1, F.col("n_slots")), lambda v: v == 0)
-                flags = stats.agg(F.max((F.col("moved") > 0).cast("int")).alias("m"),
-                                  F.max(valid_empty.cast("int")).alias("e")).first()
-                converged = not flags["m"]
-                any_empty = bool(flags["e"])
-            C, norms = self._save_centroids(self.update(A, C, stats, local, any_empty), self._pass_dir("centroids", p))
-            self._mark(p, converged, local)
+                return LloydResult(None, None, self._trace(), None, False, self.state_dir)
+            p, budget = p + 1, budget - 1
+            A, counts = self._save_assignment(self.assignment(prev, C, rows, figures), self._pass_dir("assign", p))
+            moved = self._moved(counts)
+            converged = moved == 0
+            last = converged or p == self.max_iter
+            # The last centroids are counted afresh, free of the rounding that signed differences leave.
+            update = self.update(A, C, rows, counts, figures, recount=last or moved * RECOUNT_SHARE >= self.n_docs)
+            path = self._pass_dir("centroids", p) or (f"{self.session_dir}/centroids" if last else None)
+            C, rows, cn, step = self._save_centroids(update, path)
+            figures, wssse = self._figures(counts, cn, step, p)
+            if not self.by:
+                self._mark((p, counts["moved"][0], wssse[0], counts["sizes"]), converged)
             prev = A
-        _, _, row = self._save_assignment(self.assignment(C, norms, prev), f"{self.state_dir}/final/assign",
-                                          p + 1, f"{self.state_dir}/final/stats")
-        if row is not None and self.resumable:
-            self.spark.createDataFrame([row], self._STATS_SCHEMA).write.mode("overwrite").parquet(
-                f"{self.state_dir}/final/stats")
-        elif row is not None:
-            self._log.append(tuple(row))
-        return self._result(p, finished=True, C=C)
-
-    def _result(self, last_pass: int, finished: bool, C: DataFrame | None = None) -> LloydResult:
-        spark = self.spark
-        schema_cols = [*self.by, "pass", "moved", "wssse", "sizes", "n_slots"]
+        return self._finish(p, self.final_assignment(prev, C, rows, figures), C)
+
+    def _finish(self, passes: int, final: DataFrame, C: DataFrame) -> LloydResult:
+        """Write the final assignment to a folder of this call, so results of earlier calls stay readable."""
+        sizes = [F.coalesce(F.sum((F.col("cluster_id") == j + 1).cast("long")), F.lit(0)) for j in range(self.k)]
+        exprs = [F.coalesce(F.sum(F.col("moved").cast("long")), F.lit(0)).alias("moved"),
+                 F.coalesce(F.sum("sq_dist"), F.lit(0.0)).alias("wssse"), F.array(*sizes).alias("sizes")]
+        path = f"{self.session_dir}/assignment"
         if self.by:
-            paths = [self._pass_dir("stats", i) for i in range(1, last_pass + 1)]
+            saved = self._save(final, path)
+            self._save(saved.groupBy(*self.by).agg(F.lit(passes + 1).alias("pass"), *exprs),
+                       f"{self.session_dir}/figures/pass={passes + 1:04d}")
+            runs = self._group_runs(passes)
         else:
-            paths = []
-        if finished and (self.by or self.resumable):
-            paths.append(f"{self.state_dir}/final/stats")
-        parts = [spark.read.parquet(*paths).select(*schema_cols)] if paths else []
-        if not self.by and not self.resumable:
-            parts = [spark.createDataFrame(self._log, self._STATS_SCHEMA)] if self._log else []
-        elif not self.by and last_pass:
-            logged = (spark.read.parquet(f"{self.state_dir}/progress").where(F.col("pass") <= last_pass)
-                      .select(*schema_cols))
-            parts.append(logged)
-        stats = parts[0] if parts else None
-        for extra in parts[1:]:
-            stats = stats.unionByName(extra)
-        trace = (stats.select(*self.by, F.col("pass").cast("int"), F.col("moved").cast("long"), "wssse")
-                 if stats is not None else spark.createDataFrame([], "pass int, moved long, wssse double"))
-        if not finished:
-            return LloydResult(None, None, trace, None, False, self.state_dir)
-        keys = [*self.by, self.doc]
-        kinds = ", ".join(f"`{c}` {self.D.schema[c].dataType.simpleString()}" for c in keys)
-        assignments = (spark.read.schema(f"{kinds}, cluster_id int, sq_dist double")
-                       .parquet(f"{self.state_dir}/final/assign")
-                       .select(*keys, "cluster_id", "sq_dist"))
-        centroids = (C.select(*self.by, "term", F.posexplode("c").alias("pos", "weight"))
-                     .where(F.col("weight") != 0)
+            seen = Observation(f"final_{uuid.uuid4().hex[:8]}")
+            saved = self._save(final.observe(seen, *exprs), path)
+            self._log.append((passes + 1, seen.get["moved"], seen.get["wssse"], list(seen.get["sizes"])))
+            still = [row[0] for row in self._log[:-1] if row[1] == 0]
+            runs = self.spark.createDataFrame(
+                [(still[0] + 1 if still else passes + 1, bool(still), self._log[-1][3].count(0))],
+                "passes int, converged boolean, empty int")
+        centroids = (C.select(*self.by, "term", F.posexplode("c").alias("pos", "weight")).where(F.col("weight") != 0)
                      .select(*self.by, (F.col("pos") + 1).cast("int").alias("cluster_id"), "term", "weight"))
-        final_pass = last_pass + 1
-        final_stats = stats.where(F.col("pass") == final_pass)
-        early = stats.where((F.col("moved") == 0) & (F.col("pass") < final_pass))
-        if self.by:
-            conv = early.groupBy(*self.by).agg(F.min("pass").alias("_conv"))
-            runs = final_stats.join(conv, self.by, "left")
-        else:
-            first = early.agg(F.min("pass")).first()[0]
-            runs = final_stats.withColumn("_conv", F.lit(first).cast("int"))
-        runs = runs.select(
-            *self.by,
-            F.coalesce(F.col("_conv") + 1, F.lit(final_pass)).cast("int").alias("passes"),
-            F.col("_conv").isNotNull().alias("converged"),
-            F.size(F.filter(F.slice(F.col("sizes"), 1, F.col("n_slots")), lambda s: s == 0)).alias("empty"))
-        return LloydResult(assignments, centroids, trace, runs, True, self.state_dir)
+        return LloydResult(saved.drop("moved"), centroids, self._trace(passes + 1), runs, True, self.state_dir)
+
+    def _trace(self, passes: int = 0) -> DataFrame:
+        if not self.by:
+            return self.spark.createDataFrame(self._log, _LOG_SCHEMA).drop("sizes")
+        return self._group_figures(range(1, passes + 1)).drop("sizes")
+
+    def _group_figures(self, passes: Iterable[int]) -> DataFrame:
+        return (self.spark.read.parquet(*[f"{self.session_dir}/figures/pass={p:04d}" for p in passes])
+                .select(*self.by, "pass", "moved", "wssse", "sizes"))
+
+    def _group_runs(self, passes: int) -> DataFrame:
+        still = (self._group_figures(range(1, passes + 1)).where("moved = 0")
+                 .groupBy(*self.by).agg(F.min("pass").alias("_still")))
+        empty = F.size(F.filter(F.slice("sizes", F.lit(1), self.k_col), lambda n: n == 0))
+        return self._group_figures([passes + 1]).join(still, self.by, "left").select(
+            *self.by, F.coalesce(F.col("_still") + 1, F.col("pass")).alias("passes"),
+            F.col("_still").isNotNull().alias("converged"), empty.alias("empty"))
 
 
 def lloyd_kmeans(features: DataFrame, documents: DataFrame, seeds: DataFrame | None, k: int, max_iter: int,
@@ -450,19 +518,18 @@ def lloyd_kmeans(features: DataFrame, documents: DataFrame, seeds: DataFrame | N
 
 
 def single_pass(features: DataFrame, documents: DataFrame, seeds: DataFrame, k: int,
-                by: Sequence[str] = (), doc: str = "review_id") -> tuple[LloydKMeans, DataFrame, tuple]:
-    """Prepared engine with the seed centroids written; for one-pass queries."""
+                by: Sequence[str] = (), doc: str = "review_id") -> tuple[LloydKMeans, tuple]:
+    """A prepared run with its seed centroids written; for one-pass queries."""
     eng = LloydKMeans(features, documents, seeds, k, 1, by=by, doc=doc)
     eng.prepare()
-    C, norms = eng._save_centroids(eng.initial_centroids(), eng._pass_dir("centroids", 0))
-    return eng, C, norms
+    return eng, eng._start(eng.initial_centroids())
 
 
 def centroid_distances(features: DataFrame, documents: DataFrame, seeds: DataFrame, k: int,
                        by: Sequence[str] = (), doc: str = "review_id") -> DataFrame:
     """Distance from every document to every seed centroid."""
-    eng, C, norms = single_pass(features, documents, seeds, k, by, doc)
-    out = eng._save(eng.distances(C, norms), f"{eng.state_dir}/distances")
+    eng, centroids = single_pass(features, documents, seeds, k, by, doc)
+    out = eng._save(eng.distances(*centroids), f"{eng.session_dir}/distances")
     eng.close()
     return out
 
@@ -470,8 +537,8 @@ def centroid_distances(features: DataFrame, documents: DataFrame, seeds: DataFra
 def assign_clusters(features: DataFrame, documents: DataFrame, seeds: DataFrame, k: int,
                     by: Sequence[str] = (), doc: str = "review_id") -> DataFrame:
     """One nearest-centroid pass against the seed centroids."""
-    eng, C, norms = single_pass(features, documents, seeds, k, by, doc)
-    out = eng._save(eng.assignment(C, norms, None).drop("moved"), f"{eng.state_dir}/assign-1")
+    eng, centroids = single_pass(features, documents, seeds, k, by, doc)
+    out = eng._save(eng.final_assignment(eng.D, *centroids).drop("moved"), f"{eng.session_dir}/assignment")
     eng.close()
     return out
 
@@ -479,10 +546,9 @@ def assign_clusters(features: DataFrame, documents: DataFrame, seeds: DataFrame,
 def update_centroids(features: DataFrame, documents: DataFrame, seeds: DataFrame, k: int,
                      by: Sequence[str] = (), doc: str = "review_id") -> DataFrame:
     """Centroids after one pass: (by..., cluster_id, term, weight), non-zero weights."""
-    eng, C, norms = single_pass(features, documents, seeds, k, by, doc)
-    A, stats, local = eng._save_assignment(eng.assignment(C, norms, None), eng._pass_dir("assign", 1), 1,
-                                           eng._pass_dir("stats", 1))
-    C1 = eng._save(eng.update(A, C, stats, local), eng._pass_dir("centroids", 1))
+    eng, (C, rows, figures) = single_pass(features, documents, seeds, k, by, doc)
+    A, counts = eng._save_assignment(eng.assignment(eng.D, C, rows, figures))
+    C1 = eng._save(eng.update(A, C, rows, counts, figures, recount=True), f"{eng.session_dir}/centroids")
     eng.close()
     return (C1.select(*by, "term", F.posexplode("c").alias("pos", "weight")).where(F.col("weight") != 0)
             .select(*by, (F.col("pos") + 1).cast("int").alias("cluster_id"), "term", "weight"))
@@ -491,9 +557,8 @@ def update_centroids(features: DataFrame, documents: DataFrame, seeds: DataFrame
 # ------------------------------------------------------- fixed (fitted) centres
 def centroid_table(centroid_rows: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     """``(by..., term, c)`` from ``(by..., cluster_id, term, weight)`` rows."""
-    sums = centroid_rows.groupBy(*by, "term").agg(
-        *[F.sum(F.when(F.col("cluster_id") == j + 1, F.col("weight"))).alias(f"s{j}") for j in range(k)])
-    return sums.select(*by, "term", F.array(*[F.coalesce(F.col(f"s{j}"), F.lit(0.0)) for j in range(k)]).alias("c"))
+    weights = _array(f"coalesce(sum(if(cluster_id = {j}, weight, 0D)), 0D)" for j in range(1, k + 1))
+    return centroid_rows.groupBy(*by, "term").agg(F.expr(weights).alias("c"))
 
 
 class FixedCentres:
@@ -505,33 +570,33 @@ class FixedCentres:
 
     def __init__(self, features: DataFrame, documents: DataFrame, centres: DataFrame, k: int,
                  by: Sequence[str] = (), doc: str = "review_id"):
-        self.eng = LloydKMeans(features, documents, documents.limit(0), k, 1, by=by, doc=doc)
+        self.eng = LloydKMeans(features, documents, None, k, 1, by=by, doc=doc)
         self.eng.prepare()
-        self.C, self.norms = self.eng._save_centroids(centroid_table(centres, k, by),
-                                                      f"{self.eng.session_dir}/centres")
+        self.centres = self.eng._start(centroid_table(centres, k, by))
 
-    def nearest(self) -> DataFrame:
-        """(by..., doc, cluster_id, sq_dist): nearest centre, ties to the lower id."""
-        out = self.eng._save(self.eng.assignment(self.C, self.norms, None).drop("moved"),
-                             f"{self.eng.session_dir}/nearest")
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        out = self.eng._save(df, f"{self.eng.session_dir}/{name}")
         self.eng.close()
         return out
 
+    def nearest(self) -> DataFrame:
+        """(by..., doc, cluster_id, sq_dist): nearest centre, ties to the lower id."""
+        return self._keep(self.eng.final_assignment(self.eng.D, *self.centres).drop("moved"), "nearest")
+
+    def squared_distances(self, labels: DataFrame) -> DataFrame:
+        """``labels`` (by..., doc, ...) with ``sq``, the squared distances to all centres, and ``xn``, |x|^2."""
+        return self._keep(self.eng._sq_columns(*self.centres).drop("_k").join(labels, self.eng.keys), "squared-distances")
+
     def distance_to(self, labels: DataFrame, label_col: str = "cluster_id") -> DataFrame:
         """(by..., doc, cluster_id, sq_dist) for the given label of each document."""
-        keys = [*self.eng.by, self.eng.doc]
-        s = self.eng._sq_columns(self.C, self.norms)
-        j = s.join(labels.select(*keys, F.col(label_col).alias("_label")), keys)
-        out = self.eng._save(j.select(*keys, F.col("_label").cast("int").alias("cluster_id"),
-                                      F.element_at("sq", F.col("_label").cast("int")).alias("sq_dist")),
-                             f"{self.eng.session_dir}/labelled")
-        self.eng.close()
-        return out
+        label = F.col("_label").cast("int")
+        j = self.eng._sq_columns(*self.centres).join(
+            labels.select(*self.eng.keys, F.col(label_col).alias("_label")), self.eng.keys)
+        return self._keep(j.select(*self.eng.keys, label.alias("cluster_id"), F.element_at("sq", label).alias("sq_dist")),
+                          "labelled")
 
     def all_distances(self) -> DataFrame:
-        out = self.eng._save(self.eng.distances(self.C, self.norms), f"{self.eng.session_dir}/distances")
-        self.eng.close()
-        return out
+        return self._keep(self.eng.distances(*self.centres), "distances")
 
 
 def label_nearest(features: DataFrame, documents: DataFrame, C: DataFrame, cn: Sequence[float], k: int,
@@ -567,95 +632,32 @@ def centroid_norms(C: DataFrame, k: int) -> tuple[list[float], int]:
 class SweepKMeans(LloydKMeans):
     """Seeded K-Means for several k at once over one shared feature table.
 
-    Run r owns centroid slots ``offsets[r] .. offsets[r] + ks[r] - 1`` of one
-    centroid array, so each document meets each of its terms once per pass
-    for all k together.  An assignment holds one label and one squared
-    distance per run.  Every run follows the rules of :class:`LloydKMeans`;
-    a run whose labels stopped changing keeps iterating harmlessly until
-    all runs have, and its pass count is taken at its own convergence.
+    Each document meets each of its terms once per pass for all k together.
+    A run leaves the loop when no document moves in it any more.
     ``seeds``: (run, cluster_id, doc) with run indexing ``ks``.
     """
 
-    def __init__(self, features: DataFrame, documents: DataFrame, seeds: DataFrame, ks: Sequence[int],
-                 max_iter: int, doc: str = "review_id", buckets: int | None = None):
-        for k in ks:
-            check_arguments(k, max_iter)
-        self.ks = list(ks)
-        self.offsets = [sum(self.ks[:r]) for r in range(len(self.ks))]
-        self.slot_run = [r for r, k in enumerate(self.ks) for _ in range(k)]
-        self.slot_local = [c + 1 for k in self.ks for c in range(k)]
-        super().__init__(features, documents, seeds, sum(self.ks), max_iter, doc=doc, buckets=buckets)
-
-    def initial_centroids(self) -> DataFrame:
-        seeded = self.X.join(self._seeds.select("run", "cluster_id", self.doc), self.doc)
-        slot = F.element_at(F.array(*[F.lit(o) for o in self.offsets]), F.col("run") + 1) + F.col("cluster_id") - 1
-        sums = seeded.withColumn("_slot", slot).groupBy("term").agg(
-            *[F.sum(F.when(F.col("_slot") == j, F.col("w"))).alias(f"s{j}") for j in range(self.k)])
-        return sums.select("term", F.array(*[F.coalesce(F.col(f"s{j}"), F.lit(0.0)) for j in range(self.k)]).alias("c"))
-
-    def assignment(self, C: DataFrame, norms, prev: DataFrame | None) -> DataFrame:
-        s = self._sq_columns(C, norms)
-        labels, dists = [], []
-        for r, (o, k) in enumerate(zip(self.offsets, self.ks)):
-            best = F.array_min(F.array(*[F.struct(F.col("sq")[o + c].alias("sq"), F.lit(c + 1).alias("cid"))
-                                         for c in range(k)]))
-            labels.append(best["cid"])
-            dists.append(best["sq"])
-        a = s.select(self.doc, F.array(*labels).alias("cl"), F.array(*dists).alias("sqs"))
-        if prev is None:
-            return a.withColumn("moved", F.array(*[F.lit(True)] * len(self.ks)))
-        p = prev.select(self.doc, F.col("cl").alias("_prev"))
-        moved = F.array(*[F.col("_prev").isNull() | (F.col("_prev")[r] != F.col("cl")[r])
-                          for r in range(len(self.ks))])
-        return a.join(p, self.doc, "left").select(self.doc, "cl", "sqs", moved.alias("moved"))
-
-    def _save_assignment(self, A: DataFrame, path: str, pass_no: int, stats_path: str | None):
-        R = len(self.ks)
-        exprs = ([F.sum(F.col("moved")[r].cast("long")).alias(f"m{r}") for r in range(R)]
-                 + [F.sum(F.col("sqs")[r]).alias(f"w{r}") for r in range(R)]
-                 + [F.sum((F.col("cl")[self.slot_run[j]] == self.slot_local[j]).cast("long")).alias(f"z{j}")
-                    for j in range(self.k)])
-        obs = Observation(f"sweep_{uuid.uuid4().hex[:8]}")
-        table = self._save_bucketed(A.observe(obs, *exprs), path)
-        m = obs.get
-        row = (pass_no, [int(m.get(f"m{r}") or 0) for r in range(R)], [float(m.get(f"w{r}") or 0.0) for r in range(R)],
-               [int(m.get(f"z{j}") or 0) for j in range(self.k)])
-        return table, None, row
-
-    def update(self, A: DataFrame, C_prev: DataFrame, stats, local=None, any_empty=None) -> DataFrame:
-        sizes = local[3]
-        member = self.X.join(A.select(self.doc, "cl"), self.doc)
-        sums = member.groupBy("term").agg(
-            *[F.sum(F.when(F.col("cl")[self.slot_run[j]] == self.slot_local[j], F.col("w"))).alias(f"s{j}")
-              for j in range(self.k)])
-        if any(z == 0 for z in sizes):
-            sums = sums.join(C_prev.select("term", F.col("c").alias("_old")), "term", "full")
-            old = [F.coalesce(F.col("_old")[j], F.lit(0.0)) for j in range(self.k)]
-        else:
-            old = [F.lit(0.0)] * self.k
-        c = F.array(*[F.coalesce(F.col(f"s{j}"), F.lit(0.0)) / F.lit(sizes[j]) if sizes[j] > 0 else old[j]
-                      for j in range(self.k)])
-        return sums.select("term", c.alias("c")).where(F.exists(F.col("c"), lambda v: v != 0))
-
     def run_sweep(self) -> DataFrame:
         """(k, wssse, passes, empty) for every k."""
         try:
             self.prepare()
-            C, norms = self._save_centroids(self.initial_centroids(), self._pass_dir("centroids", 0))
-            prev, conv, p = None, [None] * len(self.ks), 0
-            while p < self.max_iter and any(c is None for c in conv):
+            C, rows, figures = self._start(self.initial_centroids())
+            prev, live, p, found = self.D, list(range(len(self.ks))), 0, {}
+            while live and p < self.max_iter:
                 p += 1
-                A, _, row = self._save_assignment(self.assignment(C, norms, prev), self._pass_dir("assign", p), p, None)
-                C, norms = self._save_centroids(self.update(A, C, None, row), self._pass_dir("centroids", p))
-                conv = [c if c is not None else (p if row[1][r] == 0 else None) for r, c in enumerate(conv)]
-                prev = A
-            _, _, final = self._save_assignment(self.assignment(C, norms, prev), f"{self.state_dir}/final/assign",
-                                                p + 1, None)
-            out = []
-            for r, (o, k) in enumerate(zip(self.offsets, self.ks)):
-                empty = sum(1 for j in range(o, o + k) if final[3][j] == 0)
-                passes = conv[r] + 1 if conv[r] is not None else p + 1
-                out.append((k, final[2][r], passes, empty))
-            return self.spark.createDataFrame(out, "k int, wssse double, passes int, empty int")
+                prev, counts = self._save_assignment(self.assignment(prev, C, rows, figures, live))
+                recount = counts["any"] * RECOUNT_SHARE >= self.n_docs
+                C, rows, cn, step = self._save_centroids(self.update(prev, C, rows, counts, figures, recount, live), None)
+                figures, wssse = self._figures(counts, cn, step, p)
+                for r in [r for r in live if counts["moved"][r] == 0]:
+                    found[r] = (wssse[r], p + 1, [counts["sizes"][j] for j in self.runs[r]].count(0))
+                    live.remove(r)
+            if live:
+                last = self.assignment(prev, C, rows, {"cn": figures["cn"]}, live)
+                sums = last.agg(*[F.sum(F.col("up")[r] * F.col("up")[r]).alias(f"w{r}") for r in live],
+                                *[F.count_distinct(F.col("cl")[r]).alias(f"n{r}") for r in live]).first()
+                found |= {r: (sums[f"w{r}"], p + 1, self.ks[r] - sums[f"n{r}"]) for r in live}
+            return self.spark.createDataFrame([(k, *found[r]) for r, k in enumerate(self.ks)],
+                                              "k int, wssse double, passes int, empty int")
         finally:
             self.close()

@@ -114,6 +114,14 @@ def cluster_summary(assign: DataFrame, ranked_terms: DataFrame, k: int, by: Sequ
     return out.select(*cols, F.coalesce(F.col("terms"), F.array().cast("array<string>")).alias("terms"))
 
 
+def member_means(features: DataFrame, labels: DataFrame, doc: str = "review_id") -> DataFrame:
+    """``(cluster_id, term, weight)``: the mean of each cluster's members; features are ``(doc, term, weight)``."""
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (features.join(labels.select(doc, "cluster_id"), doc)
+            .groupBy("cluster_id", "term").agg(F.sum("weight").alias("_s")).join(F.broadcast(sizes), "cluster_id")
+            .select("cluster_id", "term", (F.col("_s") / F.col("_n")).alias("weight")))
+
+
 def cluster_members(assign: DataFrame, cluster_id: int, doc: str = "review_id") -> DataFrame:
     return assign.where(F.col("cluster_id") == cluster_id).select(doc, "sq_dist")
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclens.functions.hashing import DEFAULT_NUM_FEATURES
-from topiclens.operators import corpus, features, library, lloyd, metrics
+from topiclens.operators import bisecting, corpus, features, library, lloyd, metrics
 from topiclens.operators.corpus import ordered_ids
 from topiclens.plans.inputs import documents, with_tokens
 from topiclens.session import new_run_dir
@@ -119,13 +119,6 @@ def _check(mode: str, k: int, max_iter: int) -> None:
     lloyd.check_arguments(k, max_iter)
 
 
-def member_means(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """(cluster_id, term, weight): the mean of each cluster's members; later splits move some away from a leaf's centre."""
-    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("_n"))
-    return (rows.join(labels, "review_id").groupBy("cluster_id", "term").agg(F.sum("weight").alias("_s"))
-            .join(F.broadcast(sizes), "cluster_id").select("cluster_id", "term", (F.col("_s") / F.col("_n")).alias("weight")))
-
-
 def fit_and_label(hc: HashedCorpus, mode: str, k: int, max_iter: int, seed: int):
     """Fit the model and label every document: (model, centres, assignment)."""
     spark = hc.tokens.sparkSession
@@ -137,12 +130,12 @@ def fit_and_label(hc: HashedCorpus, mode: str, k: int, max_iter: int, seed: int)
         assign = lloyd.FixedCentres(hc.rows, docs, centres, n).nearest()
     else:
         labels = model.transform(hc.vectors).select("review_id", (F.col("prediction") + 1).alias("cluster_id"))
-        centres = member_means(hc.rows, labels)
+        centres = metrics.member_means(hc.rows, labels)
         assign = lloyd.FixedCentres(hc.rows, docs, centres, n).distance_to(labels)
     return model, centres, assign
 
 
-def library_report(hc: HashedCorpus, assign: DataFrame, k: int, mode: str,
+def library_report(tokens: DataFrame, assign: DataFrame, k: int, mode: str,
                    report_path: str | None = None, counted: DataFrame | None = None) -> DataFrame:
     """Per-cluster rows (cluster_id, size, error, wssse, terms); also writes the JSON report.
 
@@ -151,10 +144,10 @@ def library_report(hc: HashedCorpus, assign: DataFrame, k: int, mode: str,
     """
     total = assign.agg(F.coalesce(F.sum("sq_dist"), F.lit(0.0))).first()[0]
     members = assign if counted is None else assign.join(counted.select("review_id"), "review_id")
-    ranked = metrics.top_terms_by_frequency(hc.tokens, members, 10)
+    ranked = metrics.top_terms_by_frequency(tokens, members, 10)
     summary = (metrics.cluster_summary(members, ranked, k)
                .withColumn("wssse", F.lit(float(total))))
-    path = report_path or new_run_dir(hc.tokens.sparkSession, "report")
+    path = report_path or new_run_dir(tokens.sparkSession, "report")
     write_report(report_document(summary, ALGORITHMS[mode]), path)
     return summary
 
@@ -166,7 +159,7 @@ def run_library_report(spark: SparkSession, folder: str, mode: str, k: int, max_
     hc = hashed_corpus(spark, folder, num_features)
     _, _, assign = fit_and_label(hc, mode, k, max_iter, seed)
     counted = corpus.distinct_documents(hc.tokens) if distinct_only else None
-    return library_report(hc, assign, k, mode, report_path, counted)
+    return library_report(hc.tokens, assign, k, mode, report_path, counted)
 
 
 def kmeans_hashed_report_job(spark: SparkSession, folder: str, k: int = K, max_iter: int = MAX_ITER,
@@ -181,6 +174,20 @@ def bisecting_kmeans_hashed_report_job(spark: SparkSession, folder: str, k: int
     return run_library_report(spark, folder, "B", k, max_iter, seed, num_features, report_path)
 
 
+def bisecting_kmeans_sparse_job(spark: SparkSession, folder: str | DataFrame, k: int = K, max_iter: int = MAX_ITER,
+                                seed: int = SEED, num_features: int = DEFAULT_NUM_FEATURES,
+                                report_path: str | None = None) -> DataFrame:
+    """Bisecting K-Means report from seeded starting documents: the same reviews always give the same clusters."""
+    _check("B", k, max_iter)
+    tok = with_tokens(documents(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    docs, htf = tok.select("review_id"), features.hashed_tf(tok, num_features)
+    weights = features.hashed_tf_idf(htf, features.smoothed_idf(htf, tok.count()), num_features)
+    rows = weights.select("review_id", F.col("bucket").alias("term"), "weight").persist(StorageLevel.MEMORY_AND_DISK)
+    labels = bisecting.bisecting_kmeans(rows, docs, k, max_iter, seed)
+    assign = lloyd.FixedCentres(rows, docs, metrics.member_means(rows, labels), k).distance_to(labels)
+    return library_report(tok, assign, k, "B", report_path)
+
+
 def kmeans_hashed_distinct_documents_job(spark: SparkSession, folder: str, k: int = K, max_iter: int = MAX_ITER,
                                          seed: int = SEED, num_features: int = DEFAULT_NUM_FEATURES,
                                          report_path: str | None = None) -> DataFrame:
@@ -270,4 +277,4 @@ def sampled_kmeans_report_job(spark: SparkSession, folder: str, k: int = K, max_
     model = library.fit_kmeans(sample, k, max_iter, seed)
     centres, n = centres_by_bucket(hc, model)
     assign = lloyd.FixedCentres(hc.rows, hc.tokens.select("review_id"), centres, n).nearest()
-    return library_report(hc, assign, k, "K", report_path)
+    return library_report(hc.tokens, assign, k, "K", report_path)

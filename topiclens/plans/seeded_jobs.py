@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclens.operators import features as feat
-from topiclens.operators import lloyd, metrics
+from topiclens.operators import lloyd, metrics, silhouette
 from topiclens.plans.inputs import documents, with_tokens
 from topiclens.session import checkpoint_root, new_run_dir
 from topiclens.sources.report_io import report_document, write_report
@@ -29,6 +29,7 @@ class SeededRun:
     tokens: DataFrame
     docs: DataFrame
     k: int
+    features: DataFrame | None = None
 
 
 def seeded_inputs(spark: SparkSession, folder: str, k: int, seed: int, weighting: str = "tf_idf",
@@ -55,7 +56,7 @@ def seeded_kmeans(spark: SparkSession, folder: str, k: int = K, max_iter: int =
     docs, tok, x, seeds = seeded_inputs(spark, folder, k, seed, weighting)
     result = lloyd.lloyd_kmeans(x, tok.select("review_id"), seeds, k, max_iter,
                                 state_dir=state_dir, pass_budget=pass_budget)
-    return SeededRun(result, tok, docs, k)
+    return SeededRun(result, tok, docs, k, x)
 
 
 # --------------------------------------------------------------------- one pass
@@ -183,6 +184,12 @@ def cluster_outliers_job(spark: SparkSession, folder: str, n: int = 5, **kw) ->
     return metrics.ranked_members(a, n, nearest=False)
 
 
+def cluster_silhouette_job(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """How well the clusters are separated: the mean silhouette of each cluster and of all documents."""
+    run, a = _run_and_stats(spark, folder, **kw)
+    return silhouette.cluster_silhouette(run.features, a, run.k)
+
+
 # ---------------------------------------------------------------------- reports
 def seeded_report(run: SeededRun, report_path: str | None = None) -> DataFrame:
     """Per-cluster rows of the seeded report; also writes the JSON report."""
