@@ -245,8 +245,8 @@ def test_centroids_from_moved_documents_equal_a_full_count(spark):
         both = [{r["term"]: r["c"] for r in eng.update(prev, C, rows, counts, figures, full or p == 1).collect()}
                 for full in (True, False)]
         assert all(np.allclose(both[0].get(t, [0] * 4), c, atol=1e-12) for t, c in both[1].items())
-        C, rows, cn, step = eng._save_centroids(eng.update(prev, C, rows, counts, figures, p == 1), None)
-        figures, _ = eng._figures(counts, cn, step, p)
+        C, rows, norms = eng._save_centroids(eng.update(prev, C, rows, counts, figures, p == 1), None)
+        figures, _ = eng._figures(counts, norms)
     eng.close()
 
 

@@ -38,7 +38,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -53,6 +53,8 @@ DEFAULT_BROADCAST_LIMIT = 128 << 20
 ROUNDING = 1e-6
 #: Centroids are counted from all documents if at least one in so many moved.
 RECOUNT_SHARE = 3
+#: Most centroids of all groups together; the driver keeps a few numbers for each.
+MOST_CENTROIDS = 2_000_000
 _LOG_SCHEMA = "pass int, moved long, wssse double, sizes array<long>"
 
 
@@ -117,7 +119,11 @@ def _array(items: Iterable) -> str:
 
 def _farthest_other(shift: list[float], runs: list[range]) -> list[float]:
     """For each slot, how far the farthest-moving other centroid of its run moved."""
-    return [max([shift[i] for i in run if i != j], default=0.0) for run in runs for j in run]
+    found = []
+    for run in runs:
+        first, second = (sorted((shift[j] for j in run), reverse=True) + [0.0])[:2]
+        found += [second if shift[j] == first else first for j in run]
+    return found
 
 
 class LloydKMeans:
@@ -154,7 +160,7 @@ class LloydKMeans:
         self.nb = buckets or shuffle_partitions(self.spark)
         self.broadcast_limit = broadcast_limit
         self._features, self._documents, self._seeds, self._initial = features, documents, seeds, initial
-        self._log: list[tuple] = []  # (pass, moved, wssse, sizes) of a single run
+        self._log: list[tuple] = []  # (*by, pass, moved, wssse, sizes) of the first run of every group
         self.X = self.D = None
 
     # ------------------------------------------------------------------ storage
@@ -194,11 +200,15 @@ class LloydKMeans:
                     F.lit([0.0] * none).alias("lo")))
         totals = self.D.groupBy(*self.by).agg(F.count(F.lit(1)).alias("docs"),
                                               F.coalesce(F.sum("xn"), F.lit(0.0)).alias("total"))
-        if self.by:
-            self.groups = self._store(totals, bucketed=False)
-            self.n_groups, self.n_docs = self.groups.agg(F.count(F.lit(1)), F.coalesce(F.sum("docs"), F.lit(0))).first()
-        else:
-            self.n_groups, (self.n_docs, self.total) = 1, totals.first()
+        self.n_groups = totals.count() if self.by else 1
+        if self.n_groups * self.k > MOST_CENTROIDS:
+            raise ValueError(f"{self.n_groups} groups of {self.k} centroids are too many for one run; split them")
+        self.groups = self._by_group(totals.collect())
+        self.n_docs = sum(row["docs"] for row in self.groups.values())
+
+    def _by_group(self, rows: Iterable[Row]) -> dict[tuple, dict]:
+        """Rows by their group; a single corpus is the group ``()``."""
+        return {tuple(row[c] for c in self.by): row.asDict() for row in rows}
 
     def initial_centroids(self) -> DataFrame:
         """``(by..., term, c)`` with one weight per slot."""
@@ -209,18 +219,22 @@ class LloydKMeans:
         return centroid_table(self.X.withColumnRenamed("w", "weight").join(seeds, self.keys), self.k, self.by)
 
     # --------------------------------------------------- figures of every slot
-    def _attach(self, df: DataFrame, figures: dict | DataFrame) -> DataFrame:
+    def _attach(self, df: DataFrame, figures: dict[tuple, dict]) -> DataFrame:
         """Add per-slot figures as arrays: constants for one corpus, a joined table for groups."""
-        if isinstance(figures, dict):
-            return df.withColumns({name: F.expr(_array(values)) for name, values in figures.items()})
-        width = 8 * (len(figures.columns) * self.k + len(self.by))
-        return df.join(F.broadcast(figures) if self.n_groups * width <= self.broadcast_limit else figures, self.by)
-
-    def _save_centroids(self, C: DataFrame, path: str | None):
-        """Write ``(by..., term, c, step)`` and return ``(table, rows, cn, step)``.
-
-        ``cn`` is |c_j|^2 and ``step`` the squared distance to the previous centroid, per slot: lists
-        for one corpus, observed while writing, and ``(by..., cn, step)`` rows for groups.
+        if not self.by:
+            return df.withColumns({name: F.expr(_array(values)) for name, values in figures[()].items()})
+        names = list(next(iter(figures.values()), {"cn": []}))
+        kinds = [f"`{c}` {self.X.schema[c].dataType.simpleString()}" for c in self.by]
+        kinds += [f"{name} array<{'long' if name in ('sizes', 'changed', 'before') else 'double'}>" for name in names]
+        table = self.spark.createDataFrame([(*key, *[each[name] for name in names]) for key, each in figures.items()],
+                                           ", ".join(kinds))
+        small = self.n_groups * self.k * len(names) * 8 <= self.broadcast_limit
+        return df.join(F.broadcast(table) if small else table, self.by)
+
+    def _save_centroids(self, C: DataFrame, path: str | None) -> tuple[DataFrame, int, dict[tuple, dict]]:
+        """Write ``(by..., term, c, step)``; return the table, its number of rows and the norms of every group.
+
+        ``cn`` is |c_j|^2 and ``step`` the squared distance to the previous centroid, per slot.
         """
         if "step" not in C.columns:
             C = C.withColumn("step", F.expr(_array([0.0] * self.k)))
@@ -230,21 +244,15 @@ class LloydKMeans:
         C = C.observe(seen, F.count(F.lit(1)).alias("rows"), *([] if self.by else sums))
         C = C if self.by else C.drop("step")
         table = self._save(C, path) if path else self._store(C, bucketed=False)
-        rows = int(seen.get.get("rows") or 0)
-        if not self.by:
-            zeros = [0.0] * self.k
-            return table, rows, list(seen.get.get("cn") or zeros), list(seen.get.get("step") or zeros)
-        return table, rows, table.groupBy(*self.by).agg(*sums), None
+        norms = self._by_group(table.groupBy(*self.by).agg(*sums).collect()) if self.by else {(): seen.get}
+        zeros = {"cn": [0.0] * self.k, "step": [0.0] * self.k}
+        return table, int(seen.get.get("rows") or 0), {key: {name: norms.get(key, zeros).get(name) or zeros[name]
+                                                             for name in zeros} for key in self.groups}
 
-    def _start(self, C: DataFrame, path: str | None = None):
+    def _start(self, C: DataFrame, path: str | None = None) -> tuple[DataFrame, int, dict[tuple, dict]]:
         """Write the first centroids; all documents have to be compared with them."""
-        table, rows, cn, _ = self._save_centroids(C, path)
-        if not self.by:
-            return table, rows, {"cn": cn, "sizes": [0] * self.k}
-        zeros = F.lit([0.0] * self.k)
-        figures = self.groups.join(cn.drop("step"), self.by, "left").select(
-            *self.by, F.coalesce("cn", zeros).alias("cn"), F.lit([0] * self.k).cast("array<long>").alias("sizes"))
-        return table, rows, self._store(figures, bucketed=False)
+        table, rows, norms = self._save_centroids(C, path)
+        return table, rows, {key: {"cn": each["cn"], "sizes": [0] * self.k} for key, each in norms.items()}
 
     # ------------------------------------------------------------------ a pass
     def _dots(self, C: DataFrame, rows: int, docs: DataFrame | None = None, slots: Sequence[int] | None = None) -> DataFrame:
@@ -303,7 +311,7 @@ class LloydKMeans:
         """
         live = range(len(self.runs)) if live is None else live
         slots = [j for r in live for j in self.runs[r]]
-        if "shift" in (figures if isinstance(figures, dict) else figures.columns):
+        if all("shift" in each for each in figures.values()):
             a = self._bounds(prev, figures, live)
             dots = self._dots(C, rows, a.where("far"), slots)
         else:
@@ -329,14 +337,14 @@ class LloydKMeans:
                 F.expr(_array(f"count_if(cl[{r}] = {i})" for r, i in slots)).alias("sizes"),
                 F.expr(_array(f"count_if((cl[{r}] = {i}) != (was[{r}] = {i}))" for r, i in slots)).alias("changed")]
 
-    def _save_assignment(self, A: DataFrame, path: str | None = None):
-        """Write an assignment; return it with its counts, a dict for one corpus and a table for groups."""
+    def _save_assignment(self, A: DataFrame, path: str | None = None) -> tuple[DataFrame, dict[tuple, dict]]:
+        """Write an assignment; return it with the counts of every group."""
         if self.by:
             table = self._store(A, path)
-            return table, self._store(table.groupBy(*self.by).agg(*self._counts()), bucketed=False)
+            return table, self._by_group(table.groupBy(*self.by).agg(*self._counts()).collect())
         seen = Observation(f"moves_{uuid.uuid4().hex[:8]}")
         table = self._store(A.observe(seen, *self._counts()), path)
-        return table, dict(seen.get)
+        return table, {(): seen.get}
 
     def update(self, A: DataFrame, C_prev: DataFrame, rows: int, counts, before, recount: bool,
                live: Sequence[int] | None = None) -> DataFrame:
@@ -360,38 +368,27 @@ class LloydKMeans:
             few = rows * (self.k * 8 + _ROW_OVERHEAD) <= self.broadcast_limit
             both = old.join(F.broadcast(sums) if few else sums, [*self.by, "term"], "left")
             mean, kept = "(d + old[j] * before[j])", "sizes[j] = 0 OR changed[j] = 0"
-        if self.by:
-            figures = counts.select(*self.by, "sizes", "changed").join(
-                before.select(*self.by, F.col("sizes").alias("before")), self.by)
-        else:
-            figures = {"sizes": counts["sizes"], "changed": counts["changed"], "before": before["sizes"]}
+        figures = {key: {"sizes": each["sizes"], "changed": each["changed"], "before": before[key]["sizes"]}
+                   for key, each in counts.items()}
         zeros = F.expr(f"array_repeat(0D, {self.k})")
         return (self._attach(both.withColumns({"s": F.coalesce("s", zeros), "old": F.coalesce("old", zeros)}), figures)
                 .withColumn("c", F.expr(f"transform(s, (d, j) -> if({kept}, old[j], {mean} / sizes[j]))"))
                 .select(*self.by, "term", "c", F.expr("zip_with(c, old, (a, b) -> (a - b) * (a - b))").alias("step")))
 
-    def _figures(self, counts, cn, step, pass_no: int):
-        """What the next pass needs to know of each slot, and the pass's squared error per run.
+    def _figures(self, counts: dict, norms: dict) -> tuple[dict[tuple, dict], dict[tuple, list[float]]]:
+        """What the next pass needs to know of each slot, and the pass's squared error of every run.
 
         The members' squared distance to the centroid before the update is that
         to their mean plus the step between the two, once per member.
         """
-        if not self.by:
+        figures, wssse = {}, {}
+        for key, each in norms.items():
+            sizes, cn, step = counts[key]["sizes"], each["cn"], each["step"]
             shift = [s ** 0.5 for s in step]
-            wssse = [max(0.0, self.total - sum(counts["sizes"][j] * (cn[j] - step[j]) for j in run)) for run in self.runs]
-            return {"cn": cn, "sizes": counts["sizes"], "shift": shift, "others": _farthest_other(shift, self.runs)}, wssse
-        zeros = F.lit([0.0] * self.k)
-        joined = (counts.join(self.groups, self.by).join(cn, self.by, "left")
-                  .withColumns({"cn": F.coalesce("cn", zeros), "step": F.coalesce("step", zeros)})
-                  .withColumn("shift", F.transform("step", F.sqrt)))
-        parts = F.zip_with("sizes", F.zip_with("cn", "step", lambda a, b: a - b), lambda n, v: n * v)
-        others = F.transform("shift", lambda v, i: F.coalesce(
-            F.array_max(F.filter("shift", lambda w, j: j != i)), F.lit(0.0)))
-        table = self._save(joined.select(
-            *self.by, F.lit(pass_no).alias("pass"), F.col("moved")[0].alias("moved"),
-            F.greatest(F.lit(0.0), F.col("total") - F.aggregate(parts, F.lit(0.0), lambda a, b: a + b)).alias("wssse"),
-            "sizes", "cn", "shift", others.alias("others")), f"{self.session_dir}/figures/pass={pass_no:04d}")
-        return table.select(*self.by, "cn", "sizes", "shift", "others"), None
+            figures[key] = {"cn": cn, "sizes": sizes, "shift": shift, "others": _farthest_other(shift, self.runs)}
+            wssse[key] = [max(0.0, self.groups[key]["total"] - sum(sizes[j] * (cn[j] - step[j]) for j in run))
+                          for run in self.runs]
+        return figures, wssse
 
     def final_assignment(self, prev: DataFrame, C: DataFrame, rows: int, figures) -> DataFrame:
         """(by..., doc, cluster_id, sq_dist, moved) of a single run, all distances computed."""
@@ -417,11 +414,11 @@ class LloydKMeans:
         self._log = [tuple(row)[:-1] for row in rows]
         return bool(rows) and rows[-1]["converged"]
 
-    def _mark(self, row: tuple, converged: bool) -> None:
+    def _mark(self, rows: list[tuple], converged: bool) -> None:
         """Log a completed pass, after its centroids are written."""
-        self._log.append(row)
+        self._log += rows
         if self.resumable:
-            (self.spark.createDataFrame([(*row, converged)], _LOG_SCHEMA + ", converged boolean")
+            (self.spark.createDataFrame([(*row, converged) for row in rows], _LOG_SCHEMA + ", converged boolean")
              .write.mode("append").parquet(f"{self.state_dir}/progress"))
 
     # ---------------------------------------------------------------------- run
@@ -432,9 +429,6 @@ class LloydKMeans:
         finally:
             self.close()
 
-    def _moved(self, counts) -> int:
-        return counts["any"] if isinstance(counts, dict) else counts.agg(F.coalesce(F.sum("any"), F.lit(0))).first()[0]
-
     def _run(self, pass_budget: int | None) -> LloydResult:
         if self.X is None:
             self.prepare()
@@ -443,7 +437,7 @@ class LloydKMeans:
         if p:
             C = self.spark.read.parquet(self._pass_dir("centroids", p))
             cn, rows = centroid_norms(C, self.k)
-            figures = {"cn": cn, "sizes": self._log[-1][3]}
+            figures = {(): {"cn": cn, "sizes": self._log[-1][3]}}
             prev = self._store(self.spark.read.parquet(self._pass_dir("assign", p)))
         else:
             C, rows, figures = self._start(self.initial_centroids())
@@ -451,19 +445,19 @@ class LloydKMeans:
         budget = pass_budget if pass_budget is not None else self.max_iter
         while not converged and p < self.max_iter:
             if budget <= 0:
-                return LloydResult(None, None, self._trace(), None, False, self.state_dir)
+                trace = self.spark.createDataFrame(self._log, self._log_schema()).drop("sizes")
+                return LloydResult(None, None, trace, None, False, self.state_dir)
             p, budget = p + 1, budget - 1
             A, counts = self._save_assignment(self.assignment(prev, C, rows, figures), self._pass_dir("assign", p))
-            moved = self._moved(counts)
+            moved = sum(each["any"] for each in counts.values())
             converged = moved == 0
             last = converged or p == self.max_iter
             # The last centroids are counted afresh, free of the rounding that signed differences leave.
             update = self.update(A, C, rows, counts, figures, recount=last or moved * RECOUNT_SHARE >= self.n_docs)
             path = self._pass_dir("centroids", p) or (f"{self.session_dir}/centroids" if last else None)
-            C, rows, cn, step = self._save_centroids(update, path)
-            figures, wssse = self._figures(counts, cn, step, p)
-            if not self.by:
-                self._mark((p, counts["moved"][0], wssse[0], counts["sizes"]), converged)
+            C, rows, norms = self._save_centroids(update, path)
+            figures, wssse = self._figures(counts, norms)
+            self._mark([(*key, p, each["moved"][0], wssse[key][0], each["sizes"]) for key, each in counts.items()], converged)
             prev = A
         return self._finish(p, self.final_assignment(prev, C, rows, figures), C)
 
@@ -475,37 +469,26 @@ class LloydKMeans:
         path = f"{self.session_dir}/assignment"
         if self.by:
             saved = self._save(final, path)
-            self._save(saved.groupBy(*self.by).agg(F.lit(passes + 1).alias("pass"), *exprs),
-                       f"{self.session_dir}/figures/pass={passes + 1:04d}")
-            runs = self._group_runs(passes)
+            last = self._by_group(saved.groupBy(*self.by).agg(*exprs).collect())
         else:
             seen = Observation(f"final_{uuid.uuid4().hex[:8]}")
             saved = self._save(final.observe(seen, *exprs), path)
-            self._log.append((passes + 1, seen.get["moved"], seen.get["wssse"], list(seen.get["sizes"])))
-            still = [row[0] for row in self._log[:-1] if row[1] == 0]
-            runs = self.spark.createDataFrame(
-                [(still[0] + 1 if still else passes + 1, bool(still), self._log[-1][3].count(0))],
-                "passes int, converged boolean, empty int")
-        centroids = (C.select(*self.by, "term", F.posexplode("c").alias("pos", "weight")).where(F.col("weight") != 0)
-                     .select(*self.by, (F.col("pos") + 1).cast("int").alias("cluster_id"), "term", "weight"))
-        return LloydResult(saved.drop("moved"), centroids, self._trace(passes + 1), runs, True, self.state_dir)
-
-    def _trace(self, passes: int = 0) -> DataFrame:
-        if not self.by:
-            return self.spark.createDataFrame(self._log, _LOG_SCHEMA).drop("sizes")
-        return self._group_figures(range(1, passes + 1)).drop("sizes")
-
-    def _group_figures(self, passes: Iterable[int]) -> DataFrame:
-        return (self.spark.read.parquet(*[f"{self.session_dir}/figures/pass={p:04d}" for p in passes])
-                .select(*self.by, "pass", "moved", "wssse", "sizes"))
-
-    def _group_runs(self, passes: int) -> DataFrame:
-        still = (self._group_figures(range(1, passes + 1)).where("moved = 0")
-                 .groupBy(*self.by).agg(F.min("pass").alias("_still")))
+            last = {(): seen.get}
+        self._log += [(*key, passes + 1, each["moved"], each["wssse"], each["sizes"]) for key, each in last.items()]
+        log = self.spark.createDataFrame(self._log, self._log_schema())
+        still = (log.where((F.col("moved") == 0) & (F.col("pass") <= passes)).groupBy(*self.by)
+                 .agg(F.min("pass").alias("_still")))
+        final_pass = log.where(F.col("pass") == passes + 1)
         empty = F.size(F.filter(F.slice("sizes", F.lit(1), self.k_col), lambda n: n == 0))
-        return self._group_figures([passes + 1]).join(still, self.by, "left").select(
+        runs = (final_pass.join(still, self.by, "left") if self.by else final_pass.join(still, how="left")).select(
             *self.by, F.coalesce(F.col("_still") + 1, F.col("pass")).alias("passes"),
             F.col("_still").isNotNull().alias("converged"), empty.alias("empty"))
+        centroids = (C.select(*self.by, "term", F.posexplode("c").alias("pos", "weight")).where(F.col("weight") != 0)
+                     .select(*self.by, (F.col("pos") + 1).cast("int").alias("cluster_id"), "term", "weight"))
+        return LloydResult(saved.drop("moved"), centroids, log.drop("sizes"), runs, True, self.state_dir)
+
+    def _log_schema(self) -> str:
+        return ", ".join([f"`{c}` {self.X.schema[c].dataType.simpleString()}" for c in self.by] + [_LOG_SCHEMA])
 
 
 def lloyd_kmeans(features: DataFrame, documents: DataFrame, seeds: DataFrame | None, k: int, max_iter: int,
@@ -646,14 +629,14 @@ class SweepKMeans(LloydKMeans):
             while live and p < self.max_iter:
                 p += 1
                 prev, counts = self._save_assignment(self.assignment(prev, C, rows, figures, live))
-                recount = counts["any"] * RECOUNT_SHARE >= self.n_docs
-                C, rows, cn, step = self._save_centroids(self.update(prev, C, rows, counts, figures, recount, live), None)
-                figures, wssse = self._figures(counts, cn, step, p)
-                for r in [r for r in live if counts["moved"][r] == 0]:
-                    found[r] = (wssse[r], p + 1, [counts["sizes"][j] for j in self.runs[r]].count(0))
+                recount = counts[()]["any"] * RECOUNT_SHARE >= self.n_docs
+                C, rows, norms = self._save_centroids(self.update(prev, C, rows, counts, figures, recount, live), None)
+                figures, wssse = self._figures(counts, norms)
+                for r in [r for r in live if counts[()]["moved"][r] == 0]:
+                    found[r] = (wssse[()][r], p + 1, [counts[()]["sizes"][j] for j in self.runs[r]].count(0))
                     live.remove(r)
             if live:
-                last = self.assignment(prev, C, rows, {"cn": figures["cn"]}, live)
+                last = self.assignment(prev, C, rows, {(): {"cn": figures[()]["cn"]}}, live)
                 sums = last.agg(*[F.sum(F.col("up")[r] * F.col("up")[r]).alias(f"w{r}") for r in live],
                                 *[F.count_distinct(F.col("cl")[r]).alias(f"n{r}") for r in live]).first()
                 found |= {r: (sums[f"w{r}"], p + 1, self.ks[r] - sums[f"n{r}"]) for r in live}

@@ -122,6 +122,20 @@ def member_means(features: DataFrame, labels: DataFrame, doc: str = "review_id")
             .select("cluster_id", "term", (F.col("_s") / F.col("_n")).alias("weight")))
 
 
+def errors_to_mean(features: DataFrame, labels: DataFrame, doc: str = "review_id") -> DataFrame:
+    """``(cluster_id, error)``: the members' summed squared distance to their mean, free of cancellation.
+
+    Members that lack a term are at distance 0 from 0; the others vary around their own average.
+    """
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("_n"))
+    have = F.count(F.lit(1))
+    terms = (features.join(labels.select(doc, "cluster_id"), doc).groupBy("cluster_id", "term")
+             .agg(have.alias("_have"), (F.var_pop("weight") * have).alias("_within"), F.avg("weight").alias("_avg"))
+             .join(F.broadcast(sizes), "cluster_id"))
+    lacking = F.col("_avg") * F.col("_avg") * F.col("_have") * (F.col("_n") - F.col("_have")) / F.col("_n")
+    return terms.groupBy("cluster_id").agg(F.sum(F.col("_within") + lacking).alias("error"))
+
+
 def cluster_members(assign: DataFrame, cluster_id: int, doc: str = "review_id") -> DataFrame:
     return assign.where(F.col("cluster_id") == cluster_id).select(doc, "sq_dist")
 

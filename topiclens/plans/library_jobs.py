@@ -184,7 +184,10 @@ def bisecting_kmeans_sparse_job(spark: SparkSession, folder: str | DataFrame, k:
     weights = features.hashed_tf_idf(htf, features.smoothed_idf(htf, tok.count()), num_features)
     rows = weights.select("review_id", F.col("bucket").alias("term"), "weight").persist(StorageLevel.MEMORY_AND_DISK)
     labels = bisecting.bisecting_kmeans(rows, docs, k, max_iter, seed)
-    assign = lloyd.FixedCentres(rows, docs, metrics.member_means(rows, labels), k).distance_to(labels)
+    # The report sums an error per document; each cluster's whole error stands with its first.
+    first = labels.groupBy("cluster_id").agg(F.min("review_id").alias("review_id"))
+    errors = metrics.errors_to_mean(rows, labels).join(first, "cluster_id").select("review_id", F.col("error").alias("sq_dist"))
+    assign = labels.join(errors, "review_id", "left").fillna(0.0, ["sq_dist"])
     return library_report(tok, assign, k, "B", report_path)
 
 
