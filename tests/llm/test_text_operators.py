@@ -273,3 +273,19 @@ def test_licenses_and_versions_are_told_apart(spark):
     docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(notices)], "doc_id long, text string")
     got = license_scan.scan_licenses(docs).collect()
     assert sorted((r["doc_id"], r["license"]) for r in got) == [(i, name) for i, (name, _) in enumerate(notices)]
+
+
+def test_token_ids_of_letters_from_many_alphabets():
+    from tokenizers import Tokenizer
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    rng = np.random.default_rng(21)
+    letters = [chr(i) for i in (*range(0x20, 0x250), *range(0x250, 0x2B0, 7), 0x2C65, 0x1E9E)] + list("   aeinrst")
+    texts = ["".join(rng.choice(letters, rng.integers(1, 40))) for _ in range(3000)] + ["Əli Bakıda yaşayır", "İSTANBUL ɓ Ɓ"]
+    want = [e.ids for e in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in packing.WordEncoder(definition).encode(texts)] == want
+
+
+def test_corpus_without_languages_stays_whole(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert sorted(map(tuple, language_id.keep_identified(docs).collect())) == sorted(map(tuple, docs.collect()))

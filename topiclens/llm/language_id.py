@@ -177,7 +177,7 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
     """``(lang, left_out, gram, n)``: how often each packed n-gram occurs in a language's texts, left out or not."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, most=8_000_000):
+            for part in slices(batch):
                 kinds = list(zip(part.column("lang").to_pylist(), part.column("left_out").to_pylist()))
                 for kind in set(kinds):
                     grams, _ = grams_of(part.column("text").filter(pa.array([k == kind for k in kinds])))
@@ -313,6 +313,9 @@ def predicted_languages(docs: DataFrame) -> DataFrame:
 def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
     """The documents whose language is recognised with at least ``least_score``; columns are unchanged.
 
-    Without a labelled row there is nothing to recognise, and no document stays.
+    Without a labelled row no language can be told from another, and every document stays.
     """
-    return identify(docs, train(docs), prefix="_").where(F.col("_score") >= least_score).select(*docs.columns)
+    models = train(docs)
+    if models is None:
+        return docs
+    return identify(docs, models, prefix="_").where(F.col("_score") >= least_score).select(*docs.columns)

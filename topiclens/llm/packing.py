@@ -73,8 +73,9 @@ class WordEncoder:
         """The ids of each text."""
         if len(self.places) > self.most_words:
             self.forget()
-        whole = {i: self.whole(t) for i, t in enumerate(texts) if _WHOLE.search(t)}
-        split = [[] if i in whole else _WORDS.findall(t.lower()) for i, t in enumerate(texts)]
+        small = [t.lower() for t in texts]  # some capitals below U+0250 have small letters above
+        whole = {i: self.whole(t) for i, t in enumerate(texts) if _WHOLE.search(small[i])}
+        split = [[] if i in whole else _WORDS.findall(t) for i, t in enumerate(small)]
         words = [w for ws in split for w in ws]
         new = list(set(words) - self.places.keys())
         if new:
