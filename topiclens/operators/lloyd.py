@@ -77,7 +77,7 @@ class LloydResult:
     state_dir: str
 
 
-def seed_documents(docs: DataFrame, k: int, seed: int = DEFAULT_SEED, by: Sequence[str] = (),
+def seed_documents(docs: DataFrame, k: int, seed: int | Column = DEFAULT_SEED, by: Sequence[str] = (),
                    doc: str = "review_id", text: str = "text") -> DataFrame:
     """``(by..., cluster_id, doc)``: the k starting documents per group.
 
@@ -87,7 +87,7 @@ def seed_documents(docs: DataFrame, k: int, seed: int = DEFAULT_SEED, by: Sequen
     are shuffled, and the per-group top-k is limited before the exchange.
     """
     t = newline_to_space(text)
-    h = F.md5(F.concat(F.lit(f"{seed}:"), t))
+    h = F.md5(F.concat(F.lit(seed).cast("string"), F.lit(":"), t))
     cands = (docs.where(F.col(text).isNotNull()).select(*by, h.alias("_h"), F.col(doc))
              .groupBy(*by, "_h").agg(F.min(doc).alias(doc)))
     w = Window.partitionBy(*by).orderBy("_h") if by else Window.orderBy("_h")
@@ -620,23 +620,30 @@ class SweepKMeans(LloydKMeans):
     ``seeds``: (run, cluster_id, doc) with run indexing ``ks``.
     """
 
+    def _iterate(self) -> tuple[DataFrame, dict[int, tuple], int]:
+        """All passes: the final (doc, cl, up) of every run, what settled runs came to, and the number of passes."""
+        self.prepare()
+        C, rows, figures = self._start(self.initial_centroids())
+        prev, live, p, settled = self.D, list(range(len(self.ks))), 0, {}
+        while live and p < self.max_iter:
+            p += 1
+            prev, counts = self._save_assignment(self.assignment(prev, C, rows, figures, live))
+            recount = counts[()]["any"] * RECOUNT_SHARE >= self.n_docs
+            C, rows, norms = self._save_centroids(self.update(prev, C, rows, counts, figures, recount, live), None)
+            figures, wssse = self._figures(counts, norms)
+            for r in [r for r in live if counts[()]["moved"][r] == 0]:
+                settled[r] = (wssse[()][r], p + 1, [counts[()]["sizes"][j] for j in self.runs[r]].count(0))
+                live.remove(r)
+        if live:
+            prev = self.assignment(prev, C, rows, {(): {"cn": figures[()]["cn"]}}, live)
+        return prev, settled, p
+
     def run_sweep(self) -> DataFrame:
         """(k, wssse, passes, empty) for every k."""
         try:
-            self.prepare()
-            C, rows, figures = self._start(self.initial_centroids())
-            prev, live, p, found = self.D, list(range(len(self.ks))), 0, {}
-            while live and p < self.max_iter:
-                p += 1
-                prev, counts = self._save_assignment(self.assignment(prev, C, rows, figures, live))
-                recount = counts[()]["any"] * RECOUNT_SHARE >= self.n_docs
-                C, rows, norms = self._save_centroids(self.update(prev, C, rows, counts, figures, recount, live), None)
-                figures, wssse = self._figures(counts, norms)
-                for r in [r for r in live if counts[()]["moved"][r] == 0]:
-                    found[r] = (wssse[()][r], p + 1, [counts[()]["sizes"][j] for j in self.runs[r]].count(0))
-                    live.remove(r)
+            last, found, p = self._iterate()
+            live = [r for r in range(len(self.ks)) if r not in found]
             if live:
-                last = self.assignment(prev, C, rows, {(): {"cn": figures[()]["cn"]}}, live)
                 sums = last.agg(*[F.sum(F.col("up")[r] * F.col("up")[r]).alias(f"w{r}") for r in live],
                                 *[F.count_distinct(F.col("cl")[r]).alias(f"n{r}") for r in live]).first()
                 found |= {r: (sums[f"w{r}"], p + 1, self.ks[r] - sums[f"n{r}"]) for r in live}
@@ -644,3 +651,10 @@ class SweepKMeans(LloydKMeans):
                                               "k int, wssse double, passes int, empty int")
         finally:
             self.close()
+
+    def run_labels(self) -> DataFrame:
+        """(doc, labels): each document's final cluster in every run."""
+        try:
+            return self._save(self._iterate()[0].select(self.doc, F.col("cl").alias("labels")), f"{self.session_dir}/labels")
+        finally:
+            self.close()

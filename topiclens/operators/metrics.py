@@ -136,6 +136,24 @@ def errors_to_mean(features: DataFrame, labels: DataFrame, doc: str = "review_id
     return terms.groupBy("cluster_id").agg(F.sum(F.col("_within") + lacking).alias("error"))
 
 
+def cluster_stability(labels: DataFrame, k: int) -> DataFrame:
+    """``(cluster_id, size, stability, lowest)``: how well each cluster of the first run comes back in the others.
+
+    ``labels`` is ``(labels)``, every document's cluster in each run.  Two clusters overlap by the share of
+    their documents that both hold; a cluster's match in a run is its greatest overlap.  ``stability`` is the
+    mean match and ``lowest`` the smallest, null for empty clusters.
+    """
+    pairs = (labels.select(F.col("labels")[0].alias("cluster_id"), F.posexplode("labels").alias("run", "other"))
+             .groupBy("cluster_id", "run", "other").agg(F.count(F.lit(1)).alias("both")))  # at most runs x k x k rows
+    size = F.sum("both").over(Window.partitionBy("run", "cluster_id"))
+    other_size = F.sum("both").over(Window.partitionBy("run", "other"))
+    matches = (pairs.select("cluster_id", "run", size.alias("size"), (F.col("both") / (size + other_size - F.col("both"))).alias("share"))
+               .groupBy("cluster_id", "run", "size").agg(F.max("share").alias("match")).where("run > 0"))
+    found = matches.groupBy("cluster_id", "size").agg(F.avg("match").alias("stability"), F.min("match").alias("lowest"))
+    return (cluster_ids(labels, k).join(found, "cluster_id", "left")
+            .select("cluster_id", F.coalesce("size", F.lit(0)).alias("size"), "stability", "lowest"))
+
+
 def cluster_members(assign: DataFrame, cluster_id: int, doc: str = "review_id") -> DataFrame:
     return assign.where(F.col("cluster_id") == cluster_id).select(doc, "sq_dist")
 

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import uuid
-
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from topiclens.functions.cleaning import cleaned
 from topiclens.functions.text import newline_to_space
 from topiclens.functions.time import utc_month
 from topiclens.operators import corpus
 from topiclens.plans.inputs import documents, review_tokens, reviews, with_tokens
-from topiclens.session import checkpoint_root
+from topiclens.session import checkpoint_root, new_run_dir
 from topiclens.sources.edits import apply_review_edits, read_merged, write_merged
 from topiclens.sources.exports import read_export_lines
 from topiclens.sources.reviews import load_reviews_corpus, write_corpus
@@ -44,6 +44,18 @@ def read_export_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_export_lines(read_table(spark, folder, "review_exports"))
 
 
+def prepare_clustering_input_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """``(review_id, text)``: every review's cleaned text, also written as text files, one review per line.
+
+    The files go to the new folder ``output``; their lines are exactly the returned texts.
+    """
+    path = output or new_run_dir(spark, "clustering-input")
+    checkpoint_root(spark)
+    texts = documents(spark, folder).select("review_id", cleaned("text").alias("text")).checkpoint()
+    texts.select("text").write.text(path)
+    return texts
+
+
 def apply_review_edits_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Current text of every live review after the edit feed is merged.
 

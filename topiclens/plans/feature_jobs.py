@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topiclens.functions.hashing import DEFAULT_NUM_FEATURES
-from topiclens.functions.text import tokens
-from topiclens.operators import corpus, features
-from topiclens.plans.corpus_jobs import apply_review_edits_job
+from topiclens.operators import corpus, features, term_statistics
 from topiclens.plans.inputs import review_tokens
+from topiclens.session import new_run_dir
+from topiclens.sources.tables import read_table
 
 
 def count_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,8 @@ def hash_collisions_job(spark: SparkSession, folder: str, num_features: int = DE
     return features.hash_collisions(tok.select(F.explode("tokens").alias("term")), num_features)
 
 
-def tf_idf_after_edits_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Unsmoothed TF-IDF over the current texts once edits and deletions are merged."""
-    merged = apply_review_edits_job(spark, folder)
-    return features.tf_idf(merged.select("review_id", tokens("text").alias("tokens")))
+def tf_idf_after_edits_job(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Unsmoothed TF-IDF over the current texts, from saved statistics of the reviews as first posted and their edits."""
+    path = path or new_run_dir(spark, "term-statistics")
+    term_statistics.save_term_statistics(review_tokens(spark, folder), path)
+    return term_statistics.tf_idf_after_edits(read_table(spark, folder, "review_edits"), path)
