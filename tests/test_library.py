@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from topiclens.operators import metrics
 from topiclens.plans import library_jobs
 
 
@@ -48,8 +49,7 @@ def test_unknown_mode_and_bad_arguments_are_rejected(spark, data_dir):
 
 
 def test_bisecting_leaf_centres_are_the_means_of_their_members(spark):
-    from topiclens.plans import library_jobs
     rows = spark.createDataFrame([(1, 0, 2.0), (1, 1, 4.0), (2, 0, 6.0), (3, 1, 5.0)], "review_id long, term int, weight double")
     labels = spark.createDataFrame([(1, 1), (2, 1), (3, 2)], "review_id long, cluster_id int")
-    got = {(r["cluster_id"], r["term"]): r["weight"] for r in library_jobs.member_means(rows, labels).collect()}
+    got = {(r["cluster_id"], r["term"]): r["weight"] for r in metrics.member_means(rows, labels).collect()}
     assert got == {(1, 0): 4.0, (1, 1): 2.0, (2, 1): 5.0}
