@@ -613,40 +613,53 @@ def centroid_norms(C: DataFrame, k: int) -> tuple[list[float], int]:
 
 
 class SweepKMeans(LloydKMeans):
-    """Seeded K-Means for several k at once over one shared feature table.
+    """Seeded K-Means for several runs at once over one shared feature table.
 
-    Each document meets each of its terms once per pass for all k together.
-    A run leaves the loop when no document moves in it any more.
-    ``seeds``: (run, cluster_id, doc) with run indexing ``ks``.
+    Each document meets each of its terms once per pass for all runs together.
+    A run leaves the loop when no document moves in it any more, or after its own
+    ``max_iter`` passes.  ``seeds``: (run, cluster_id, doc) with run indexing ``ks``.
     """
 
-    def _iterate(self) -> tuple[DataFrame, dict[int, tuple], int]:
-        """All passes: the final (doc, cl, up) of every run, what settled runs came to, and the number of passes."""
+    def __init__(self, features: DataFrame, documents: DataFrame, seeds: DataFrame, ks: Sequence[int],
+                 max_iter: int | Sequence[int], **options):
+        self.limits = [max_iter] * len(ks) if isinstance(max_iter, int) else list(max_iter)
+        for k, limit in zip(ks, self.limits, strict=True):
+            check_arguments(k, limit)
+        super().__init__(features, documents, seeds, ks, max(self.limits), **options)
+
+    def _passes(self) -> tuple[DataFrame, tuple, dict, dict[int, tuple]]:
+        """The last (doc, cl, up), the centroids with their figures, all counts, and what settled runs came to."""
         self.prepare()
         C, rows, figures = self._start(self.initial_centroids())
         prev, live, p, settled = self.D, list(range(len(self.ks))), 0, {}
-        while live and p < self.max_iter:
+        while live:
             p += 1
             prev, counts = self._save_assignment(self.assignment(prev, C, rows, figures, live))
             recount = counts[()]["any"] * RECOUNT_SHARE >= self.n_docs
             C, rows, norms = self._save_centroids(self.update(prev, C, rows, counts, figures, recount, live), None)
             figures, wssse = self._figures(counts, norms)
-            for r in [r for r in live if counts[()]["moved"][r] == 0]:
-                settled[r] = (wssse[()][r], p + 1, [counts[()]["sizes"][j] for j in self.runs[r]].count(0))
-                live.remove(r)
-        if live:
-            prev = self.assignment(prev, C, rows, {(): {"cn": figures[()]["cn"]}}, live)
-        return prev, settled, p
+            settled |= {r: (wssse[()][r], p + 1, [counts[()]["sizes"][j] for j in self.runs[r]].count(0))
+                        for r in live if counts[()]["moved"][r] == 0}
+            live = [r for r in live if r not in settled and p < self.limits[r]]
+        return prev, (C, rows, figures), counts, settled
+
+    def _iterate(self) -> tuple[DataFrame, dict[int, tuple]]:
+        """The final (doc, cl, up) of every run, and what settled runs came to."""
+        last, (C, rows, figures), _, settled = self._passes()
+        moving = [r for r in range(len(self.ks)) if r not in settled]
+        if moving:
+            last = self.assignment(last, C, rows, {(): {"cn": figures[()]["cn"]}}, moving)
+        return last, settled
 
     def run_sweep(self) -> DataFrame:
         """(k, wssse, passes, empty) for every k."""
         try:
-            last, found, p = self._iterate()
+            last, found = self._iterate()
             live = [r for r in range(len(self.ks)) if r not in found]
             if live:
                 sums = last.agg(*[F.sum(F.col("up")[r] * F.col("up")[r]).alias(f"w{r}") for r in live],
                                 *[F.count_distinct(F.col("cl")[r]).alias(f"n{r}") for r in live]).first()
-                found |= {r: (sums[f"w{r}"], p + 1, self.ks[r] - sums[f"n{r}"]) for r in live}
+                found |= {r: (sums[f"w{r}"], self.limits[r] + 1, self.ks[r] - sums[f"n{r}"]) for r in live}
             return self.spark.createDataFrame([(k, *found[r]) for r, k in enumerate(self.ks)],
                                               "k int, wssse double, passes int, empty int")
         finally:
@@ -658,3 +671,21 @@ class SweepKMeans(LloydKMeans):
             return self._save(self._iterate()[0].select(self.doc, F.col("cl").alias("labels")), f"{self.session_dir}/labels")
         finally:
             self.close()
+
+    def run_all(self) -> tuple[DataFrame, DataFrame]:
+        """The (run, doc, cluster_id, sq_dist) and the (run, cluster_id, term, weight) that each run alone would end with."""
+        try:
+            last, (C, rows, figures), counts, _ = self._passes()
+            # Counted afresh, the last centroids are free of the rounding that signed differences leave.
+            C, rows, norms = self._save_centroids(self.update(last, C, rows, counts, figures, recount=True),
+                                                  f"{self.session_dir}/centroids")
+            final = self.assignment(last, C, rows, {(): {"cn": norms[()]["cn"]}}).select(self.doc, "cl", "up")
+            final = self._save(final, f"{self.session_dir}/assignments")
+            labels = F.arrays_zip(F.col("cl").alias("cluster_id"), F.transform("up", lambda d: d * d).alias("sq_dist"))
+            slots = self.spark.createDataFrame([(j, r, i) for r, run in enumerate(self.runs) for i, j in enumerate(run, 1)],
+                                               "slot int, run int, cluster_id int")
+            weights = C.select("term", F.posexplode("c").alias("slot", "weight")).where("weight != 0")
+            return (final.select(self.doc, F.posexplode(labels).alias("run", "_one")).select("run", self.doc, "_one.*"),
+                    weights.join(F.broadcast(slots), "slot").select("run", "cluster_id", "term", "weight"))
+        finally:
+            self.close()

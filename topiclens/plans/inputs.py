@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from topiclens.functions.text import newline_to_space, tokens
 from topiclens.sources.reviews import review_documents
 from topiclens.sources.tables import read_table
@@ -15,11 +17,13 @@ def reviews(spark: SparkSession, folder: str) -> DataFrame:
 def documents(spark: SparkSession, folder: str | DataFrame, *columns: str) -> DataFrame:
     """One row per distinct review with ``text`` and the requested columns.
 
-    In place of a folder, jobs take any table of texts with a unique ``review_id``.
+    In place of a folder, jobs take any table of texts with a unique ``review_id``,
+    or ``doc_id`` as text files have it; results call either ``review_id``.
     """
     cols = tuple(dict.fromkeys(("text",) + columns))
     if isinstance(folder, DataFrame):
-        return folder.select("review_id", *cols)
+        key = "review_id" if "review_id" in folder.columns else "doc_id"
+        return folder.select(F.col(key).alias("review_id"), *cols)
     return review_documents(reviews(spark, folder), cols)
 
 
