@@ -1,12 +1,10 @@
-"""Feeds, epoch-keyed outputs and first-arrival deduplication."""
+"""Feeds and epoch-keyed outputs."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 REVIEW_SCHEMA = ("review_id bigint, business_id bigint, user_id bigint, stars int, "
@@ -60,23 +58,3 @@ def read_epochs(spark: SparkSession, root: str, schema: str | None = None) -> Da
         return r.option("basePath", root).parquet(f"{root}/epoch=*")
     except AnalysisException:
         return None
-
-
-def first_arrivals(batch: DataFrame, epoch: int, seen_root: str, key: str, order: str) -> DataFrame:
-    """Rows of keys never seen in an earlier batch: the earliest copy (by ``order``) per key.
-
-    Used where it matters which copy of a key is kept (the earliest within
-    a batch).  Keys are recorded under ``seen_root`` per batch; a replayed
-    batch only looks at earlier batches, so it selects the same rows again.
-    The result is persisted; call ``unpersist`` when the batch is done.
-    """
-    spark = batch.sparkSession
-    cols = [c for c in batch.columns if c != key]
-    first = (batch.groupBy(key).agg(F.min(F.struct(order, *[c for c in cols if c != order])).alias("_f"))
-             .select(key, "_f.*"))
-    seen = read_epochs(spark, seen_root)
-    if seen is not None:
-        first = first.join(seen.where(F.col("epoch") < epoch).select(key), key, "left_anti")
-    new = first.persist(StorageLevel.MEMORY_AND_DISK)
-    write_epoch(new.select(key), seen_root, epoch)
-    return new

@@ -22,10 +22,12 @@ from topiclens.functions.text import tokens
 from topiclens.functions.time import utc_date
 from topiclens.operators import lloyd
 from topiclens.operators.features import count_features
-from topiclens.streaming.common import (REVIEW_SCHEMA, deduplicated_feed, first_arrivals, read_epochs, read_feed,
-                                        run_batches, write_epoch)
+from topiclens.streaming import seen
+from topiclens.streaming.common import (REVIEW_SCHEMA, deduplicated_feed, read_epochs, read_feed, run_batches,
+                                        write_epoch)
 
 LATE_AFTER_HOURS = 48
+SEEN_SCHEMA = "review_id bigint, loaded_at timestamp"
 
 
 def _checkpoint(out: str, checkpoint: str | None) -> str:
@@ -76,14 +78,17 @@ def stream_document_frequency(spark: SparkSession, landing: str, out: str, check
 
 def stream_daily_term_counts(spark: SparkSession, landing: str, out: str, checkpoint: str | None = None,
                              available_now: bool = True, late_after_hours: int = LATE_AFTER_HOURS,
-                             files_per_trigger: int = 1) -> DataFrame:
+                             files_per_trigger: int = 1, compact_every: int = 50) -> DataFrame:
     """``(day, term, n)`` by UTC posting day; reviews first loaded too late go to ``out/late``.
 
+    The record of reviews already seen is compacted after every ``compact_every`` batches; 0 leaves it to
+    ``compact_seen_reviews``.
+
     Copies arrive in load order, so a review's first copy is its earliest;
     if that copy is late, every later copy is too.
     """
     def handle(batch: DataFrame, epoch: int) -> None:
-        new = first_arrivals(batch, epoch, f"{out}/seen", "review_id", "loaded_at")
+        new = seen.first_arrivals(batch, epoch, f"{out}/seen", "review_id", "loaded_at")
         delay = F.unix_micros("loaded_at") - F.unix_micros("posted_at")
         flagged = new.withColumn("delay_hours", delay / F.lit(3_600_000_000.0))
         late = flagged.where(F.col("delay_hours") > late_after_hours)
@@ -94,6 +99,8 @@ def stream_daily_term_counts(spark: SparkSession, landing: str, out: str, checkp
                .groupBy("day", "term").agg(F.count(F.lit(1)).alias("n")))
         write_epoch(inc, f"{out}/increments", epoch)
         new.unpersist()
+        if compact_every and (epoch + 1) % compact_every == 0:
+            compact_seen_reviews(spark, out)
 
     run_batches(read_feed(spark, landing, REVIEW_SCHEMA, files_per_trigger), handle, _checkpoint(out, checkpoint), available_now)
     inc = read_epochs(spark, f"{out}/increments", "day date, term string, n long")
@@ -102,6 +109,19 @@ def stream_daily_term_counts(spark: SparkSession, landing: str, out: str, checkp
     return inc.groupBy("day", "term").agg(F.sum("n").cast("long").alias("n"))
 
 
+def compact_seen_reviews(spark: SparkSession, out: str) -> None:
+    """Replace the many small files in which the daily counts record the reviews they have seen by few."""
+    seen.compact_seen(spark, f"{out}/seen", SEEN_SCHEMA)
+
+
+def seen_reviews(spark: SparkSession, out: str) -> DataFrame:
+    """``(review_id, first_loaded_at)``: every review that the daily counts have seen, late ones included."""
+    record = seen.all_seen(spark, f"{out}/seen", SEEN_SCHEMA)
+    if record is None:
+        record = spark.createDataFrame([], SEEN_SCHEMA)
+    return record.select("review_id", F.col("loaded_at").alias("first_loaded_at"))
+
+
 def trained_centroids(docs: DataFrame, k: int = 5, max_iter: int = 20, seed: int = lloyd.DEFAULT_SEED) -> DataFrame:
     """``(term, c)``: word-count centroids of seeded K-Means on ``docs(review_id, text)``."""
     tok = docs.select("review_id", tokens("text").alias("tokens"))
