@@ -85,6 +85,13 @@ def test_mix_meets_its_targets(spark, docs):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_tiny_sources_meet_their_targets_too(spark):
+    rows = [(1, "one two three", "a"), (2, "word " * 5000, "b"), (3, "word " * 4000, "c"), (4, "one", None)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"]: r["taken"] for r in got if r["doc_id"] in (1, 4)} == {1: 6, 4: 2}
+    assert all(abs(r["taken"] - r["target"]) <= 1 for r in got)
+
+
 @pytest.mark.parametrize("percent,limit", [(85, 4_000_000), (60, 300)])
 def test_similar_groups_match_brute_force(docs, percent, limit):
     sets, root = {}, {}
@@ -222,6 +229,37 @@ def test_repeated_passages_are_removed_from_later_texts(spark):
     assert got == {**dict(rows), 2: own[2] + own[3]}
 
 
+def test_marked_sentences_match_brute_force(spark):
+    rng = np.random.default_rng(12)
+    pool = [random_words(rng, int(n)) + ". " for n in rng.integers(1, 14, 40)]
+    texts = ["".join(pool[i] for i in (int(rng.integers(0, 30)) + np.arange(rng.integers(0, 11)))) for _ in range(120)]
+    rows = [*enumerate(texts), (200, None), (201, ""), (0, texts[0])]
+    spans = {}
+    for doc, text in enumerate(texts):
+        parts = [part + ". " for part in text.split(". ")[:-1]]
+        sizes = [len(part.split()) for part in parts]
+        for i in range(len(parts)):
+            for back in (False, True):  # the shortest run of two or more sentences and 16 words from here, and up to here
+                ends = range(i + 2, len(parts) + 1) if not back else range(i - 1, -1, -1)
+                for j in ends:
+                    a, b = (i, j) if not back else (j, i + 1)
+                    if sum(sizes[a:b]) >= 16:
+                        spans.setdefault("".join(parts[a:b]), set()).add((doc, a, b))
+                        break
+    removed = {}
+    for places in spans.values():
+        for doc, a, b in places:
+            if (doc, a) != min(places)[:2]:
+                removed.setdefault(doc, set()).update(range(a, b))
+    got = span_dedup.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    assert {r["doc_id"]: r["removed"] for r in got if r["removed"]} == {doc: len(lost) for doc, lost in removed.items()}
+
+
+def test_no_documents_have_no_repeated_spans(spark):
+    assert span_dedup.remove_repeated_spans(spark.createDataFrame([], "doc_id long, text string, span long")).count() == 0
+
+
 def test_whole_copies_and_passages_with_a_short_end_are_removed(spark):
     rng = np.random.default_rng(10)
     text = " ".join(random_words(rng, n) + "." for n in (20, 18, 3, 2))

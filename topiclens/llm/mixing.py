@@ -83,7 +83,7 @@ def apportion(parties: DataFrame, votes: str, seats: Column, by: Sequence[str],
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] | DataFrame = (3, 1, 2), share: float = 1.5,
-                epochs: int = 2, block_words: int = 16, shard_words: int = 1 << 20, seed: int = 0) -> DataFrame:
+                epochs: int = 2, block_words: int = 1, shard_words: int = 1 << 20, seed: int = 0) -> DataFrame:
     """Decide how many words of each document a mix takes.
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``; other columns are
@@ -96,7 +96,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] | DataFrame = (3, 1, 2
     nothing is taken from them.  Repeated rows count one by one.  An empty table
     gives an empty result.  The same rows and ``seed`` give the same mix.
 
-    A source is split into shards of about ``shard_words``, so a source that
+    Targets are dealt out in blocks of ``block_words``; with larger blocks than one word, sources smaller
+    than a block may get nothing.  A source is split into shards of about ``shard_words``, so a source that
     holds most of the corpus is filled by many tasks.
     """
     checkpoint_root(docs.sparkSession)
