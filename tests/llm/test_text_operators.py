@@ -307,6 +307,15 @@ def test_licenses_and_versions_are_told_apart(spark):
         ("ISC", license_scan.NOTICES["ISC"][0]),
         ("CC-BY-SA-4.0", "under a Creative Commons Attribution-ShareAlike 4.0 International License."),
         ("CC-BY-SA-3.0", "Licensed under CC BY-SA 3.0."),
+        ("MIT", "This project is licensed under the terms of the MIT license."),
+        ("MIT", "Distributed under the MIT License."),
+        ("Apache-2.0", "# SPDX-License-Identifier: Apache-2.0"),
+        ("MIT", "// SPDX-License-Identifier: MIT"),
+        ("GPL-2.0-only", "SPDX-License-Identifier: GPL-2.0-only"),
+        ("GPL-2.0-or-later", "SPDX-License-Identifier: GPL-2.0-or-later"),
+        ("Apache-2.0", "Licensed under the Apache License 2.0"),
+        ("GPL-3.0-or-later", "This is free software under GPLv3 or later."),
+        ("BSD-3-Clause", "Released under the BSD 3-Clause License"),
     ]
     docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(notices)], "doc_id long, text string")
     got = license_scan.scan_licenses(docs).collect()

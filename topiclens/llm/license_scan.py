@@ -26,6 +26,10 @@ BANDS = 20
 TELLING = r"\d|^(gnu|later)$"
 
 
+#: How works come under a license.
+_HOW = ("licensed", "distributed", "released", "available", "provided", "published")
+
+
 def _gnu_notices() -> dict[str, list[str]]:
     """Notices of each version of the GNU licenses, alone or with later ones."""
     notices = {}
@@ -37,10 +41,14 @@ def _gnu_notices() -> dict[str, list[str]]:
             plain = [f"{start} the {full}{mark}{version}" for start in ("licensed under", "under the terms of")
                      for mark in (", version ", " v")]
             spdx = f"{short}-{version if '.' in version else version + '.0'}"
-            notices[f"{spdx}-only"] = [*plain, f"{published}, version {version} of the License"]
+            brief = f"{short}v{version}"
+            notices[f"{spdx}-only"] = [*plain, f"under the terms of the {brief}", *[f"{how} under the {brief} license" for how in _HOW],
+                                        f"{published}, version {version} of the License"]
             notices[f"{spdx}-or-later"] = [
                 *[f"{text}{dot} or {later}" for text in plain for dot in ("", ".0")[:1 + ("." not in version)]
                   for later in ("later", "any later version", "(at your option) any later version")],
+                *[f"{start} {brief} or {later}" for start in ("software under", "under the", *[f"{how} under" for how in _HOW])
+                  for later in ("later", "any later version")],
                 f"{published}, either version {version} of the License, or (at your option) any later version",
                 f"{published}; either version {version}, or (at your option) any later version"]
     return notices
@@ -59,27 +67,30 @@ def _creative_commons_notices() -> dict[str, list[str]]:
 #: Notices by SPDX identifier, as they stand in files and on pages.
 NOTICES = {
     "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
+        "under the terms of the MIT License",
+        *[f"{how} under the MIT License" for how in _HOW],
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction",
     ],
-    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "ISC": [*[f"{how} under the ISC License" for how in _HOW],
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted, provided that the above copyright notice and this permission notice appear in all copies"],
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
+        "under the Apache License, Version 2.0",
+        "under the Apache License 2.0",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
     ],
     "LicenseRef-BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ],
-    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.",
+    "BSD-2-Clause": ["under the BSD 2-Clause License",
                      "other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE"],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.",
+    "BSD-3-Clause": ["under the BSD 3-Clause License",
                      "to endorse or promote products derived from this software without specific prior written permission"],
     "MPL-1.1": ["subject to the Mozilla Public License Version 1.1"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "MPL-2.0": ["under the Mozilla Public License 2.0", "under the Mozilla Public License, version 2.0",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "EPL-1.0": ["under the terms of the Eclipse Public License v1.0"],
     "EPL-2.0": ["under the terms of the Eclipse Public License 2.0", "under the terms of the Eclipse Public License v. 2.0"],
     "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
@@ -98,13 +109,17 @@ def _said_by(license: str) -> list[str]:
 
 
 def notice_templates(spark: SparkSession) -> DataFrame:
-    """``(license, text, unless)`` of the built-in ``NOTICES``; ``unless`` lists licenses whose notices hold this one."""
-    return spark.createDataFrame([(k, text, _said_by(k)) for k, texts in NOTICES.items() for text in texts],
+    """``(license, text, unless)`` of the built-in ``NOTICES`` and their SPDX lines; ``unless`` lists licenses whose notices hold this one."""
+    lines = {name: [f"SPDX-License-Identifier: {name}"] for name in NOTICES if not name.startswith("LicenseRef")}
+    return spark.createDataFrame([(k, text, _said_by(k)) for notices in (NOTICES, lines) for k, texts in notices.items() for text in texts],
                                  "license string, text string, unless array<string>")
 
 
 def license_words(text: str = "text") -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    """Lower-case words; the label of an SPDX line is spelt out, so that the line is long enough for a shingle."""
+    spelt = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("spdx-license-identifier"),
+                      F.lit("spdx license identifier of this file"))
+    return F.regexp_extract_all(spelt, F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
 
 def shingle_hashes(words: Column) -> Column:
@@ -124,8 +139,10 @@ def _starts(shingles: Column, step: int) -> Column:
     return F.when(F.size(shingles) > 0, F.sequence(F.lit(1), F.size(shingles), F.lit(step)))
 
 
-def min_hash(window: str, seed: int) -> Column:
-    return F.array_min(F.transform(window, lambda h: F.xxhash64(h, F.lit(seed))))
+def min_hash(window: str, band: int) -> Column:
+    """The least of a window's shingle hashes after turning their bits, so that other bits lead in each band."""
+    turn = 3 * band + 1
+    return F.array_min(F.transform(window, lambda h: F.shiftleft(h, turn).bitwiseOR(F.shiftrightunsigned(h, 64 - turn))))
 
 
 def window_bands(texts: DataFrame, key: str, step: int) -> DataFrame:
