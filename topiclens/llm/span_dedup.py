@@ -145,7 +145,7 @@ def remove_repeated_spans(docs: DataFrame, least_sentences: int = 2, least_words
     found = repeated_spans(docs, (least_sentences, least_words, most_words))
     place = F.struct("doc_id", "first")
     origins = (found.groupBy("span", "check").agg(F.min(place).alias("origin"), F.max(place).alias("end"))
-               .where("origin != end").select("span", "check", "origin"))
+               .where("origin != end").select("span", "check", "origin").checkpoint())  # stored, so a hot span's join can be split
     marked = (found.join(origins, ["span", "check"]).where(place != F.col("origin"))
               .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("first", "last")).alias("marks")))
 
