@@ -104,3 +104,14 @@ def test_distinct_documents_and_hash_collisions(spark):
     coll = features.hash_collisions(tok.select(F.explode("tokens").alias("term")), 4).collect()
     by_bucket = {r["bucket"]: list(r["terms"]) for r in coll}
     assert by_bucket[0] == ["car", "good", "wash"] and by_bucket[1] == ["food", "tire"]
+
+
+def test_terms_are_counted_where_their_document_lies(spark):
+    """No table of all (document, term) pairs of a partition is kept, and rare shapes of texts count alike."""
+    # Made-up texts, the last two without any tokens.
+    rows = [(1, "b a  b"), (2, ""), (3, "a"), (4, "   "), (5, None)]
+    tok = spark.createDataFrame(rows, "review_id long, text string").select("review_id", tokens("text").alias("tokens"))
+    counts = corpus.term_counts(tok, with_length=True)
+    assert {tuple(r) for r in counts.collect()} == {(1, "a", 1, 4), (1, "b", 2, 4), (1, "", 1, 4), (2, "", 1, 1), (3, "a", 1, 1)}
+    for counted in (counts, features.hashed_tf(tok)):
+        assert "Aggregate" not in counted._jdf.queryExecution().executedPlan().toString()
