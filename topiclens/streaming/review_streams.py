@@ -165,8 +165,7 @@ def stream_assign_reviews(spark: SparkSession, landing: str, out: str, centroids
         new = batch.persist()
         new_since = new.where(F.col("posted_at") >= F.lit(since_ts)) if since_ts is not None else new
         tok = new_since.select("review_id", "posted_at", tokens("text").alias("tokens"))
-        x = (tok.select("review_id", F.explode("tokens").alias("term"))
-             .groupBy("review_id", "term").agg(F.count(F.lit(1)).cast("double").alias("weight")))
+        x = count_features(tok)
         labels = lloyd.label_nearest(x, tok, C, cn, k, c_rows=rows)
         write_epoch(labels, f"{out}/labels", epoch)
         got = spark.read.parquet(f"{out}/labels/epoch={epoch}")
@@ -215,16 +214,14 @@ def streaming_kmeans(spark: SparkSession, landing: str, out: str, k: int = 5, de
     def handle(batch: DataFrame, epoch: int) -> None:
         new = batch.persist()
         tok = new.select("review_id", "text", tokens("text").alias("tokens"))
-        x = (tok.select("review_id", F.explode("tokens").alias("term"))
-             .groupBy("review_id", "term").agg(F.count(F.lit(1)).cast("double").alias("weight")))
+        x = count_features(tok)
         state = latest_before(epoch)
         if state is None:
             write_epoch(new.select("review_id", "text"), f"{out}/early", epoch)
             early = read_epochs(spark, f"{out}/early", "review_id long, text string")
             early = early.where(F.col("epoch") <= epoch).drop("epoch")
             tok = early.select("review_id", "text", tokens("text").alias("tokens"))
-            x = (tok.select("review_id", F.explode("tokens").alias("term"))
-                 .groupBy("review_id", "term").agg(F.count(F.lit(1)).cast("double").alias("weight")))
+            x = count_features(tok)
             seeds = lloyd.seed_documents(tok, k, seed)
             if seeds.count() < k:
                 new.unpersist()
@@ -236,7 +233,7 @@ def streaming_kmeans(spark: SparkSession, landing: str, out: str, k: int = 5, de
         C = state.select("term", "c")
         n_old = state.select("n").first()["n"]
         cn, rows = lloyd.centroid_norms(C, k)
-        labels = lloyd.label_nearest(x, tok, C, cn, k, c_rows=rows)
+        labels = lloyd.label_nearest(x, tok, C, cn, k, c_rows=rows).persist()  # read for the sizes and for the sums
         m = labels.groupBy("cluster_id").count().collect()
         sizes = [0] * k
         for r in m:
@@ -252,6 +249,7 @@ def streaming_kmeans(spark: SparkSession, landing: str, out: str, k: int = 5, de
             for j in range(k)])
         nxt = merged.select("term", c.alias("c")).where(F.exists("c", lambda v: v != 0))
         write_epoch(nxt.withColumn("n", F.array(*[F.lit(float(v)) for v in n_new])), f"{out}/centres", epoch)
+        labels.unpersist()
         new.unpersist()
 
     feed = deduplicated_feed(spark, landing, REVIEW_SCHEMA, "review_id", files_per_trigger)
