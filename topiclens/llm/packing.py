@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ShortType
 
 from topiclens.llm.arrow_text import slices
 from topiclens.session import new_run_dir
@@ -97,15 +98,24 @@ def encoder_of(definition: str) -> WordEncoder:
     return _ENCODERS[key]
 
 
+def largest_id(definition: str, end_id: int) -> int:
+    """The largest id that a tokenizer gives, or ``end_id`` if that is larger."""
+    from tokenizers import Tokenizer
+    return max(end_id, *Tokenizer.from_str(definition).get_vocab(with_added_tokens=True).values())
+
+
 def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 1,
                   unit: int = 8) -> DataFrame:
     """Tokenise ``docs`` and cut each document into full pieces of ``capacity`` ids and a rest.
 
     Returns ``(doc_id, start, length, doc_tokens, ids, ids_crc32, task, kind,
     rank)``.  ``kind`` is the length in units, rounded up, and ``rank`` numbers
-    the pieces of one kind within the task that made them.
+    the pieces of one kind within the task that made them.  ``ids`` are 16-bit
+    numbers, those from 32768 on as negative ones, if the vocabulary is small enough.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    text = Path(tokenizer_file).read_text(encoding="utf-8")
+    definition = docs.sparkSession.sparkContext.broadcast(text)
+    small = largest_id(text, end_id) < 1 << 16
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -131,6 +141,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, en
                 rank += seen[kind]
                 seen += counts
                 raw = memoryview(ids.astype("<u4").tobytes())
+                ids = ids.astype(np.uint16).view(np.int16) if small else ids
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part.column("doc_id").take(pa.array(row)), "start": pa.array(start),
                     "length": pa.array(length), "doc_tokens": pa.array(n[row]),
@@ -141,7 +152,8 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, en
 
     kept = docs.select("doc_id", "text")
     return kept.mapInArrow(cut, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, start long, length long, "
-                                "doc_tokens long, ids array<int>, ids_crc32 long, task int, kind int, rank long")
+                                f"doc_tokens long, ids array<{'smallint' if small else 'int'}>, ids_crc32 long, "
+                                "task int, kind int, rank long")
 
 
 def best_pattern(values: np.ndarray, room: int) -> tuple[float, np.ndarray]:
@@ -256,5 +268,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
               .withColumn("sequence_id", F.col("sequence") + F.expr("(rank - first_rank) div each")))
     earlier = (Window.partitionBy("sequence_id").orderBy(F.desc("length"), "rank")
                .rowsBetween(Window.unboundedPreceding, -1))
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
-                         F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset"), "ids")
+    # Shuffled as 16-bit numbers, the ids take half the room.
+    small = placed.schema["ids"].dataType.elementType == ShortType()
+    ids = F.transform("ids", lambda i: i.cast("int").bitwiseAND(0xFFFF)) if small else F.col("ids")
+    return (placed.withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0)))
+            .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", ids.alias("ids")))
