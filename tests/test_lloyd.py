@@ -264,3 +264,24 @@ def test_only_results_stay_on_storage(spark, tmp_path):
     r = lloyd.lloyd_kmeans(features.tf_idf(tok), tok.select("review_id"), seeds, 2, 20)
     left = {p.name for p in next(Path(r.state_dir).glob("session-*")).iterdir()}
     assert left == {"assignment", "centroids"}
+
+
+def test_passes_store_nothing_per_document(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    X = rng.poisson(0.9, (120, 10)).astype(float)
+    X[7] = 0.0
+    x = spark.createDataFrame([(i, f"t{j}", float(v)) for i, row in enumerate(X) for j, v in enumerate(row) if v],
+                              "review_id long, term string, weight double")
+    docs = spark.createDataFrame([(i,) for i in range(120)], "review_id long")
+    ks = [2, 5]
+    seeds = spark.createDataFrame([(r, c + 1, c) for r, k in enumerate(ks) for c in range(k)],
+                                  "run int, cluster_id int, review_id long")
+    stored, store = [], lloyd.LloydKMeans._store
+    monkeypatch.setattr(lloyd.LloydKMeans, "_store", lambda self, *args, **kw: stored.append(1) or store(self, *args, **kw))
+    found = {r["review_id"]: r["labels"] for r in lloyd.SweepKMeans(x, docs, seeds, ks, 20).run_labels().collect()}
+    assert len(stored) == 2  # terms and vectors, however many passes there are
+    wanted = [numpy_lloyd(X, list(range(k)), 20)[0] + 1 for k in ks]
+    assert found == {i: [int(labels[i]) for labels in wanted] for i in range(120)}
+    # Centroids too large for a task are joined by term, with the same result.
+    joined = lloyd.SweepKMeans(x, docs, seeds, ks, 20, broadcast_limit=0).run_labels().collect()
+    assert {r["review_id"]: r["labels"] for r in joined} == found
