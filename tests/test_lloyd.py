@@ -285,3 +285,13 @@ def test_passes_store_nothing_per_document(spark, monkeypatch):
     # Centroids too large for a task are joined by term, with the same result.
     joined = lloyd.SweepKMeans(x, docs, seeds, ks, 20, broadcast_limit=0).run_labels().collect()
     assert {r["review_id"]: r["labels"] for r in joined} == found
+
+
+def test_equal_documents_have_equal_distances(spark):
+    w = np.random.default_rng(4).random(40).tolist()
+    rows = [(i, f"t{j}", w[j]) for i in range(30) for j in np.random.default_rng(i).permutation(40).tolist()]
+    x = spark.createDataFrame([*rows, (30, "t1", 0.3)], "review_id long, term string, weight double")
+    docs = spark.createDataFrame([(i,) for i in range(31)], "review_id long")
+    seeds = spark.createDataFrame([(1, 30)], "cluster_id int, review_id long")
+    found = lloyd.lloyd_kmeans(x, docs, seeds, 1, 5).assignments.where("review_id < 30").collect()
+    assert len(found) == 30 and len({r["sq_dist"] for r in found}) == 1
