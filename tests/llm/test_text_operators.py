@@ -156,6 +156,11 @@ def test_packing_places_every_token_once(docs):
     assert packing.pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_ids_of_a_small_vocabulary_take_two_bytes(docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    assert packing.cut_documents(docs, path).schema["ids"].dataType.simpleString() == "array<smallint>"
+
+
 def test_cutting_patterns_use_every_item_in_nearly_the_fewest_bins():
     rng = np.random.default_rng(2)
     full = [np.diff([0, *sorted(rng.choice(np.arange(1, 64), rng.integers(0, 5), replace=False)), 64]) for _ in range(3000)]
