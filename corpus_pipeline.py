@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topiclens.llm import exact_dedup, jaccard_join, language_id, mixing, packing
 from topiclens.llm.jobs import tokenizer_file
-from topiclens.session import new_run_dir
+from topiclens.session import new_run_dir, small_batches
 from topiclens.sources.tables import read_table
 
 
@@ -55,7 +55,8 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
         stored = new_run_dir(spark, name.replace(" ", "-"))
-        result = stage(spark, docs, folder)
-        result.write.parquet(stored)
+        with small_batches(spark):
+            result = stage(spark, docs, folder)
+            result.write.parquet(stored)
         docs = spark.read.schema(result.schema).parquet(stored)
     return docs
