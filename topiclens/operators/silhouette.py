@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topiclens.operators import lloyd, metrics
+from topiclens.operators.features import TermWeights
 
 #: Distances below this share of the squared norms they come from are rounding.
 ROUNDING = 1e-12
 
 
-def document_silhouettes(features: DataFrame, assign: DataFrame, k: int, doc: str = "review_id") -> DataFrame:
+def document_silhouettes(features: DataFrame | TermWeights, assign: DataFrame, k: int, doc: str = "review_id") -> DataFrame:
     """``(doc, cluster_id, silhouette)``; null for all if only one cluster has members.
 
-    ``features``: (doc, term, weight); ``assign``: (doc, cluster_id) with clusters 1..k.
+    ``features``: (doc, term, weight), or ``TermWeights``; ``assign``: (doc, cluster_id) with clusters 1..k.
     """
-    means = metrics.member_means(features, assign, doc)
+    rows = features.rows([doc]) if isinstance(features, TermWeights) else features
+    means = metrics.member_means(rows, assign, doc)
     centres = lloyd.FixedCentres(features, assign.select(doc), means, k, doc=doc)
     measured = centres.squared_distances(assign.select(doc, "cluster_id"))
     own = F.element_at("sq", F.col("cluster_id"))
@@ -46,7 +48,7 @@ def document_silhouettes(features: DataFrame, assign: DataFrame, k: int, doc: st
                     .otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b")).alias("silhouette")))
 
 
-def cluster_silhouette(features: DataFrame, assign: DataFrame, k: int, doc: str = "review_id") -> DataFrame:
+def cluster_silhouette(features: DataFrame | TermWeights, assign: DataFrame, k: int, doc: str = "review_id") -> DataFrame:
     """``(cluster_id, size, silhouette, overall)`` for clusters 1..k, empty ones included.
 
     ``silhouette`` is the mean over the members, ``overall`` the mean over all documents.

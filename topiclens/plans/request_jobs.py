@@ -73,7 +73,7 @@ def _loops(runs: Sequence[Row]) -> Iterator[list[Row]]:
 def _seeded_reports(docs: DataFrame, starts: DataFrame, runs: Sequence[Row], reports: str) -> None:
     """Write the reports of seeded runs of one mode, which share their features and passes."""
     spark, tok = docs.sparkSession, with_tokens(docs)
-    x = features.tf_idf(tok) if runs[0]["mode"] == "T" else features.count_features(tok)
+    x = features.tf_idf(tok, compact=True) if runs[0]["mode"] == "T" else features.count_features(tok, compact=True)
     for together in _loops(runs):
         numbers = spark.createDataFrame([(run["request_id"], i, run["k"]) for i, run in enumerate(together)],
                                         "request_id long, run int, k int")

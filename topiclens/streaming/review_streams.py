@@ -127,7 +127,7 @@ def trained_centroids(docs: DataFrame, k: int = 5, max_iter: int = 20, seed: int
     tok = docs.select("review_id", tokens("text").alias("tokens"))
     seeds = lloyd.seed_documents(docs, k, seed)
     lloyd.require_seeds(seeds, k)
-    run = lloyd.lloyd_kmeans(count_features(tok), tok.select("review_id"), seeds, k, max_iter)
+    run = lloyd.lloyd_kmeans(count_features(tok, compact=True), tok.select("review_id"), seeds, k, max_iter)
     return lloyd.centroid_table(run.centroids, k)
 
 
