@@ -33,3 +33,19 @@ def test_token_weights_equal_rows(spark, docs, kind, by):
             for r in compact.rows([*by, "review_id"]).collect()} == want
     runs = [lloyd.lloyd_kmeans(x, docs.select(*by, "review_id"), seeds, 2, 10, by=by) for x in (compact, kind(docs, by=by))]
     assert found(runs[0], by) == found(runs[1], by)
+
+
+def test_many_groups_are_clustered_in_parts(spark, docs, monkeypatch):
+    seeds = docs.where("review_id % 100 IN (0, 2)").select(
+        "g", (F.col("review_id") % 100 / 2 + 1).cast("int").alias("cluster_id"), "review_id")
+    x, ids = features.tf_idf(docs, by=["g"], compact=True), docs.select("g", "review_id")
+    whole = lloyd.lloyd_kmeans(x, ids, seeds, 2, 10, by=["g"])
+
+    def joined(*_):
+        raise AssertionError("groups that fit into a task one by one must not be joined by term")
+
+    monkeypatch.setattr(lloyd.LloydKMeans, "_run", joined)
+    parts = lloyd.VectorKMeans(x, ids, seeds, 2, 10, by=["g"], broadcast_limit=2 * 16 * 10).run()
+    assert found(parts, ["g"]) == found(whole, ["g"])
+    traces = [{tuple(row)[:3]: row["wssse"] for row in result.trace.collect()} for result in (parts, whole)]
+    assert traces[0] == pytest.approx(traces[1])
